@@ -12,8 +12,8 @@ TASK_CLASSES = {"sentiment": SENTIMENT_CLASSES, "moderation": MODERATION_CLASSES
 
 
 def normalise(label: Column) -> Column:
-    """Trim white space at both ends and lower-case."""
-    return F.lower(F.trim(label))
+    """Trim white space (spaces, tabs, line breaks) at both ends and lower-case."""
+    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
 
 
 def valid_label(label: Column, task: Column) -> Column:

@@ -1,17 +1,25 @@
 """DuckDB statements that state what each job returns.
 
 Each ``<query>.sql`` file is a statement over the input tables registered as
-views under their table names.  The tests run them beside the Spark jobs and
-compare the results; they are a specification, not an execution path.
+views under their table names.  Shared common-table expressions live in
+``_<name>.sql`` files and are spliced in where a statement writes
+``{{name}}``.  The tests run the statements beside the Spark jobs and compare
+the results; they are a specification, not an execution path.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_SLOT = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _expand(text: str) -> str:
+    return _SLOT.sub(lambda m: _expand((_HERE / f"_{m.group(1)}.sql").read_text().strip()), text)
 
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> DuckDB SQL text, for every statement shipped with the package."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: _expand(p.read_text()) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
