@@ -1,0 +1,109 @@
+"""One-versus-one linear SVMs over a feature vector column, with libsvm-style voting.
+
+``fit`` trains one ``LinearSVC`` per pair of classes on the rows of those two
+classes.  ``predict`` adds each pair's margin and picks the class with the most
+wins, ties going to the lowest class index.  Cost ``C`` maps to
+``regParam = 1 / (C * n_train)`` without standardisation, which is the SVM
+primal objective up to a constant factor.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from itertools import combinations
+
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass
+class OneVsOneSVC:
+    cost: float = 1.0
+    max_iter: int = 50
+    tol: float = 1e-4
+    parallelism: int = 4
+    rows_per_partition: int = 250_000
+
+    def fit(self, df: DataFrame, classes: list[str], label_col: str = "label", features_col: str = "features",
+            n_train: int | None = None) -> "OneVsOneModel":
+        """Fit on ``df``; ``classes`` fixes the class order (index = position)."""
+        if n_train is None:
+            n_train = df.count()
+        reg = 1.0 / (self.cost * max(n_train, 1))
+        pairs = list(combinations(range(len(classes)), 2))
+
+        def fit_pair(pair):
+            i, j = pair
+            # Each optimiser step is one distributed aggregate; partitions follow the row count so
+            # small inputs do not pay per-task overhead and large ones still spread over the cluster.
+            parts = max(1, math.ceil(n_train / self.rows_per_partition))
+            rows = df.where(F.col(label_col).isin(classes[i], classes[j])).select(
+                F.col(features_col).alias("features"),
+                (F.col(label_col) == classes[j]).cast("double").alias("y"),
+            ).repartition(parts)
+            svc = LinearSVC(featuresCol="features", labelCol="y", regParam=reg, maxIter=self.max_iter,
+                            tol=self.tol, standardization=False, fitIntercept=True)
+            return svc.fit(rows)
+
+        with ThreadPoolExecutor(max_workers=max(1, self.parallelism)) as pool:
+            models = list(pool.map(fit_pair, pairs))
+        return OneVsOneModel(classes=list(classes), pairs=pairs, models=models)
+
+
+@dataclass
+class OneVsOneModel:
+    classes: list[str]
+    pairs: list[tuple[int, int]]
+    models: list[LinearSVCModel]
+    extra: dict = field(default_factory=dict)
+
+    def predict(self, df: DataFrame, features_col: str = "features", output_col: str = "predicted") -> DataFrame:
+        """Adds ``output_col`` with the voted class; all other columns are kept."""
+        k = len(self.classes)
+        out = df
+        margins = []
+        for n, ((i, j), model) in enumerate(zip(self.pairs, self.models)):
+            raw = f"_raw{n}"
+            m = model.copy()
+            m.setFeaturesCol(features_col)
+            m.setRawPredictionCol(raw)
+            m.setPredictionCol(f"_pred{n}")
+            out = m.transform(out).drop(f"_pred{n}")
+            margins.append((i, j, vector_to_array(F.col(raw))[1]))
+        votes = []
+        for c in range(k):
+            won = F.lit(0)
+            for i, j, margin in margins:
+                if c == i:
+                    won = won + F.when(margin <= 0, 1).otherwise(0)
+                elif c == j:
+                    won = won + F.when(margin > 0, 1).otherwise(0)
+            votes.append(won)
+        vote_arr = F.array(*votes)
+        best = F.array_position(vote_arr, F.array_max(vote_arr)) - 1
+        names = F.array(*[F.lit(c) for c in self.classes])
+        out = out.withColumn(output_col, F.element_at(names, (best + 1).cast("int")))
+        return out.drop(*[f"_raw{n}" for n in range(len(self.models))])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        meta = {"classes": self.classes, "pairs": [list(p) for p in self.pairs], "extra": self.extra}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+            f"{path}/meta"
+        )
+        for n, model in enumerate(self.models):
+            model.write().overwrite().save(f"{path}/pair_{n}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "OneVsOneModel":
+        rows = spark.read.json(f"{path}/meta").collect()
+        if not rows:
+            raise FileNotFoundError(f"no model at {path}")
+        meta = json.loads(rows[0]["meta"])
+        pairs = [tuple(p) for p in meta["pairs"]]
+        models = [LinearSVCModel.load(f"{path}/pair_{n}") for n in range(len(pairs))]
+        return OneVsOneModel(classes=meta["classes"], pairs=pairs, models=models, extra=meta["extra"])
