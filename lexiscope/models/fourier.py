@@ -44,6 +44,25 @@ class FourierMap:
             out.append(F.lit(scale) * F.cos(dot))
         return out
 
+    def array(self, inputs: list[Column]) -> Column:
+        """All features as one array column, built with ``transform`` over literal weight arrays.
+
+        The expression stays small whatever ``n_features`` is, so plans with
+        many features optimise and compile quickly.
+        """
+        w, b = self.draws()
+        scale = F.lit(math.sqrt(2.0 / self.n_features))
+        offsets = F.array(*[F.lit(float(v)) for v in b])
+        rows = [F.array(*[F.lit(float(w[j, i])) for j in range(self.n_features)]) for i in range(len(inputs))]
+
+        def feature(offset: Column, j: Column) -> Column:
+            dot = offset
+            for i, x in enumerate(inputs):
+                dot = dot + F.get(rows[i], j) * x
+            return scale * F.cos(dot)
+
+        return F.transform(offsets, feature)
+
     def vector(self, inputs: list[Column]) -> Column:
         return array_to_vector(F.array(*self.columns(inputs)))
 

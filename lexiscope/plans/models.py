@@ -13,16 +13,19 @@ import statistics
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF, Interaction, Normalizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from lexiscope.functions.labels import MODERATION_CLASSES, SENTIMENT_CLASSES
 from lexiscope.models.fourier import FourierMap
+from lexiscope.models.lssvm import KernelModel, cross_validate
 from lexiscope.models.svm import OneVsOneModel, OneVsOneSVC
+from lexiscope.models.word_kernel import WordKernelModel
 from lexiscope.operators import evaluation as ev
 from lexiscope.operators.sampling import hash_fold, hash_split
 from lexiscope.plans import inputs, moderation, terms
@@ -31,6 +34,7 @@ from lexiscope.session import checkpoint_root
 DOC_INPUTS = ["entropy", "positive", "negative", "is_positive"]
 TUNING_GAMMAS = (1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
 TUNING_COSTS = (10.0, 100.0)
+DOC_FOURIER = 128
 
 
 def model_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -109,6 +113,7 @@ def kernel_feature_map(spark: SparkSession, data_dir: str, gamma: float = 0.25,
 
 
 def _doc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled export documents with the model inputs and the 70/30 split."""
     feats = moderation.document_features(spark, data_dir).where(F.col("label").isNotNull())
     return feats.select(
         "doc_id",
@@ -126,20 +131,10 @@ def _classes_of(df: DataFrame, col: str = "label") -> list[str]:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
-def _fit_doc_model(train: DataFrame, gamma: float, cost: float, n_features: int, max_iter: int,
-                   n_train: int | None = None, parallelism: int = 3) -> OneVsOneModel:
-    fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
-    feats = fmap.transform(train, DOC_INPUTS)
-    model = OneVsOneSVC(cost=cost, max_iter=max_iter, parallelism=parallelism).fit(
-        feats, _classes_of(train), n_train=n_train
-    )
-    model.extra = {"feature_map": fmap.to_dict(), "inputs": DOC_INPUTS}
-    return model
-
-
-def predict_documents(model: OneVsOneModel, rows: DataFrame) -> DataFrame:
-    fmap = FourierMap(**model.extra["feature_map"])
-    return model.predict(fmap.transform(rows, model.extra["inputs"])).drop("features")
+def _stable(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table that several passes read: a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def holdout_report(pred: DataFrame, classes: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -148,102 +143,103 @@ def holdout_report(pred: DataFrame, classes: list[str]) -> tuple[DataFrame, Data
     return ev.confusion_long(cells, tuple(classes)), ev.overall_report(cells, tuple(classes))
 
 
+def _write_report(pred: DataFrame, classes: list[str], out_dir: str) -> None:
+    pred.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    matrix, overall = holdout_report(pred, classes)
+    matrix.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    overall.write.mode("overwrite").parquet(f"{out_dir}/overall")
+
+
 def document_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        gamma: float = 0.25, cost: float = 1.0, n_features: int = 128,
-                        max_iter: int = 50) -> DataFrame:
-    """Split labelled export documents 70/30, fit the kernel SVM on training rows, predict the test rows.
+                        gamma: float = 0.25, cost: float = 1.0, n_features: int = DOC_FOURIER) -> DataFrame:
+    """Split labelled export documents 70/30, fit the radial-kernel model on training rows, predict test rows.
 
-    The fitted model is saved; with ``out_dir`` the predictions and the
-    holdout report (confusion matrix, accuracy, no-information rate, kappa)
-    are written there too.
+    Training is one Gram aggregate over the training rows (see
+    ``lexiscope.models.lssvm``).  The fitted model is saved; with ``out_dir``
+    the predictions and the holdout report (confusion matrix, accuracy,
+    no-information rate, kappa) are written there too.
     """
-    rows = _doc_rows(spark, data_dir).cache()
+    rows = _doc_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
-    model = _fit_doc_model(train, gamma, cost, n_features, max_iter)
+    fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
+    model = KernelModel.fit(train, fmap, DOC_INPUTS, _classes_of(train), cost)
     model.save(spark, model_dir(spark, "document_classifier", data_dir))
-    pred = predict_documents(model, rows.where(F.col("split") == "test")).select("doc_id", "label", "predicted")
+    pred = model.predict(rows.where(F.col("split") == "test")).select("doc_id", "label", "predicted")
     if out_dir is not None:
-        pred.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-        matrix, overall = holdout_report(pred, model.classes)
-        matrix.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
-        overall.write.mode("overwrite").parquet(f"{out_dir}/overall")
+        _write_report(pred, model.classes, out_dir)
     return pred
 
 
 def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: str | None = None,
                               gammas=TUNING_GAMMAS, costs=TUNING_COSTS, folds: int = 10,
-                              n_features: int = 128, max_iter: int = 30, parallelism: int = 8) -> DataFrame:
+                              n_features: int = DOC_FOURIER) -> DataFrame:
     """Grid search over cost x gamma by ten-fold classification error, refit with the best pair.
 
-    Each finished grid point is written to ``search_dir`` as soon as its folds
-    are scored, so a stopped search resumes without refitting those points.
-    The refitted model is saved, and test predictions and their report are
-    written below ``search_dir``.  Returns one row per grid point.
+    Per gamma, one pass sums Gram matrices per (fold, class) and one pass
+    counts each fold's held-out errors for every cost, so the whole grid costs
+    two passes per gamma.  Each finished gamma's points are written to
+    ``search_dir`` at once, so a stopped search resumes without refitting
+    them.  The best pair (lowest mean error, ties to smaller cost, then
+    smaller gamma) is refitted on all training rows and saved; test
+    predictions and their report are written below ``search_dir``.  Returns
+    one row per grid point: cost, gamma, error, dispersion (standard deviation
+    of the fold errors) and chosen.
     """
     search_dir = search_dir or model_dir(spark, "tuned_document_classifier_search", data_dir)
-    rows = _doc_rows(spark, data_dir).cache()
-    train = rows.where(F.col("split") == "train").withColumn("fold", hash_fold("doc_id", folds, seed="123")).cache()
-    n_by_fold = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
-    n_train = sum(n_by_fold.values())
-
-    def point_path(cost, gamma):
-        return f"{search_dir}/points/cost={cost!r}_gamma={gamma!r}"
-
-    def load_point(cost, gamma):
-        try:
-            r = spark.read.parquet(point_path(cost, gamma)).collect()
-            return r[0].asDict() if r else None
-        except AnalysisException:
-            return None
-
-    def fold_error(cost, gamma, f):
-        fit_rows = train.where(F.col("fold") != f)
-        model = _fit_doc_model(fit_rows, gamma, cost, n_features, max_iter, n_train=n_train - n_by_fold.get(f, 0),
-                               parallelism=1)
-        held = predict_documents(model, train.where(F.col("fold") == f))
-        r = held.agg(F.count_if(F.col("predicted") != F.col("label")).alias("wrong"), F.count(F.lit(1)).alias("n")).first()
-        return r["wrong"] / r["n"] if r["n"] else None
-
-    def run_point(point):
-        cost, gamma = point
-        done = load_point(cost, gamma)
-        if done is not None:
-            return done
-        errors = [e for e in (fold_error(cost, gamma, f) for f in sorted(n_by_fold)) if e is not None]
-        result = {
-            "cost": float(cost),
-            "gamma": float(gamma),
-            "error": statistics.fmean(errors),
-            "dispersion": statistics.stdev(errors) if len(errors) > 1 else 0.0,
-        }
-        spark.createDataFrame([result], "cost double, gamma double, error double, dispersion double").coalesce(
-            1
-        ).write.mode("overwrite").parquet(point_path(cost, gamma))
-        return result
-
-    grid = [(float(c), float(g)) for c in sorted(set(costs)) for g in sorted(set(gammas))]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run_point, grid))
-    best = min(results, key=lambda r: (round(r["error"], 12), r["cost"], r["gamma"]))
-    model = _fit_doc_model(train.drop("fold"), best["gamma"], best["cost"], n_features, max_iter * 2)
+    rows = _stable(_doc_rows(spark, data_dir))
+    train = rows.where(F.col("split") == "train").withColumn("fold", hash_fold("doc_id", folds, seed="123"))
+    classes = _classes_of(train)
+    costs = sorted({float(c) for c in costs})
+    results: dict[tuple[float, float], dict] = {}
+    for gamma in sorted({float(g) for g in gammas}):
+        done = _load_points(spark, search_dir, gamma)
+        if done is not None and {r["cost"] for r in done} >= set(costs):
+            results.update({(r["cost"], gamma): r for r in done})
+            continue
+        fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
+        errors, _ = cross_validate(train, fmap, DOC_INPUTS, classes, costs)
+        points = []
+        for cost in costs:
+            per_fold = [w / n for (c, f), (w, n) in sorted(errors.items()) if c == cost and n]
+            points.append({
+                "cost": cost,
+                "gamma": gamma,
+                "error": statistics.fmean(per_fold) if per_fold else None,
+                "dispersion": statistics.stdev(per_fold) if len(per_fold) > 1 else None,
+            })
+        spark.createDataFrame(points, POINT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{search_dir}/points/gamma={gamma!r}"
+        )
+        results.update({(p["cost"], gamma): p for p in points})
+    scored = [r for r in results.values() if r["error"] is not None]
+    best = min(scored, key=lambda r: (round(r["error"], 12), r["cost"], r["gamma"]))
+    fmap = FourierMap(gamma=best["gamma"], n_features=n_features, n_inputs=len(DOC_INPUTS))
+    model = KernelModel.fit(train, fmap, DOC_INPUTS, classes, best["cost"])
     model.save(spark, model_dir(spark, "tuned_document_classifier", data_dir))
-    pred = predict_documents(model, rows.where(F.col("split") == "test")).select("doc_id", "label", "predicted")
-    pred.write.mode("overwrite").parquet(f"{search_dir}/test_predictions")
-    matrix, overall = holdout_report(pred, model.classes)
-    matrix.write.mode("overwrite").parquet(f"{search_dir}/confusion_matrix")
-    overall.write.mode("overwrite").parquet(f"{search_dir}/overall")
-    table = [dict(r, chosen=(r["cost"] == best["cost"] and r["gamma"] == best["gamma"])) for r in results]
-    return spark.createDataFrame(
-        table, "cost double, gamma double, error double, dispersion double, chosen boolean"
-    )
+    pred = model.predict(rows.where(F.col("split") == "test")).select("doc_id", "label", "predicted")
+    _write_report(pred, model.classes, search_dir)
+    table = [dict(r, chosen=(r["cost"] == best["cost"] and r["gamma"] == best["gamma"]))
+             for r in sorted(results.values(), key=lambda r: (r["cost"], r["gamma"]))]
+    return spark.createDataFrame(table, POINT_SCHEMA + ", chosen boolean")
+
+
+POINT_SCHEMA = "cost double, gamma double, error double, dispersion double"
+
+
+def _load_points(spark: SparkSession, search_dir: str, gamma: float) -> list[dict] | None:
+    try:
+        return [r.asDict() for r in spark.read.parquet(f"{search_dir}/points/gamma={gamma!r}").collect()]
+    except AnalysisException:
+        return None
 
 
 def apply_document_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Label every export document with the saved tuned model; fails when no model was saved."""
+    """Label every export document, labelled or not, with the saved tuned model; fails when none was saved."""
     path = path or model_dir(spark, "tuned_document_classifier", data_dir)
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"no saved tuned document model at {path}")
-    model = OneVsOneModel.load(spark, path)
+    try:
+        model = KernelModel.load(spark, path)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no saved tuned document model at {path}") from err
     feats = moderation.document_features(spark, data_dir).select(
         "doc_id",
         F.col("entropy").cast("double"),
@@ -251,58 +247,45 @@ def apply_document_classifier(spark: SparkSession, data_dir: str, path: str | No
         F.col("negative").cast("double"),
         (F.col("polarity") == "positive").cast("double").alias("is_positive"),
     )
-    return predict_documents(model, feats).select("doc_id", "predicted")
+    return model.predict(feats).select("doc_id", "predicted")
 
 
-# ---------------------------------------------------------------- term classifier
+def apply_document_classifier_job(spark: SparkSession, data_dir: str, out_dir: str, path: str | None = None) -> None:
+    """Batch scoring job: write the predictions of ``apply_document_classifier``."""
+    apply_document_classifier(spark, data_dir, path).write.mode("overwrite").parquet(f"{out_dir}/predictions")
 
-TERM_BUCKETS = 1 << 16
 
+# ---------------------------------------------------------------- term classifier
 
-def _term_features(rows: DataFrame, gamma: float, n_fourier: int, buckets: int) -> DataFrame:
-    """Kernel features of (word, scaled tf_idf) rows.
+TERM_FOURIER = 8
 
-    For a one-hot word and a scaled weight ``t`` the radial kernel factors as
-    ``exp(-2g) k_t + (1 - exp(-2g)) [same word] k_t`` with ``k_t`` the kernel
-    on ``t``.  So the map is ``[a * z(t), b * onehot(word) (x) z(t)]`` with
-    ``z`` random Fourier features of ``t``; the word is hashed into ``buckets``
-    so the feature space does not grow with the vocabulary.
-    """
-    fmap = FourierMap(gamma=gamma, n_features=n_fourier, n_inputs=1, seed=11)
-    a, b = math.sqrt(math.exp(-2 * gamma)), math.sqrt(1 - math.exp(-2 * gamma))
-    z = fmap.columns([F.col("t")])
-    from pyspark.ml.functions import array_to_vector
-
-    df = rows.withColumn("_za", array_to_vector(F.array(*[F.lit(a) * c for c in z]))).withColumn(
-        "_zb", array_to_vector(F.array(*[F.lit(b) * c for c in z]))
-    ).withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("double"))
-    enc = OneHotEncoder(inputCols=["_bucket"], outputCols=["_word"], dropLast=False)
-    enc_model = enc.fit(df.select("_bucket").limit(0).union(
-        df.sparkSession.createDataFrame([(float(buckets - 1),)], "_bucket double")))
-    df = enc_model.transform(df)
-    df = Interaction(inputCols=["_word", "_zb"], outputCol="_wz").transform(df)
-    df = VectorAssembler(inputCols=["_za", "_wz"], outputCol="features").transform(df)
-    return df.drop("_za", "_zb", "_bucket", "_word", "_wz")
+
+def _term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-class TF-IDF rows with the weight standardised over all rows (mean and sample deviation)."""
+    rows = terms.tfidf_within_class(spark, data_dir).select("post_id", "word", "label", "tf_idf")
+    stats = rows.agg(F.avg("tf_idf").alias("_m"), F.stddev_samp("tf_idf").alias("_s")).withColumn("_k", F.lit(0))
+    return rows.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k").withColumn(
+        "t", F.when(F.coalesce(F.col("_s"), F.lit(0.0)) == 0, F.lit(0.0))
+        .otherwise((F.col("tf_idf") - F.col("_m")) / F.col("_s"))
+    ).drop("_k", "_m", "_s")
 
 
 def term_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: float = 1.0,
-                    gamma: float = 0.5, n_fourier: int = 8, max_iter: int = 50) -> DataFrame:
-    """Kernel SVM that predicts a within-class TF-IDF row's class from its word and weight.
+                    gamma: float = 0.5, n_fourier: int = TERM_FOURIER) -> DataFrame:
+    """Radial-kernel model that predicts a within-class TF-IDF row's class from its word and weight.
 
     It is fitted on all rows of the within-class TF-IDF table and applied to
-    the same rows.  ``gamma`` defaults to one over the number of predictors.
-    The model is saved; with ``out_dir`` per-class metrics are written too.
+    the same rows (see ``lexiscope.models.word_kernel``).  ``gamma`` defaults
+    to one over the number of predictors.  The model is saved; with
+    ``out_dir`` per-class precision, recall and F1 are written too.
     """
-    rows = terms.tfidf_within_class(spark, data_dir).select("post_id", "word", "label", "tf_idf")
-    stats = rows.agg(F.avg("tf_idf").alias("_m"), F.stddev_samp("tf_idf").alias("_s")).withColumn("_k", F.lit(0))
-    scaled = rows.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k").withColumn(
-        "t", F.when(F.coalesce(F.col("_s"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise((F.col("tf_idf") - F.col("_m")) / F.col("_s"))
-    ).drop("_k", "_m", "_s")
-    feats = _term_features(scaled, gamma, n_fourier, TERM_BUCKETS).cache()
-    model = OneVsOneSVC(cost=cost, max_iter=max_iter, parallelism=3).fit(feats, list(SENTIMENT_CLASSES))
-    model.extra = {"gamma": gamma, "n_fourier": n_fourier, "buckets": TERM_BUCKETS}
-    model.save(spark, model_dir(spark, "term_classifier", data_dir))
-    pred = model.predict(feats).select("post_id", "word", "label", "predicted")
+    rows = _stable(_term_rows(spark, data_dir))
+    fmap = FourierMap(gamma=gamma, n_features=n_fourier, n_inputs=1, seed=11)
+    model = WordKernelModel.fit(rows, fmap, list(SENTIMENT_CLASSES), cost)
+    path = model_dir(spark, "term_classifier", data_dir)
+    model.save(spark, path)
+    model = WordKernelModel.load(spark, path)
+    pred = model.predict(rows).select("post_id", "word", "label", "predicted")
     if out_dir is not None:
         cells = ev.confusion_cells(pred.withColumnRenamed("label", "actual"), SENTIMENT_CLASSES)
         ev.class_metrics(cells, SENTIMENT_CLASSES).write.mode("overwrite").parquet(f"{out_dir}/metrics")
@@ -318,6 +301,7 @@ def term_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- post classifiers
 
 POST_BUCKETS = 1 << 18
+IDF_SCHEMA = StructType([StructField("idf", VectorUDT())])
 
 
 def _post_vectors(kept_arrays: DataFrame, idf_vector, buckets: int) -> DataFrame:
@@ -367,7 +351,7 @@ def _post_classifier(spark: SparkSession, data_dir: str, task: str, classes: tup
     model.extra = {"buckets": POST_BUCKETS, "task": task}
     path = model_dir(spark, job, data_dir)
     model.save(spark, path)
-    spark.createDataFrame([(idf,)], "idf vector").write.mode("overwrite").parquet(f"{path}/idf")
+    spark.createDataFrame([(idf,)], IDF_SCHEMA).write.mode("overwrite").parquet(f"{path}/idf")
     pred = model.predict(feats.where(F.col("split") == "test")).select("post_id", "label", "predicted")
     return pred, model
 

@@ -18,6 +18,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lexis
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
@@ -25,19 +26,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lexis
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``).
+    """The shared checkpoint folder (``spark.checkpoint.dir``), made the context's checkpoint folder.
 
     Jobs that cut lineage, keep streaming state or save models write below it.
-    It must be a folder every executor can reach, so it is never guessed here.
+    When the session names none, a folder below the session's warehouse
+    directory is used: that is where the session keeps its tables, so on a
+    cluster it is shared storage that every executor can reach.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder (or call "
-            "SparkContext.setCheckpointDir) before running jobs that keep state"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
