@@ -30,6 +30,7 @@ from lexiscope.operators import evaluation as ev
 from lexiscope.operators.sampling import hash_fold, hash_split
 from lexiscope.plans import inputs, moderation, terms
 from lexiscope.session import checkpoint_root
+from lexiscope.sources.tables import read_table
 
 DOC_INPUTS = ["entropy", "positive", "negative", "is_positive"]
 TUNING_GAMMAS = (1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
@@ -387,8 +388,19 @@ def load_post_model(spark: SparkSession, path: str):
     return model, idf
 
 
+def predict_words(model: OneVsOneModel, idf, rows: DataFrame) -> DataFrame:
+    """Adds ``predicted`` to rows holding a post's kept ``words``, with a saved post model and its frozen idf.
+
+    Every step is per row (hashing, normalising, scaling, one margin per
+    class pair), so it works on streaming DataFrames as well.
+    """
+    return model.predict(_post_vectors(rows, idf, model.extra["buckets"])).drop("features")
+
+
 def score_posts(spark: SparkSession, data_dir: str, model: OneVsOneModel, idf, docs: DataFrame) -> DataFrame:
     """(post_id, predicted) for ``docs`` (post_id, body) with a saved post model and its frozen idf."""
-    arrays = _kept_arrays(spark, data_dir, docs=docs)
-    feats = _post_vectors(arrays, idf, model.extra["buckets"])
-    return model.predict(feats).select("post_id", "predicted")
+    from lexiscope.streaming.scoring import kept_words, stop_word_set
+
+    stop = stop_word_set(read_table(spark, data_dir, "stop_list"))
+    rows = docs.select("post_id", kept_words(F.col("body"), stop).alias("words"))
+    return predict_words(model, idf, rows).select("post_id", "predicted")

@@ -35,6 +35,20 @@ def ingest_posts_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
+def incremental_post_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Build the current-posts table by merging posts in daily arrival batches, in date order.
+
+    ``table_dir`` holds the stored table's snapshots and the log of applied
+    dates; a rerun with the same folder skips the dates already applied.
+    Without one, a new folder below the checkpoint folder is used.
+    """
+    from lexiscope.session import scratch_dir
+    from lexiscope.streaming.merge import merge_daily
+
+    table_dir = table_dir or scratch_dir(spark, "incremental_post_merge")
+    return merge_daily(spark, read_table(spark, data_dir, "posts"), table_dir)
+
+
 def current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One normalised gold label per (post_id, task), with the number of distinct annotations."""
     return inputs.labels(spark, data_dir)

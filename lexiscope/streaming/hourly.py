@@ -1,0 +1,110 @@
+"""Hourly sentiment counts of live posts, corrected as edits, late versions and deletions arrive.
+
+A post's creation hour never changes (``created_at`` is the same on every
+version), but its class can change and it can be deleted, so the hourly
+counts need retractions, which a streaming aggregate cannot express.  A
+stateful operator keyed by ``post_id`` (``applyInPandasWithState``) keeps the
+post's highest version, whether it is live, its hour and its class.  When a
+higher version arrives it emits -1 for the old (hour, class) if the post was
+live and +1 for the new one if it still is; lower versions and copies emit
+nothing.  Each micro-batch sums its deltas per hour and writes them to its own
+folder named by batch id (replaced on retry); the hourly table is the sum of
+all batches' deltas, which equals a batch count over the current posts.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
+
+MICROS_PER_HOUR = 3_600_000_000
+DELTA_SCHEMA = "hour_index long, predicted string, delta int"
+STATE_SCHEMA = "version int, live boolean, hour_index long, predicted string"
+CLASSES = ("positive", "neutral", "negative")
+
+
+def _apply_versions():
+    """The per-post state function; defined in a closure so it pickles by value to executors."""
+
+    def apply(key, batches, state):
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.loc[pdf["version"].idxmax()]
+            if best is None or top["version"] > best["version"]:
+                best = top
+        if best is None:
+            return
+        old = state.get if state.exists else None
+        if old is not None and int(best["version"]) <= int(old[0]):
+            return
+        out = []
+        if old is not None and old[1]:
+            out.append((int(old[2]), old[3], -1))
+        live = not bool(best["is_deleted"])
+        hour = int(best["hour_index"])
+        if live:
+            out.append((hour, best["predicted"], 1))
+        state.update((int(best["version"]), live, hour, best["predicted"] if live else None))
+        if out:
+            yield pd.DataFrame(out, columns=["hour_index", "predicted", "delta"])
+
+    return apply
+
+
+def hourly_deltas(scored: DataFrame) -> DataFrame:
+    """Streaming (hour_index, predicted, delta) rows from scored post versions."""
+    rows = scored.select(
+        "post_id",
+        "version",
+        "is_deleted",
+        "predicted",
+        F.floor(F.unix_micros("created_at") / F.lit(MICROS_PER_HOUR)).cast("long").alias("hour_index"),
+    )
+    return rows.groupBy("post_id").applyInPandasWithState(
+        _apply_versions(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _sum_batch(table_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        per_hour = batch.groupBy("hour_index").agg(
+            F.sum("delta").cast("long").alias("n_posts"),
+            *[F.sum(F.when(F.col("predicted") == c, F.col("delta")).otherwise(0)).cast("long").alias(f"n_{c}")
+              for c in CLASSES],
+        )
+        per_hour.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def start_hourly(deltas: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    writer = (
+        deltas.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_sum_batch(table_dir))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(hour, n_posts, n_positive, n_neutral, n_negative) for every hour holding a live post."""
+    try:
+        rows = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "hour timestamp, n_posts bigint, n_positive bigint, n_neutral bigint, n_negative bigint"
+        )
+    sums = rows.groupBy("hour_index").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n_posts", "n_positive", "n_neutral", "n_negative")]
+    )
+    return sums.where(F.col("n_posts") > 0).select(
+        F.timestamp_micros(F.col("hour_index") * F.lit(MICROS_PER_HOUR)).alias("hour"),
+        "n_posts", "n_positive", "n_neutral", "n_negative",
+    )

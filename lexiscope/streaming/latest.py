@@ -1,0 +1,94 @@
+"""Latest version per post as streaming state, upserted into a table one micro-batch at a time.
+
+The stream keeps, per ``post_id``, the row with the highest version seen so
+far (``max_by`` in a streaming aggregation, so the state lives in Spark's
+checkpointed state store and survives restarts and lost executors).  In update
+mode every micro-batch emits the new latest row of each post it touched; a
+lower or equal version, a late copy or a re-delivery leaves the state as it
+was.  Tombstones are kept in the state as the latest row, so an older version
+arriving after the deletion cannot bring the post back.
+
+The sink writes each micro-batch's rows to its own folder named by batch id,
+replacing that folder if the batch is retried, so a restart neither loses nor
+double-applies rows.  Readers resolve a post to its highest version over all
+folders (merge on read); ``compact`` folds the folders into one snapshot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+from lexiscope.sources.tables import POSTS
+
+
+def post_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Post versions arriving as Parquet files in ``source_dir``, oldest file first."""
+    return (
+        spark.readStream.schema(POSTS)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", False)
+        .parquet(source_dir)
+        .where(F.col("post_id").isNotNull() & F.col("version").isNotNull() & F.col("created_at").isNotNull())
+    )
+
+
+def latest_per_post(stream: DataFrame, value_cols: list[str]) -> DataFrame:
+    """Streaming aggregate: per post_id, ``version``, ``is_deleted`` and ``value_cols`` of its highest version."""
+    cols = ["version", "is_deleted", *value_cols]
+    return (
+        stream.groupBy("post_id")
+        .agg(F.max_by(F.struct(*cols), F.col("version")).alias("latest"))
+        .select("post_id", *[F.col(f"latest.{c}").alias(c) for c in cols])
+    )
+
+
+def upsert_by_batch(table_dir: str):
+    """A ``foreachBatch`` function that writes each micro-batch's rows to ``table_dir/batch_id=<id>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def start_upsert(updates: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+                 query_name: str | None = None) -> StreamingQuery:
+    """Start the update-mode stream into ``table_dir``; ``available_now`` processes what has arrived, then stops."""
+    writer = (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(upsert_by_batch(table_dir))
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+
+
+def current_rows(spark: SparkSession, table_dir: str, value_cols: list[str]) -> DataFrame:
+    """The table's current live rows: per post its highest version over all batches, tombstones dropped."""
+    rows = read_table(spark, table_dir)
+    cols = ["version", "is_deleted", *value_cols]
+    if rows is None:
+        schema = "post_id bigint, version int, " + ", ".join(f"{c} string" for c in value_cols)
+        return spark.createDataFrame([], schema)
+    latest = rows.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("l"))
+    return latest.where(~F.col("l.is_deleted")).select("post_id", *[F.col(f"l.{c}").alias(c) for c in ["version", *value_cols]])
+
+
+def compact(spark: SparkSession, table_dir: str, out_dir: str, value_cols: list[str]) -> None:
+    """Write one row per post (its highest version, tombstones kept) as a single snapshot."""
+    rows = spark.read.parquet(table_dir)
+    cols = ["version", "is_deleted", *value_cols]
+    snap = rows.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("l"))
+    snap.select("post_id", "l.*").write.mode("overwrite").parquet(out_dir)
