@@ -25,15 +25,19 @@ def _cell(i: int, j: int) -> str:
     return f"_c{i}_{j}"
 
 
+def cell_aggregates(classes: tuple[str, ...], predicted: str = "predicted", actual: str = "actual") -> list[Column]:
+    """Aggregate expressions counting each (predicted, actual) cell."""
+    return [
+        F.count_if((F.col(predicted) == p) & (F.col(actual) == a)).alias(_cell(i, j))
+        for (i, p), (j, a) in product(enumerate(classes), enumerate(classes))
+    ]
+
+
 def confusion_cells(
     pairs: DataFrame, classes: tuple[str, ...], predicted: str = "predicted", actual: str = "actual"
 ) -> DataFrame:
     """One row with a count column per (predicted, actual) cell."""
-    aggs = [
-        F.count_if((F.col(predicted) == p) & (F.col(actual) == a)).alias(_cell(i, j))
-        for (i, p), (j, a) in product(enumerate(classes), enumerate(classes))
-    ]
-    return pairs.agg(*aggs)
+    return pairs.agg(*cell_aggregates(classes, predicted, actual))
 
 
 def _ratio(num: Column, den: Column) -> Column:

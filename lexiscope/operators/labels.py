@@ -9,12 +9,15 @@ from lexiscope.functions.labels import valid_label
 
 
 def distinct_annotations(labels: DataFrame) -> DataFrame:
-    """Annotation rows without exact copies, clustered on (post_id, task).
+    """Annotation rows without exact copies.
 
-    Clustering on the pair first lets the copy removal and the later per-pair
-    aggregate share one shuffle.
+    Copies are removed by an aggregate keyed on the whole row, which combines
+    map-side and spreads one post's many annotations over many tasks; the
+    per-(post_id, task) aggregate that follows combines map-side again, so a
+    post holding a large share of all annotations never lands whole in one
+    task.
     """
-    return labels.repartition("post_id", "task").dropDuplicates()
+    return labels.dropDuplicates()
 
 
 def current_labels(labels: DataFrame) -> DataFrame:

@@ -30,9 +30,14 @@ def quarantine(posts: DataFrame) -> DataFrame:
     return posts.where(~is_well_formed())
 
 
-def latest_versions(posts: DataFrame) -> DataFrame:
-    """One row per post_id: its highest-version row, tombstones included."""
-    rest = [c for c in posts.columns if c != "post_id"]
+def latest_versions(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per post_id: its highest-version row, tombstones included.
+
+    ``columns`` limits the carried columns (``version`` and ``is_deleted``
+    are always kept), so the scan reads only what the caller needs.
+    """
+    wanted = columns if columns is not None else posts.columns
+    rest = [c for c in dict.fromkeys([*wanted, "version", "is_deleted"]) if c != "post_id" and c in posts.columns]
     return (
         posts.where(is_well_formed())
         .groupBy("post_id")
@@ -41,9 +46,10 @@ def latest_versions(posts: DataFrame) -> DataFrame:
     )
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
-    """The current-posts table: latest version of each live post."""
-    return latest_versions(posts).where(~F.col("is_deleted")).select(*CURRENT_COLUMNS)
+def current_posts(posts: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The current-posts table (or just ``columns`` of it): latest version of each live post."""
+    cols = list(dict.fromkeys(["post_id", *columns]))
+    return latest_versions(posts, cols).where(~F.col("is_deleted")).select(*cols)
 
 
 def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:

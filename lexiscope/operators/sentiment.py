@@ -85,3 +85,41 @@ def emotion_profile(flagged: DataFrame, lexicon: DataFrame, id_col: str = "post_
     return matched.groupBy(id_col).agg(
         *[F.count_if(kept & (F.col("category") == c)).alias(c) for c in EMOTION_CATEGORIES]
     )
+
+
+def lexicon_profile(weights: DataFrame, polarity: DataFrame, emotion_polarity: DataFrame) -> DataFrame:
+    """One row per word of any of the three lexicons: its weight and its positive / negative entry counts.
+
+    Counting entries per word keeps the meaning of a word listed under both
+    polarities (it adds one to each) while the token stream joins a single row
+    per word, so all three methods score from one join.
+    """
+    zero = F.lit(0).cast("long")
+    parts = [
+        weights.select("word", F.col("score").cast("long").alias("w_score"), *[zero.alias(c) for c in
+                                                                               ("p_pos", "p_neg", "e_pos", "e_neg")]),
+        polarity.select("word", zero.alias("w_score"), (F.col("category") == "positive").cast("long").alias("p_pos"),
+                        (F.col("category") == "negative").cast("long").alias("p_neg"), zero.alias("e_pos"),
+                        zero.alias("e_neg")),
+        emotion_polarity.select("word", zero.alias("w_score"), zero.alias("p_pos"), zero.alias("p_neg"),
+                                (F.col("category") == "positive").cast("long").alias("e_pos"),
+                                (F.col("category") == "negative").cast("long").alias("e_neg")),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    profile = union.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("w_score", "p_pos", "p_neg", "e_pos", "e_neg")])
+    return checked_broadcast(profile)
+
+
+def method_scores(flagged: DataFrame, profile: DataFrame, id_col: str = "post_id") -> DataFrame:
+    """(id, weighted, polarity, emotion): the three methods' net scores per document, from one join."""
+    matched = flagged.join(profile, "word", "left")
+    kept = F.coalesce(F.col("kept"), F.lit(False))
+
+    def total(expr):
+        return F.coalesce(F.sum(F.when(kept, expr)), F.lit(0)).cast("long")
+
+    return matched.groupBy(id_col).agg(
+        total(F.col("w_score")).alias("weighted"),
+        total(F.col("p_pos") - F.col("p_neg")).alias("polarity"),
+        total(F.col("e_pos") - F.col("e_neg")).alias("emotion"),
+    )

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators.labels import current_labels, task_labels
-from lexiscope.operators.posts import current_posts
+from lexiscope.operators.posts import CURRENT_COLUMNS, current_posts
 from lexiscope.operators.sentiment import category_lexicon, weights_lexicon, POLARITIES
 from lexiscope.operators.tokens import flag_stopwords, stop_words, tokenize_outer
 from lexiscope.sources.tables import read_table
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current posts."""
-    return current_posts(read_table(spark, data_dir, "posts"))
+TEXT = ["post_id", "body"]
+
+
+def posts(spark: SparkSession, data_dir: str, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The current posts, with only ``columns`` (``post_id`` always) read from the feed."""
+    return current_posts(read_table(spark, data_dir, "posts"), columns)
 
 
 def stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def gold(spark: SparkSession, data_dir: str, task: str = "sentiment") -> DataFra
 
 def flagged_tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), docs: DataFrame | None = None):
     """Every token of every current post with its stop-word flag; one null row for a post without tokens."""
-    docs = posts(spark, data_dir) if docs is None else docs
+    docs = posts(spark, data_dir, TEXT) if docs is None else docs
     return flag_stopwords(tokenize_outer(docs, "post_id", "body", keep), stop(spark, data_dir))
 
 
@@ -61,4 +64,4 @@ def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_posts(spark: SparkSession, data_dir: str, task: str = "sentiment") -> DataFrame:
     """Current posts with a non-null gold label for ``task``, with the label."""
     g = gold(spark, data_dir, task).where(F.col("label").isNotNull())
-    return posts(spark, data_dir).join(g, "post_id")
+    return posts(spark, data_dir, TEXT).join(g, "post_id")

@@ -68,7 +68,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold labels per task over the current posts, with missing labels counted as null."""
     tasks = F.array(*[F.lit(t) for t in TASK_CLASSES])
-    per_task = inputs.posts(spark, data_dir).select("post_id", F.explode(tasks).alias("task"))
+    per_task = inputs.posts(spark, data_dir, ["post_id"]).select("post_id", F.explode(tasks).alias("task"))
     gold = inputs.labels(spark, data_dir).select("post_id", "task", "label")
     return (
         per_task.join(gold, ["post_id", "task"], "left")

@@ -10,7 +10,7 @@ from lexiscope.plans import inputs
 
 def sample_posts(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The ``size`` current posts with the smallest md5 of ``'sample:<post_id>'``."""
-    return hash_sample(inputs.posts(spark, data_dir), "post_id", size, seed="sample")
+    return hash_sample(inputs.posts(spark, data_dir, ["post_id"]), "post_id", size, seed="sample")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, task: str = "sentiment") -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.functions.labels import SENTIMENT_CLASSES
+from lexiscope.functions.labels import SENTIMENT_CLASSES, three_way
 from lexiscope.operators import evaluation as ev
 from lexiscope.operators import sentiment as sent
 from lexiscope.plans import inputs
@@ -30,7 +29,7 @@ def emotion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _label_join(spark: SparkSession, data_dir: str, lexicon: DataFrame) -> DataFrame:
-    docs = inputs.posts(spark, data_dir).join(
+    docs = inputs.posts(spark, data_dir, inputs.TEXT).join(
         inputs.gold(spark, data_dir).withColumnRenamed("label", "gold"), "post_id", "left"
     )
     flagged = inputs.flagged_tokens(spark, data_dir, keep=("gold",), docs=docs)
@@ -58,19 +57,28 @@ def _pairs(scores: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+METHODS = ("weighted", "polarity", "emotion")
+
+
 def _method_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion cells of the three lexicon methods, one row per method."""
-    gold = inputs.gold(spark, data_dir)
-    methods = {
-        "weighted": weighted_sentiment(spark, data_dir),
-        "polarity": polarity_sentiment(spark, data_dir),
-        "emotion": emotion_sentiment(spark, data_dir),
-    }
-    cells = [
-        ev.confusion_cells(_pairs(scores, gold), SENTIMENT_CLASSES).select(F.lit(name).alias("method"), "*")
-        for name, scores in methods.items()
-    ]
-    return reduce(DataFrame.unionByName, cells)
+    """Confusion cells of the three lexicon methods, one row per method.
+
+    The corpus is tokenised once and joined once against a per-word profile
+    of all three lexicons; one aggregate per post gives the three scores and
+    one aggregate over the labelled posts gives all 27 cells.
+    """
+    profile = sent.lexicon_profile(
+        inputs.weights(spark, data_dir), inputs.polarity(spark, data_dir), inputs.emotion_polarity(spark, data_dir)
+    )
+    scores = sent.method_scores(inputs.flagged_tokens(spark, data_dir), profile)
+    labelled = scores.join(inputs.gold(spark, data_dir).where(F.col("label").isNotNull()), "post_id")
+    predicted = labelled.select(
+        F.col("label").alias("actual"), *[three_way(F.col(m)).alias(m) for m in METHODS]
+    )
+    # One aggregate: the per-method cell rows are computed side by side, then stacked.
+    wide = predicted.agg(*[F.struct(F.lit(m).alias("method"), *ev.cell_aggregates(
+        SENTIMENT_CLASSES, predicted=m, actual="actual")).alias(m) for m in METHODS])
+    return wide.select(F.explode(F.array(*[F.col(m) for m in METHODS])).alias("r")).select("r.*")
 
 
 def compare_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +163,8 @@ def _class_counts(group_cols, scored: DataFrame) -> DataFrame:
 
 def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posts with their weighted score; both sides are clustered on post_id, so the join does not shuffle."""
-    return inputs.posts(spark, data_dir).join(weighted_sentiment(spark, data_dir), "post_id")
+    cols = ["post_id", "author_id", "created_at", "lang", "source_app"]
+    return inputs.posts(spark, data_dir, cols).join(weighted_sentiment(spark, data_dir), "post_id")
 
 
 def author_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

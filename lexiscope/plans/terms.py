@@ -16,9 +16,9 @@ def _labelled_tokens(spark: SparkSession, data_dir: str, labelled_only: bool) ->
     g = inputs.gold(spark, data_dir)
     if labelled_only:
         g = g.where(F.col("label").isNotNull())
-        docs = inputs.posts(spark, data_dir).join(g, "post_id")
+        docs = inputs.posts(spark, data_dir, inputs.TEXT).join(g, "post_id")
     else:
-        docs = inputs.posts(spark, data_dir).join(g, "post_id", "left")
+        docs = inputs.posts(spark, data_dir, inputs.TEXT).join(g, "post_id", "left")
     flagged = inputs.flagged_tokens(spark, data_dir, keep=("label",), docs=docs)
     return flagged.where(F.col("kept")).select("post_id", "label", "pos", "word")
 

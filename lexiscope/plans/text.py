@@ -11,7 +11,7 @@ from lexiscope.plans import inputs
 
 
 def _rewrite(spark: SparkSession, data_dir: str, fn, out: str = "body_out") -> DataFrame:
-    return inputs.posts(spark, data_dir).select("post_id", fn(F.col("body")).alias(out))
+    return inputs.posts(spark, data_dir, inputs.TEXT).select("post_id", fn(F.col("body")).alias(out))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(post_id, pos, word): lower-case tokens of every current post; stop words kept."""
-    return tok.tokenize(inputs.posts(spark, data_dir), "post_id", "body").select("post_id", "pos", "word")
+    return tok.tokenize(inputs.posts(spark, data_dir, inputs.TEXT), "post_id", "body").select("post_id", "pos", "word")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def unmatched_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posts that keep no token, with why: null_body, no_tokens or only_stopwords."""
-    docs = inputs.posts(spark, data_dir).withColumn("null_body", F.col("body").isNull())
+    docs = inputs.posts(spark, data_dir, inputs.TEXT).withColumn("null_body", F.col("body").isNull())
     flagged = inputs.flagged_tokens(spark, data_dir, keep=("null_body",), docs=docs)
     per_post = flagged.groupBy("post_id").agg(
         F.count_if(F.col("kept")).alias("n_kept"),
