@@ -341,14 +341,14 @@ def _kept_arrays(spark: SparkSession, data_dir: str, docs: DataFrame | None = No
 
 
 def _post_classifier(spark: SparkSession, data_dir: str, task: str, classes: tuple[str, ...], job: str,
-                     cost: float, max_iter: int) -> tuple[DataFrame, OneVsOneModel]:
+                     cost: float, max_iter: int, balanced: bool = False) -> tuple[DataFrame, OneVsOneModel]:
     labelled = inputs.labelled_posts(spark, data_dir, task).select("post_id", "label", "body")
     labelled = labelled.withColumn("split", hash_split("post_id", seed="2", train_percent=70))
     arrays = _kept_arrays(spark, data_dir).join(labelled.select("post_id", "label", "split"), "post_id")
     idf = _bucket_idf(_kept_arrays(spark, data_dir), POST_BUCKETS)
     feats = _post_vectors(arrays, idf, POST_BUCKETS).cache()
     train = feats.where(F.col("split") == "train")
-    model = OneVsOneSVC(cost=cost, max_iter=max_iter, parallelism=3).fit(train, list(classes))
+    model = OneVsOneSVC(cost=cost, max_iter=max_iter, parallelism=3, balanced=balanced).fit(train, list(classes))
     model.extra = {"buckets": POST_BUCKETS, "task": task}
     path = model_dir(spark, job, data_dir)
     model.save(spark, path)
@@ -370,9 +370,13 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str |
 
 def post_moderation_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                cost: float = 1.0, max_iter: int = 50) -> DataFrame:
-    """Moderation classifier (regular, offensive, hateful) over labelled posts' TF-IDF; predicts the test posts."""
+    """Moderation classifier (regular, offensive, hateful) over labelled posts' TF-IDF; predicts the test posts.
+
+    Hateful posts are rare, so each class pair is trained with balanced class
+    weights; otherwise the rare class would lose nearly every vote.
+    """
     pred, _ = _post_classifier(spark, data_dir, "moderation", MODERATION_CLASSES, "post_moderation_classifier",
-                               cost, max_iter)
+                               cost, max_iter, balanced=True)
     if out_dir is not None:
         cells = ev.confusion_cells(pred.withColumnRenamed("label", "actual"), MODERATION_CLASSES)
         ev.confusion_long(cells, MODERATION_CLASSES).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
@@ -404,3 +408,25 @@ def score_posts(spark: SparkSession, data_dir: str, model: OneVsOneModel, idf, d
     stop = stop_word_set(read_table(spark, data_dir, "stop_list"))
     rows = docs.select("post_id", kept_words(F.col("body"), stop).alias("words"))
     return predict_words(model, idf, rows).select("post_id", "predicted")
+
+
+# ---------------------------------------------------------------- model reports
+
+
+def document_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n, accuracy, nir, kappa) of the document classifier on its held-out documents."""
+    pred = document_classifier(spark, data_dir)
+    classes = tuple(_classes_of(_doc_rows(spark, data_dir).where(F.col("split") == "train")))
+    return ev.overall_report(ev.confusion_cells(pred.withColumnRenamed("label", "actual"), classes), classes)
+
+
+def term_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of the term classifier on its evaluation rows."""
+    pred = term_classifier(spark, data_dir).withColumnRenamed("label", "actual")
+    return ev.class_metrics(ev.confusion_cells(pred, SENTIMENT_CLASSES), SENTIMENT_CLASSES)
+
+
+def post_sentiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of the post sentiment classifier on its test posts."""
+    pred = post_sentiment_classifier(spark, data_dir).withColumnRenamed("label", "actual")
+    return ev.class_metrics(ev.confusion_cells(pred, SENTIMENT_CLASSES), SENTIMENT_CLASSES)
