@@ -12,7 +12,9 @@ from lexiscope.operators import tokens as tok
 from lexiscope.operators.numbering import number_rows
 from lexiscope.operators.terms import tfidf
 from lexiscope.plans import inputs
+from lexiscope.sources.csv import read_headed_csv
 from lexiscope.sources.tables import read_table
+from pyspark.sql import types as T
 
 
 def number_export(export: DataFrame) -> DataFrame:
@@ -30,22 +32,42 @@ def load_speech_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_export(read_table(spark, data_dir, "speech_export"))
 
 
-def load_speech_export_job(spark: SparkSession, csv_path: str, out_dir: str) -> None:
-    """Read headed export CSV files and write the numbered document table.
+EXPORT_CSV = T.StructType([T.StructField("tweet_text", T.StringType()), T.StructField("speech", T.StringType())])
 
-    The CSV file name becomes ``export_file``; ``line_no`` is the record's
-    1-based position in its file, counted after the header.
+
+def read_export_csv(spark: SparkSession, csv_path: str, null_value: str = "NA") -> DataFrame:
+    """Export rows from headed CSV files: (export_file, line_no, tweet_text, speech).
+
+    ``export_file`` is the ``export_file=`` folder a file sits in when the
+    files are laid out that way, else the file's own name.  ``line_no`` is the
+    record's 1-based position in its export, after the header, taking the
+    export's files in name order.  A multi-line CSV
+    file cannot be split, so one task reads each file in order, and the
+    position comes from the read order (``monotonically_increasing_id`` rises
+    within a task); the numbering itself needs no global sort.
     """
-    from lexiscope.sources.csv import read_headed_csv
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("tweet_text", T.StringType()), T.StructField("speech", T.StringType())])
-    rows = read_headed_csv(spark, csv_path, schema)
-    rows = rows.withColumn("export_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    # A multi-line CSV file is read by one task in file order, so the record order inside it is kept.
-    rows = rows.withColumn("_mono", F.monotonically_increasing_id())
-    rows = number_rows(rows, ("export_file",), "_mono", id_col="line_no")
-    number_export(rows.drop("_mono")).write.mode("overwrite").parquet(f"{out_dir}/documents")
+    rows = read_headed_csv(spark, csv_path, EXPORT_CSV, null_value=null_value)
+    if "export_file" not in rows.columns:
+        rows = rows.withColumn("export_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    rows = rows.withColumn("_source", F.input_file_name()).withColumn("_mono", F.monotonically_increasing_id())
+    numbered = number_rows(rows, ("export_file", "_source"), "_mono", id_col="_pos")
+    first = numbered.groupBy("export_file").agg(F.min("_pos").alias("_first"))
+    return numbered.join(first, "export_file").select(
+        F.col("export_file").cast("string"),
+        (F.col("_pos") - F.col("_first") + 1).alias("line_no"),
+        "tweet_text",
+        "speech",
+    )
+
+
+def load_speech_export_csv(spark: SparkSession, csv_path: str, null_value: str = "NA") -> DataFrame:
+    """The numbered document table (doc_id, label, text) from headed export CSV files."""
+    return number_export(read_export_csv(spark, csv_path, null_value))
+
+
+def load_speech_export_job(spark: SparkSession, csv_path: str, out_dir: str, null_value: str = "NA") -> None:
+    """Read headed export CSV files and write the numbered document table to ``out_dir/documents``."""
+    load_speech_export_csv(spark, csv_path, null_value).write.mode("overwrite").parquet(f"{out_dir}/documents")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV files at ``path`` with ``schema``; empty and ``NA`` fields are null."""
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA",
+                    trim: bool = False) -> DataFrame:
+    """Read headed CSV files at ``path`` with ``schema``.
+
+    An unquoted field equal to ``null_value`` (or empty) is null; a quoted
+    empty field is an empty string.  ``trim`` strips white space around
+    unquoted fields, as spreadsheet-style readers do; it is off by default so
+    texts keep their leading and trailing white space.  Partition folders
+    (``name=value``) add their columns.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "NA")
-        .option("emptyValue", None)
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-        .option("mode", "PERMISSIVE")
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", trim)
+        .option("ignoreTrailingWhiteSpace", trim)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def write_headed_csv(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as headed CSV that ``read_headed_csv(..., null_value="")`` reads back unchanged.
+
+    Quotes inside a field are doubled, fields with line breaks are quoted,
+    white space is kept, nulls are empty and empty strings are ``""``.
+    """
+    writer = (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.csv(path)
