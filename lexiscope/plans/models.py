@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lexiscope.functions.labels import MODERATION_CLASSES, SENTIMENT_CLASSES
 from lexiscope.models.fourier import FourierMap
-from lexiscope.models.lssvm import KernelModel, cross_validate
+from lexiscope.models.lssvm import KernelModel, cross_validate, fit_pairs
 from lexiscope.models.svm import OneVsOneModel, OneVsOneSVC
 from lexiscope.models.word_kernel import WordKernelModel
 from lexiscope.operators import evaluation as ev
@@ -192,13 +192,14 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
     classes = _classes_of(train)
     costs = sorted({float(c) for c in costs})
     results: dict[tuple[float, float], dict] = {}
+    class_grams: dict[float, dict] = {}
     for gamma in sorted({float(g) for g in gammas}):
         done = _load_points(spark, search_dir, gamma)
         if done is not None and {r["cost"] for r in done} >= set(costs):
             results.update({(r["cost"], gamma): r for r in done})
             continue
         fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
-        errors, _ = cross_validate(train, fmap, DOC_INPUTS, classes, costs)
+        errors, class_grams[gamma] = cross_validate(train, fmap, DOC_INPUTS, classes, costs)
         points = []
         for cost in costs:
             per_fold = [w / n for (c, f), (w, n) in sorted(errors.items()) if c == cost and n]
@@ -215,7 +216,12 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
     scored = [r for r in results.values() if r["error"] is not None]
     best = min(scored, key=lambda r: (round(r["error"], 12), r["cost"], r["gamma"]))
     fmap = FourierMap(gamma=best["gamma"], n_features=n_features, n_inputs=len(DOC_INPUTS))
-    model = KernelModel.fit(train, fmap, DOC_INPUTS, classes, best["cost"])
+    if best["gamma"] in class_grams:
+        # The fold Gram sums of the winning gamma add up to the whole training set: no extra pass.
+        weights = fit_pairs(class_grams[best["gamma"]], classes, best["cost"])
+        model = KernelModel(fmap, list(DOC_INPUTS), classes, weights, {"cost": best["cost"], "gamma": best["gamma"]})
+    else:
+        model = KernelModel.fit(train, fmap, DOC_INPUTS, classes, best["cost"])
     model.save(spark, model_dir(spark, "tuned_document_classifier", data_dir))
     pred = model.predict(rows.where(F.col("split") == "test")).select("doc_id", "label", "predicted")
     _write_report(pred, model.classes, search_dir)
