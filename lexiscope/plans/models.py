@@ -350,8 +350,10 @@ def _post_classifier(spark: SparkSession, data_dir: str, task: str, classes: tup
                      cost: float, max_iter: int, balanced: bool = False) -> tuple[DataFrame, OneVsOneModel]:
     labelled = inputs.labelled_posts(spark, data_dir, task).select("post_id", "label", "body")
     labelled = labelled.withColumn("split", hash_split("post_id", seed="2", train_percent=70))
-    arrays = _kept_arrays(spark, data_dir).join(labelled.select("post_id", "label", "split"), "post_id")
-    idf = _bucket_idf(_kept_arrays(spark, data_dir), POST_BUCKETS)
+    # Every post's kept words feed both the idf and the training rows: tokenise once.
+    all_arrays = _stable(_kept_arrays(spark, data_dir))
+    arrays = all_arrays.join(labelled.select("post_id", "label", "split"), "post_id")
+    idf = _bucket_idf(all_arrays, POST_BUCKETS)
     feats = _post_vectors(arrays, idf, POST_BUCKETS).cache()
     train = feats.where(F.col("split") == "train")
     model = OneVsOneSVC(cost=cost, max_iter=max_iter, parallelism=3, balanced=balanced).fit(train, list(classes))
