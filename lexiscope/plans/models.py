@@ -10,8 +10,6 @@ from __future__ import annotations
 import hashlib
 import math
 import statistics
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.feature import ElementwiseProduct

@@ -239,3 +239,56 @@ def hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the hourly stream: per UTC creation hour, current posts by predicted class."""
     scored = _scored_posts(spark, data_dir).withColumn("hour", hour_start(F.col("created_at")))
     return _class_counts(("hour",), scored).drop("total_score")
+
+
+def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gold sentiment class: how often the three lexicon methods agree with each other and with the label.
+
+    One row per class of labelled current posts: n_posts, n_all_agree (the
+    three predictions are equal), n_all_correct, n_none_correct, and the
+    posts each method gets right.  All from one tokenisation and one join.
+    """
+    profile = sent.lexicon_profile(
+        inputs.weights(spark, data_dir), inputs.polarity(spark, data_dir), inputs.emotion_polarity(spark, data_dir)
+    )
+    scores = sent.method_scores(inputs.flagged_tokens(spark, data_dir), profile)
+    labelled = scores.join(inputs.gold(spark, data_dir).where(F.col("label").isNotNull()), "post_id")
+    pred = {m: three_way(F.col(m)) for m in METHODS}
+    right = {m: pred[m] == F.col("label") for m in METHODS}
+    return labelled.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if((pred["weighted"] == pred["polarity"]) & (pred["polarity"] == pred["emotion"])).alias("n_all_agree"),
+        F.count_if(right["weighted"] & right["polarity"] & right["emotion"]).alias("n_all_correct"),
+        F.count_if(~right["weighted"] & ~right["polarity"] & ~right["emotion"]).alias("n_none_correct"),
+        *[F.count_if(right[m]).alias(f"n_{m}_correct") for m in METHODS],
+    )
+
+
+def lexicon_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weighted-lexicon word met in labelled posts: how often its sign agrees with the posts' gold labels.
+
+    A word with a positive score agrees with a positive post and disagrees
+    with a negative one (and the reverse for a negative score); neutral posts
+    and zero scores count neither way.  One row per word: score,
+    occurrences, n_posts, n_agree, n_disagree and agreement =
+    n_agree / (n_agree + n_disagree), null when both are 0.  Entries that
+    mostly disagree are candidates to fix or drop.
+    """
+    gold = inputs.gold(spark, data_dir).where(F.col("label").isNotNull())
+    docs = inputs.posts(spark, data_dir, inputs.TEXT).join(gold, "post_id")
+    flagged = inputs.flagged_tokens(spark, data_dir, keep=("label",), docs=docs).where(F.col("kept"))
+    matched = flagged.join(inputs.weights(spark, data_dir), "word")
+    per_post = matched.groupBy("post_id", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.first("score").alias("score"), F.first("label").alias("label")
+    )
+    agree = ((F.col("score") > 0) & (F.col("label") == "positive")) | ((F.col("score") < 0) & (F.col("label") == "negative"))
+    disagree = ((F.col("score") > 0) & (F.col("label") == "negative")) | ((F.col("score") < 0) & (F.col("label") == "positive"))
+    out = per_post.groupBy("word").agg(
+        F.first("score").alias("score"),
+        F.sum("n").alias("occurrences"),
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(agree).alias("n_agree"),
+        F.count_if(disagree).alias("n_disagree"),
+    )
+    total = F.col("n_agree") + F.col("n_disagree")
+    return out.withColumn("agreement", F.when(total > 0, F.col("n_agree") / total))
