@@ -1,0 +1,56 @@
+"""Word lists inlined into column expressions, for per-row work without joins.
+
+The stop list and the weighted lexicon are fixed-size tables.  After a bounded
+read proves a list fits (``max_entries``), it becomes a literal map inside the
+expression, so a document's kept words and weighted score come from its own
+row: no join, no shuffle, and usable on streaming DataFrames.  A list that is
+too large raises ``ValueError`` and callers fall back to a join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexiscope.functions.text import token_array
+
+MAX_INLINE_ENTRIES = 200_000
+
+
+def _bounded_rows(table: DataFrame, max_entries: int) -> list:
+    rows = table.limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise ValueError(f"word list has more than {max_entries} entries; too large to inline in a stream")
+    return rows
+
+
+def stop_word_set(stop_list: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> list[str]:
+    """Distinct stop words, sorted."""
+    words = stop_list.select("word").where(F.col("word").isNotNull()).distinct()
+    return sorted(r[0] for r in _bounded_rows(words, max_entries))
+
+
+def weight_map(word_weights: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> dict[str, int]:
+    rows = _bounded_rows(word_weights.select("word", "score").where(F.col("word").isNotNull()), max_entries)
+    return {r["word"]: int(r["score"]) for r in rows}
+
+
+def _literal_map(entries: dict) -> Column:
+    keys = sorted(entries)
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(entries[k]) for k in keys]))
+
+
+def kept_words(body: Column, stop_words: list[str]) -> Column:
+    """The body's tokens without stop words, in order, repeats kept; an empty array for a null body."""
+    stop = _literal_map({w: True for w in stop_words})
+    return F.filter(token_array(body), lambda t: F.try_element_at(stop, t).isNull())
+
+
+def weighted_score(body: Column, stop_words: list[str], weights: dict[str, int]) -> Column:
+    """Sum of the weights of the kept tokens (each occurrence counts); 0 when nothing matches."""
+    wmap = _literal_map(weights)
+    return F.aggregate(
+        kept_words(body, stop_words),
+        F.lit(0).cast("long"),
+        lambda acc, t: acc + F.coalesce(F.try_element_at(wmap, t), F.lit(0)).cast("long"),
+    )

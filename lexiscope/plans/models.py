@@ -409,7 +409,7 @@ def predict_words(model: OneVsOneModel, idf, rows: DataFrame) -> DataFrame:
 
 def score_posts(spark: SparkSession, data_dir: str, model: OneVsOneModel, idf, docs: DataFrame) -> DataFrame:
     """(post_id, predicted) for ``docs`` (post_id, body) with a saved post model and its frozen idf."""
-    from lexiscope.streaming.scoring import kept_words, stop_word_set
+    from lexiscope.functions.wordlists import kept_words, stop_word_set
 
     stop = stop_word_set(read_table(spark, data_dir, "stop_list"))
     rows = docs.select("post_id", kept_words(F.col("body"), stop).alias("words"))

@@ -14,6 +14,7 @@ from lexiscope.operators.terms import tfidf
 from lexiscope.plans import inputs
 from lexiscope.sources.csv import read_headed_csv
 from lexiscope.sources.tables import read_table
+from lexiscope.functions.wordlists import kept_words, stop_word_set
 from pyspark.sql import types as T
 
 
@@ -70,16 +71,25 @@ def load_speech_export_job(spark: SparkSession, csv_path: str, out_dir: str, nul
     load_speech_export_csv(spark, csv_path, null_value).write.mode("overwrite").parquet(f"{out_dir}/documents")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered export documents, clustered on doc_id so per-document steps after the explode do not shuffle."""
-    return load_speech_export(spark, data_dir).repartition("doc_id")
-
-
 def clean_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, label, word): cleaned, stop-word-free tokens; a document left with none gets ``the``."""
-    docs = _documents(spark, data_dir).withColumn("text", clean_text(F.col("text")))
-    flagged = tok.flag_stopwords(tok.tokenize_outer(docs, "doc_id", "text", ("label",)), inputs.stop(spark, data_dir))
-    return tok.with_placeholder(flagged, "doc_id").select("doc_id", "label", "word")
+    """(doc_id, label, word): cleaned, stop-word-free tokens; a document left with none gets ``the``.
+
+    Each document's kept words are computed from its own row (the stop list is
+    inlined after a size check), and an empty list becomes the placeholder
+    before the explode, so no shuffle or window over documents is needed.  A
+    stop list too large to inline is joined instead.
+    """
+    docs = load_speech_export(spark, data_dir).withColumn("text", clean_text(F.col("text")))
+    stop_list = read_table(spark, data_dir, "stop_list")
+    try:
+        stop = stop_word_set(stop_list)
+    except ValueError:
+        flagged = tok.flag_stopwords(tok.tokenize_outer(docs.repartition("doc_id"), "doc_id", "text", ("label",)),
+                                     tok.stop_words(stop_list))
+        return tok.with_placeholder(flagged, "doc_id").select("doc_id", "label", "word")
+    words = kept_words(F.col("text"), stop)
+    placeholder = F.array(F.lit(tok.PLACEHOLDER))
+    return docs.select("doc_id", "label", F.explode(F.when(F.size(words) > 0, words).otherwise(placeholder)).alias("word"))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
