@@ -9,9 +9,11 @@ with a higher version deletes the post.  Tombstones stay in the stored table
 as markers so a lower version cannot bring a deleted post back.  Applying a
 batch twice gives the same table.
 
-Each merged table is written as a new snapshot folder before the batch's date
-is recorded in the applied log, so a stopped run restarts from the last
-recorded snapshot and skips the dates already applied.  The input is first
+Each merged table is written as a new snapshot folder named by the batch's
+date; the folder's commit marker (``_SUCCESS``, written only once the whole
+write has committed) records that the date is applied, so a stopped run
+restarts from the last committed snapshot and skips the dates already
+applied, and a snapshot cut short by a failure is simply written again.  The input is first
 written partitioned by arrival day, so each merge reads one day's files.  The stored table is
 read back from the written snapshot, which also cuts the lineage of the loop.
 """
@@ -22,7 +24,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lexiscope.operators.posts import CURRENT_COLUMNS, is_well_formed, latest_versions
 
@@ -34,11 +35,24 @@ def arrival_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _applied(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    try:
-        return sorted(r[0] for r in spark.read.parquet(f"{table_dir}/applied").select("day").collect())
-    except AnalysisException:
+    """Dates whose snapshot folder has committed, oldest first."""
+    root, fs = _hadoop_path(spark, f"{table_dir}/snapshots")
+    if not fs.exists(root):
         return []
+    days = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("day=") and fs.exists(marker):
+            days.append(dt.date.fromisoformat(name[len("day="):]))
+    return sorted(days)
 
 
 def _snapshot(table_dir: str, day: dt.date) -> str:
@@ -75,6 +89,5 @@ def merge_daily(spark: SparkSession, posts: DataFrame, table_dir: str) -> DataFr
             continue
         batch = spark.read.schema(schema).parquet(f"{arrivals}/_day={day.isoformat()}")
         merge_batch(stored, batch).write.mode("overwrite").parquet(_snapshot(table_dir, day))
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{table_dir}/applied")
         stored = spark.read.schema(stored_schema).parquet(_snapshot(table_dir, day))
     return stored.where(~F.col("is_deleted")).select(*CURRENT_COLUMNS)

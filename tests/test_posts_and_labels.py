@@ -65,8 +65,8 @@ def test_daily_merge_equals_current_posts_and_resumes(spark, scratch):
     assert first.count() > 0
     final = merge_daily(spark, df, f"{scratch}/t")
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    applied = spark.read.parquet(f"{scratch}/t/applied")
-    assert applied.count() == applied.distinct().count()
+    days = spark.read.parquet(f"{scratch}/t/snapshots").select("day").distinct().count()
+    assert days == df.select(F.to_date("ingested_at")).distinct().count()
 
 
 LABELS = [
