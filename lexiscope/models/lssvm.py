@@ -223,28 +223,33 @@ def cross_validate(
     label_col: str = "label",
     fold_col: str = "fold",
 ) -> tuple[dict[tuple[float, int], tuple[int, int]], dict[str, np.ndarray]]:
-    """Held-out errors of every (cost, fold) model for one feature map, in two passes over ``df``.
+    """Held-out errors of every (cost, fold) model for one feature map; see ``cross_validate_grid``."""
+    errors, totals = cross_validate_grid(df, [fmap], inputs, classes, costs, label_col, fold_col)
+    return errors[0], totals[0]
 
-    Pass one sums Gram matrices per (fold, class).  The model for fold ``f``
-    is solved from the class totals minus fold ``f``'s share, for every cost.
-    Pass two scores each row with its own fold's models and counts wrong
-    votes per (cost, fold).  Returns ``{(cost, fold): (wrong, rows)}`` and the
-    per-class Gram sums over all folds, from which the final refit is solved
+
+def cross_validate_grid(
+    df: DataFrame,
+    fmaps: list[FourierMap],
+    inputs: list[str],
+    classes: list[str],
+    costs: list[float],
+    label_col: str = "label",
+    fold_col: str = "fold",
+) -> tuple[list[dict[tuple[float, int], tuple[int, int]]], list[dict[str, np.ndarray]]]:
+    """Held-out errors of every (feature map, cost, fold) model in two passes over ``df``.
+
+    Pass one sums Gram matrices per (feature map, fold, class).  The model
+    for fold ``f`` is solved from the class totals minus fold ``f``'s share,
+    for every cost, on the driver.  Pass two scores each row with its own
+    fold's models under every feature map and cost, and counts wrong votes.
+    Returns, per feature map, ``{(cost, fold): (wrong, rows)}`` and the
+    per-class Gram sums over all folds, from which a final refit is solved
     without another pass.
     """
-    grams = class_moments(df, fmap, inputs, [fold_col, label_col])
-    dim = fmap.n_features + 1
-    folds = sorted({f for f, _ in grams})
-    totals = {c: sum((g for (f, lab), g in grams.items() if lab == c), np.zeros((dim, dim))) for c in classes}
-    weights: dict[tuple[float, int], np.ndarray] = {}
-    for cost in costs:
-        for f in folds:
-            per_class = {c: totals[c] - grams.get((f, c), np.zeros((dim, dim))) for c in classes}
-            weights[(cost, f)] = np.stack(fit_pairs(per_class, classes, cost), axis=1)
-    index = {c: i for i, c in enumerate(classes)}
-    features = feature_fn(fmap)
-    voter = vote_fn(len(classes))
-    costs = list(costs)
+    n_maps = len(fmaps)
+    features = [feature_fn(f) for f in fmaps]
+    dims = [f.n_features + 1 for f in fmaps]
     x_cols = [f"_x{i}" for i in range(len(inputs))]
     rows = df.select(
         F.col(fold_col).cast("int").alias("_fold"),
@@ -252,23 +257,65 @@ def cross_validate(
         *[F.col(c).cast("double").alias(x) for c, x in zip(inputs, x_cols)],
     )
 
+    def grams_of(batches):
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[x_cols].to_numpy(dtype=float)
+            groups = pdf.groupby(["_fold", "_label"], sort=False).indices
+            for g in range(n_maps):
+                z = features[g](x)
+                for (f, lab), idx in groups.items():
+                    key = (g, int(f), lab)
+                    part = z[idx].T @ z[idx]
+                    acc[key] = acc[key] + part if key in acc else part
+        if acc:
+            keys = list(acc)
+            yield pd.DataFrame({"g": [k[0] for k in keys], "fold": [k[1] for k in keys],
+                                "label": [k[2] for k in keys], "gram": [acc[k].ravel() for k in keys]})
+
+    partial = rows.mapInPandas(grams_of, "g int, fold int, label string, gram array<double>")
+    summed = partial.groupBy("g", "fold", "label").agg(Summarizer.sum(array_to_vector("gram")).alias("gram")).collect()
+    grams = {(r["g"], r["fold"], r["label"]): r["gram"].toArray().reshape(dims[r["g"]], dims[r["g"]]) for r in summed}
+    folds = sorted({f for _, f, _ in grams})
+    totals, weights = [], {}
+    for g in range(n_maps):
+        zero = np.zeros((dims[g], dims[g]))
+        per_class = {c: sum((m for (gg, _, lab), m in grams.items() if gg == g and lab == c), zero.copy())
+                     for c in classes}
+        totals.append(per_class)
+        for cost in costs:
+            for f in folds:
+                held_in = {c: per_class[c] - grams.get((g, f, c), zero) for c in classes}
+                weights[(g, float(cost), f)] = np.stack(fit_pairs(held_in, classes, cost), axis=1)
+    index = {c: i for i, c in enumerate(classes)}
+    voter = vote_fn(len(classes))
+    costs = [float(c) for c in costs]
+
     def evaluate(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            z = features(pdf[x_cols].to_numpy(dtype=float))
+            x = pdf[x_cols].to_numpy(dtype=float)
             y = pdf["_label"].map(index).to_numpy()
+            groups = pdf.groupby("_fold", sort=False).indices
             out = []
-            for f, idx in pdf.groupby("_fold", sort=False).indices.items():
-                for cost in costs:
-                    w = weights.get((cost, int(f)))
-                    if w is None:
-                        continue
-                    pred = voter(z[idx] @ w)
-                    out.append((float(cost), int(f), int((pred != y[idx]).sum()), int(len(idx))))
+            for g in range(n_maps):
+                z = features[g](x)
+                for f, idx in groups.items():
+                    for cost in costs:
+                        w = weights.get((g, cost, int(f)))
+                        if w is None:
+                            continue
+                        pred = voter(z[idx] @ w)
+                        out.append((g, cost, int(f), int((pred != y[idx]).sum()), int(len(idx))))
             if out:
-                yield pd.DataFrame(out, columns=["cost", "fold", "wrong", "n"])
-
-    scored = rows.mapInPandas(evaluate, "cost double, fold int, wrong long, n long")
-    counts = scored.groupBy("cost", "fold").agg(F.sum("wrong").alias("wrong"), F.sum("n").alias("n")).collect()
-    return {(r["cost"], r["fold"]): (r["wrong"], r["n"]) for r in counts}, totals
+                yield pd.DataFrame(out, columns=["g", "cost", "fold", "wrong", "n"])
+
+    scored = rows.mapInPandas(evaluate, "g int, cost double, fold int, wrong long, n long")
+    counts = scored.groupBy("g", "cost", "fold").agg(F.sum("wrong").alias("wrong"), F.sum("n").alias("n")).collect()
+    errors: list[dict] = [{} for _ in range(n_maps)]
+    for r in counts:
+        errors[r["g"]][(r["cost"], r["fold"])] = (r["wrong"], r["n"])
+    return errors, totals

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lexiscope.functions.labels import MODERATION_CLASSES, SENTIMENT_CLASSES
 from lexiscope.models.fourier import FourierMap
-from lexiscope.models.lssvm import KernelModel, cross_validate, fit_pairs
+from lexiscope.models.lssvm import KernelModel, cross_validate_grid, fit_pairs
 from lexiscope.models.svm import OneVsOneModel, OneVsOneSVC
 from lexiscope.models.word_kernel import WordKernelModel
 from lexiscope.operators import evaluation as ev
@@ -158,7 +158,7 @@ def document_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     the predictions and the holdout report (confusion matrix, accuracy,
     no-information rate, kappa) are written there too.
     """
-    rows = _doc_rows(spark, data_dir)
+    rows = _stable(_doc_rows(spark, data_dir))
     train = rows.where(F.col("split") == "train")
     fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
     model = KernelModel.fit(train, fmap, DOC_INPUTS, _classes_of(train), cost)
@@ -174,11 +174,11 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
                               n_features: int = DOC_FOURIER) -> DataFrame:
     """Grid search over cost x gamma by ten-fold classification error, refit with the best pair.
 
-    Per gamma, one pass sums Gram matrices per (fold, class) and one pass
-    counts each fold's held-out errors for every cost, so the whole grid costs
-    two passes per gamma.  Each finished gamma's points are written to
-    ``search_dir`` at once, so a stopped search resumes without refitting
-    them.  The best pair (lowest mean error, ties to smaller cost, then
+    One pass sums Gram matrices per (gamma, fold, class) and one pass counts
+    each fold's held-out errors for every gamma and cost, so the whole grid
+    costs two passes over the training rows.  Each gamma's points are written
+    to ``search_dir`` when the passes finish, so a rerun skips the gammas
+    already written and computes only the rest.  The best pair (lowest mean error, ties to smaller cost, then
     smaller gamma) is refitted on all training rows and saved; test
     predictions and their report are written below ``search_dir``.  Returns
     one row per grid point: cost, gamma, error, dispersion (standard deviation
@@ -191,26 +191,32 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
     costs = sorted({float(c) for c in costs})
     results: dict[tuple[float, float], dict] = {}
     class_grams: dict[float, dict] = {}
+    pending = []
     for gamma in sorted({float(g) for g in gammas}):
         done = _load_points(spark, search_dir, gamma)
         if done is not None and {r["cost"] for r in done} >= set(costs):
             results.update({(r["cost"], gamma): r for r in done})
-            continue
-        fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
-        errors, class_grams[gamma] = cross_validate(train, fmap, DOC_INPUTS, classes, costs)
-        points = []
-        for cost in costs:
-            per_fold = [w / n for (c, f), (w, n) in sorted(errors.items()) if c == cost and n]
-            points.append({
-                "cost": cost,
-                "gamma": gamma,
-                "error": statistics.fmean(per_fold) if per_fold else None,
-                "dispersion": statistics.stdev(per_fold) if len(per_fold) > 1 else None,
-            })
-        spark.createDataFrame(points, POINT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{search_dir}/points/gamma={gamma!r}"
-        )
-        results.update({(p["cost"], gamma): p for p in points})
+        else:
+            pending.append(gamma)
+    if pending:
+        # All unfinished gammas share the same two passes over the training rows.
+        fmaps = [FourierMap(gamma=g, n_features=n_features, n_inputs=len(DOC_INPUTS)) for g in pending]
+        all_errors, all_totals = cross_validate_grid(train, fmaps, DOC_INPUTS, classes, costs)
+        for gamma, errors, totals in zip(pending, all_errors, all_totals):
+            class_grams[gamma] = totals
+            points = []
+            for cost in costs:
+                per_fold = [w / n for (c, f), (w, n) in sorted(errors.items()) if c == cost and n]
+                points.append({
+                    "cost": cost,
+                    "gamma": gamma,
+                    "error": statistics.fmean(per_fold) if per_fold else None,
+                    "dispersion": statistics.stdev(per_fold) if len(per_fold) > 1 else None,
+                })
+            spark.createDataFrame(points, POINT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+                f"{search_dir}/points/gamma={gamma!r}"
+            )
+            results.update({(p["cost"], gamma): p for p in points})
     scored = [r for r in results.values() if r["error"] is not None]
     best = min(scored, key=lambda r: (round(r["error"], 12), r["cost"], r["gamma"]))
     fmap = FourierMap(gamma=best["gamma"], n_features=n_features, n_inputs=len(DOC_INPUTS))

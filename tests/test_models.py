@@ -145,3 +145,14 @@ def test_word_kernel_matches_dense_solution(spark):
         assert model.shared[p][-1] == pytest.approx(theta[-1], abs=1e-7)
         for wi, w in enumerate(words):
             assert np.allclose(table[w][f"w{p}"], theta[m + wi * m: m + (wi + 1) * m], atol=1e-7)
+
+
+def test_joint_grid_equals_one_map_at_a_time(spark):
+    from lexiscope.models.lssvm import cross_validate_grid
+
+    rows = blobs(120, seed=8)
+    maps = [FourierMap(gamma=g, n_features=8, n_inputs=2, seed=2) for g in (0.1, 1.0)]
+    joint, _ = cross_validate_grid(frame(spark, rows), maps, ["x", "y"], CLASSES, [1.0, 10.0])
+    for fmap, got in zip(maps, joint):
+        alone, _ = cross_validate(frame(spark, rows), fmap, ["x", "y"], CLASSES, [1.0, 10.0])
+        assert got == alone
