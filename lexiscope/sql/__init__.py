@@ -16,10 +16,11 @@ _HERE = Path(__file__).parent
 _SLOT = re.compile(r"\{\{(\w+)\}\}")
 
 
-def _expand(text: str) -> str:
-    return _SLOT.sub(lambda m: _expand((_HERE / f"_{m.group(1)}.sql").read_text().strip()), text)
+def expand(text: str) -> str:
+    """Splice the shared fragments into a statement that names them as ``{{name}}``."""
+    return _SLOT.sub(lambda m: expand((_HERE / f"_{m.group(1)}.sql").read_text().strip()), text)
 
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> DuckDB SQL text, for every statement shipped with the package."""
-    return {p.stem: _expand(p.read_text()) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: expand(p.read_text()) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
