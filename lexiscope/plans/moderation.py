@@ -12,6 +12,7 @@ from lexiscope.operators import tokens as tok
 from lexiscope.operators.numbering import number_rows
 from lexiscope.operators.terms import tfidf
 from lexiscope.plans import inputs
+from lexiscope.session import checkpoint_root
 from lexiscope.sources.csv import read_headed_csv
 from lexiscope.sources.tables import read_table
 from lexiscope.functions.wordlists import kept_words, stop_word_set
@@ -106,8 +107,13 @@ def document_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_features_positional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polarity sums that take score positions from the first document."""
-    return feat.positional_sums(_scored(spark, data_dir), "doc_id")
+    """Polarity sums that take score positions from the first document.
+
+    The scored word counts feed three branches (the first document, its
+    ranks and every document's sums), so they are checkpointed once.
+    """
+    checkpoint_root(spark)
+    return feat.positional_sums(_scored(spark, data_dir).checkpoint(eager=True), "doc_id")
 
 
 def term_features(spark: SparkSession, data_dir: str) -> DataFrame:

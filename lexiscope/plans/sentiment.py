@@ -10,7 +10,9 @@ from lexiscope.functions.labels import SENTIMENT_CLASSES, three_way
 from lexiscope.operators import evaluation as ev
 from lexiscope.operators import sentiment as sent
 from lexiscope.plans import inputs
+from lexiscope.operators.joins import checked_broadcast
 from lexiscope.plans.posts import utc_day
+from lexiscope.session import checkpoint_root
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -123,12 +125,17 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     kept = inputs.flagged_tokens(spark, data_dir).where(F.col("kept")).select("post_id", "word")
     for name, lex in lexicons.items():
-        kept = kept.join(F.broadcast(lex.withColumn(f"in_{name}", F.lit(True))), "word", "left")
+        kept = kept.join(checked_broadcast(lex.withColumn(f"in_{name}", F.lit(True))), "word", "left")
     flags = {n: F.coalesce(F.col(f"in_{n}"), F.lit(False)) for n in names}
-    per_word = kept.groupBy("word").agg(
+    # Per (post, word) counts feed both the per-word and the per-post totals: tokenise once.
+    checkpoint_root(spark)
+    pairs = kept.groupBy("post_id", "word").agg(
         F.count(F.lit(1)).alias("n"), *[F.max(flags[n]).alias(f"in_{n}") for n in names]
+    ).checkpoint(eager=True)
+    per_word = pairs.groupBy("word").agg(
+        F.sum("n").alias("n"), *[F.max(f"in_{n}").alias(f"in_{n}") for n in names]
     )
-    per_post = kept.groupBy("post_id").agg(*[F.max(flags[n]).alias(f"in_{n}") for n in names])
+    per_post = pairs.groupBy("post_id").agg(*[F.max(f"in_{n}").alias(f"in_{n}") for n in names])
     word_side = per_word.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("all_tokens"),
         *[F.coalesce(F.sum(F.when(F.col(f"in_{n}"), F.col("n"))), F.lit(0)).alias(f"tok_{n}") for n in names],
