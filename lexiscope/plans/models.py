@@ -103,9 +103,7 @@ def kernel_feature_map(spark: SparkSession, data_dir: str, gamma: float = 0.25,
     """Random Fourier features of the document inputs (entropy, positive, negative, polarity)."""
     enc = encode_document_features(spark, data_dir)
     fmap = FourierMap(gamma=gamma, n_features=n_features, n_inputs=len(DOC_INPUTS))
-    return enc.select(
-        "doc_id", "label_index", "split", F.array(*fmap.columns([F.col(c) for c in DOC_INPUTS])).alias("features")
-    )
+    return enc.select("doc_id", "label_index", "split", fmap.array([F.col(c) for c in DOC_INPUTS]).alias("features"))
 
 
 # ---------------------------------------------------------------- document classifier

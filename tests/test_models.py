@@ -156,3 +156,17 @@ def test_joint_grid_equals_one_map_at_a_time(spark):
     for fmap, got in zip(maps, joint):
         alone, _ = cross_validate(frame(spark, rows), fmap, ["x", "y"], CLASSES, [1.0, 10.0])
         assert got == alone
+
+
+def test_kernel_feature_map_matches_numpy(spark, data_root):
+    import os
+
+    from lexiscope.plans import models
+
+    data = os.path.join(data_root, "sf0.001")
+    rows = models.kernel_feature_map(spark, data).collect()
+    enc = {r.doc_id: r for r in models.encode_document_features(spark, data).collect()}
+    x = np.array([[enc[r.doc_id][c] for c in models.DOC_INPUTS] for r in rows])
+    z = feature_fn(FourierMap(gamma=0.25, n_features=64, n_inputs=4))(x)[:, :-1]
+    assert len(rows) == len(enc)
+    assert np.allclose(np.array([r.features for r in rows]), z, atol=1e-12)
