@@ -75,12 +75,18 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def current_rows(spark: SparkSession, table_dir: str, value_cols: list[str]) -> DataFrame:
-    """The table's current live rows: per post its highest version over all batches, tombstones dropped."""
+def current_rows(spark: SparkSession, table_dir: str, value_cols: list[str], value_types: list[str] | None = None
+                 ) -> DataFrame:
+    """The table's current live rows: per post its highest version over all batches, tombstones dropped.
+
+    Before any micro-batch has been written the result is empty, typed by
+    ``value_types`` (strings when not given).
+    """
     rows = read_table(spark, table_dir)
     cols = ["version", "is_deleted", *value_cols]
     if rows is None:
-        schema = "post_id bigint, version int, " + ", ".join(f"{c} string" for c in value_cols)
+        types = value_types or ["string"] * len(value_cols)
+        schema = "post_id bigint, version int, " + ", ".join(f"{c} {t}" for c, t in zip(value_cols, types))
         return spark.createDataFrame([], schema)
     latest = rows.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("l"))
     return latest.where(~F.col("l.is_deleted")).select("post_id", *[F.col(f"l.{c}").alias(c) for c in ["version", *value_cols]])
