@@ -4,8 +4,9 @@ With ``m`` features, ``z_j(x) = sqrt(2/m) * cos(w_j . x + b_j)`` where
 ``w_j ~ N(0, 2 gamma I)`` and ``b_j ~ U(0, 2 pi)``; then ``z(x) . z(y)``
 approaches the kernel as ``m`` grows.  The draws come from a seeded generator,
 so a map is fully described by ``(gamma, m, d, seed)`` and is rebuilt rather
-than stored.  The map is applied as plain Spark column expressions, so it runs
-inside whole-stage code generation next to the scan.
+than stored.  The map is applied as Spark column expressions (``columns``
+gives one expression per feature; ``array`` one compact array expression built
+with ``transform``), so it runs in the JVM with no Python per row.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -63,11 +63,5 @@ class FourierMap:
 
         return F.transform(offsets, feature)
 
-    def vector(self, inputs: list[Column]) -> Column:
-        return array_to_vector(F.array(*self.columns(inputs)))
-
-    def transform(self, df: DataFrame, input_cols: list[str], output_col: str = "features") -> DataFrame:
-        return df.withColumn(output_col, self.vector([F.col(c).cast("double") for c in input_cols]))
-
     def to_dict(self) -> dict:
         return asdict(self)
