@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm import private_data, quality
+from lexiscope.llm import private_data, quality, vector_links
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data, or words that give some away."""
     return private_data.span_digests(private_data.find_private_data(read_table(spark, data_dir, "documents")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all vectors with a cosine of 0.9 or more."""
+    return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
