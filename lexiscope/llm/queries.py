@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm import private_data, quality, vector_links
+from lexiscope.llm import private_data, quality, text_links, vector_links
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,8 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all vectors with a cosine of 0.9 or more."""
     return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all documents whose five-word shingles are at least 0.8 alike."""
+    return text_links.link_texts(read_table(spark, data_dir, "documents"))
