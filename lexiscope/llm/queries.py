@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lexiscope.llm import private_data, quality, text_links, vector_links
+from lexiscope.llm import packing, private_data, quality, text_links, vector_links
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,13 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all documents whose five-word shingles are at least 0.8 alike."""
     return text_links.link_texts(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents cut into token pieces and packed into sequences of 1,024 tokens.
+
+    ``tokenizer`` is a byte-level BPE file; by default ``byte_bpe_50k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), path)

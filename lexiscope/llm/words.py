@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,3 +32,35 @@ def numbered(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[str]]:
     offsets = lists.offsets.to_numpy()
     coded = lists.flatten().dictionary_encode()
     return offsets - offsets[0], coded.indices.to_numpy(), coded.dictionary.to_pylist()
+
+
+class UnitEncoder:
+    """Encodes texts as the joined codes of their units, working out each distinct unit once.
+
+    ``encode`` turns a list of units into one sequence of integers each.  Results are kept across
+    batches until ``most_units`` are held, then forgotten together.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], most_units: int = 300_000):
+        self.encode, self.most_units = encode, most_units
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.codes, self.ends = array("I"), array("q", [0])
+
+    def join(self, offsets: np.ndarray, numbers: np.ndarray, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(codes of all texts, offsets of each text in them) for texts given as by ``numbered``."""
+        if len(self.numbers) + len(units) > self.most_units:
+            self._forget()
+        new = [u for u in units if u not in self.numbers]
+        for unit, codes in zip(new, self.encode(new) if new else ()):
+            self.numbers[unit] = len(self.numbers)
+            self.codes.extend(codes)
+            self.ends.append(len(self.codes))
+        at = np.fromiter((self.numbers[u] for u in units), np.int64, len(units))[numbers]
+        ends = np.array(self.ends)
+        starts, sizes = ends[at], ends[at + 1] - ends[at]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        where = np.repeat(starts - after[:-1], sizes) + np.arange(after[-1])
+        return np.array(self.codes, np.uint32)[where], after[offsets]
