@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexiscope.llm import packing, private_data, quality, text_links, vector_links
+from lexiscope.llm import language, licences, packing, private_data, quality, text_links, vector_links
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +44,16 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(read_table(spark, data_dir, "documents"), path)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them, by a checksum of the id, is never learnt from."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return language.identify_language(
+        docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out)).drop("text")
