@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lexiscope.llm.storage import stored
 from lexiscope.llm.words import UnitEncoder, numbered, text_chunks
@@ -30,6 +32,13 @@ RANKED_TOGETHER = 256
 SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> UnitEncoder:
+    """An encoder for a tokenizer file, kept by the worker process for its next tasks."""
+    bpe = Tokenizer.from_file(tokenizer)
+    return UnitEncoder(lambda units: (e.ids for e in bpe.encode_batch(units, add_special_tokens=False)))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     """The pieces of every document: doc_id, start, length, ids_crc32, doc_tokens.
 
@@ -38,10 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
     a text with a space between other white space, where that doesn't hold, is encoded whole.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        bpe = Tokenizer.from_file(tokenizer)
-        encoder = UnitEncoder(lambda units: (e.ids for e in bpe.encode_batch(units, add_special_tokens=False)))
+        encoder = _encoder(tokenizer)
         for chunk in text_chunks(batches):
             texts = chunk.column("text")
             whole = pc.match_substring_regex(texts, f"{SPACE} (?:{SPACE}|$)")

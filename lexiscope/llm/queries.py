@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm import language, licences, packing, private_data, quality, text_links, vector_links
+from lexiscope.llm import language, licences, packing, page_text, pieces, private_data, quality, text_links, vector_links
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return language.identify_language(
         docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out)).drop("text")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, and its length in characters."""
+    texts = page_text.extract_pages(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and the digest of the text that they decode to.
+
+    ``model`` is a model file; by default ``piece_bpe_32k.model`` in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        content = file.read()
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), content)
+    decoded = pieces.decode_pieces(encoded, content)
+    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+                          F.sha2("text", 256).alias("decoded_sha256"))
