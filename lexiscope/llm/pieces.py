@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from lexiscope.llm.words import UnitEncoder, numbered, text_chunks
 
@@ -222,7 +223,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in kept), column], [*kept, "piece_ids"])
 
-    schema = docs.select(*kept).schema.add("piece_ids", "array<int>")
+    schema = docs.select(*kept).schema.add("piece_ids", ArrayType(IntegerType()))
     return docs.select(*kept, "text").mapInArrow(encode, schema)
 
 

@@ -30,29 +30,36 @@ def text_words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE), lambda w: w != "")
 
 
-def _ngram_buckets(words: Column, n_words: Column, buckets: int) -> Column:
+def _following(words: Column, n: int) -> Column:
+    """Every ``n`` neighbouring words as the fields 0, 1, ... of a struct."""
+    count = F.greatest(F.size(words) - n + 1, F.lit(0))
+    return F.arrays_zip(*[F.slice(words, k + 1, count).alias(f"w{k}") for k in range(n)])
+
+
+def _ngram_buckets(words: Column, buckets: int) -> Column:
     """Bucket of every word and of every pair of neighbouring words."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
-    pairs = F.transform(
-        F.slice(words, 2, F.greatest(n_words - 1, F.lit(0))),
-        lambda w, i: F.pmod(F.xxhash64(F.get(words, i), w), F.lit(buckets)).cast("int"),
-    )
-    return F.concat(single, pairs)
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
 
+    return F.concat(F.transform(words, lambda w: bucket(w)),
+                    F.transform(_following(words, 2), lambda x: bucket(x["w0"], x["w1"])))
 
-def _repeated_words(keyed: Column) -> Column:
+
+def _repeated_words(windows: Column) -> Column:
     """How many word positions lie in a three-word window whose text occurs more than once.
 
-    ``keyed`` is the sorted array column of (hash, position) of the windows, so equal windows
-    stand side by side.  The positions of those with an equal neighbour, sorted again, each
+    ``windows`` are the hashes of the windows in text order.  Sorting (hash, position) puts equal
+    windows side by side; the positions of those with an equal neighbour, sorted again, each
     cover up to three words that the window before did not.
     """
-    def same(k: Column, x: Column) -> Column:
-        return F.coalesce(F.get(keyed, k)["h"] == x["h"], F.lit(False))
-
-    repeated = F.filter(keyed, lambda x, k: same(k - 1, x) | same(k + 1, x))
+    keyed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    n = F.size(windows)
+    beside = F.arrays_zip(keyed.alias("x"), F.concat(F.array(F.lit(None)), F.slice(keyed, 1, F.greatest(n - 1, F.lit(0)))).alias("a"),
+                          F.slice(keyed, 2, n).alias("b"))
+    repeated = F.filter(beside, lambda y: F.coalesce(y["x"]["h"] == y["a"]["h"], F.lit(False))
+                        | F.coalesce(y["x"]["h"] == y["b"]["h"], F.lit(False)))
     return F.aggregate(
-        F.sort_array(F.transform(repeated, lambda x: x["i"])),
+        F.sort_array(F.transform(repeated, lambda y: y["x"]["i"])),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
         lambda s, i: F.struct((s["n"] + F.least(i - s["last"], F.lit(3))).alias("n"), i.alias("last")),
         lambda s: s["n"],
@@ -71,7 +78,7 @@ def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKET
         trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)), "doc_id", "left")
     words = marked.select("is_trusted", text_words(F.col("text")).alias("words"))
     counts = (
-        words.select("is_trusted", F.explode(_ngram_buckets(F.col("words"), F.size("words"), buckets)).alias("b"))
+        words.select("is_trusted", F.explode(_ngram_buckets(F.col("words"), buckets)).alias("b"))
         .groupBy("b").agg(F.count(F.lit(1)).alias("raw"), F.count("is_trusted").alias("good")).collect()
     )
     n_raw = sum(r["raw"] for r in counts)
@@ -106,25 +113,23 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
     ).withColumn("n_words", F.size("_words").cast("long"))
     words = F.col("_words")
-    windows = F.transform(F.slice(words, 3, F.greatest(F.size(words) - 2, F.lit(0))),
-                          lambda w, i: F.xxhash64(F.get(words, i), F.get(words, i + 1), w))
+    windows = F.transform(_following(words, 3), lambda x: F.xxhash64(x["w0"], x["w1"], x["w2"]))
     scored = first.select(
         "*", windows.alias("_windows"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.col("_chars") - F.col("_plain")).alias("n_symbols"),
-        F.aggregate(_ngram_buckets(words, F.size(words), buckets), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+        F.aggregate(_ngram_buckets(words, buckets), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
         .alias("_total"),
     )
     has_repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    keyed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    measured = scored.withColumn("_keyed", F.when(has_repeats, keyed)).withColumn(
-        "n_repeat_words", F.coalesce(_repeated_words(F.col("_keyed")), F.lit(0).cast("long")),
+    measured = scored.withColumn(
+        "n_repeat_words", F.when(has_repeats, _repeated_words(F.col("_windows"))).otherwise(F.lit(0).cast("long")),
     ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                  | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-                 ).withColumn("score", F.when(F.col("n_words") > 0, F.col("_total") / (2 * F.col("n_words") - 1)))
-    return measured.withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= min_score),
-    ).drop("_words", "_windows", "_keyed", "_chars", "_plain", "_total")
+                 ).withColumn("score", F.when(F.col("n_words") > 0, F.col("_total") / (2 * F.col("n_words") - 1))
+                 ).withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= min_score))
+    # The measures leave as one generated row, so that a filter on them later doesn't work them out again.
+    return measured.select(*[c for c in docs.columns if c not in MEASURES], F.inline(F.array(F.struct(*MEASURES))))
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
