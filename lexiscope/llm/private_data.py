@@ -111,8 +111,8 @@ def revealing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     joint = stored(joint, "joint")
     values = mentions.select("doc_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     terms = (docs.select(F.explode(F.array_distinct(text_terms(F.col("text")))).alias("term"))
-             .join(checked_broadcast(joint.select("term").distinct()), "term", "left_semi")
-             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+             .join(checked_broadcast(joint.select("term").distinct()), "term", "left_semi"))
     total = float(docs.count())
     information = -F.log(F.col("n_value") / total)
     mutual = F.log(F.col("n_joint") * total / (F.col("n_term") * F.col("n_value")))

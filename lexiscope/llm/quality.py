@@ -21,6 +21,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.08
 PRIOR_COUNT = 20.0
+TRUSTED_DOCUMENTS = 20_000
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
 
@@ -30,30 +31,29 @@ def text_words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE), lambda w: w != "")
 
 
-def _following(words: Column, n: int) -> Column:
-    """Every ``n`` neighbouring words as the fields 0, 1, ... of a struct."""
-    count = F.greatest(F.size(words) - n + 1, F.lit(0))
-    return F.arrays_zip(*[F.slice(words, k + 1, count).alias(f"w{k}") for k in range(n)])
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    """Bucket of every word and of every pair of neighbouring words."""
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+def _joined(hashes: Column) -> Column:
+    """The hash of every two neighbours: word pairs from words, windows of three words from pairs."""
+    n = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 2, n), lambda a, b: F.xxhash64(a, b))
 
-    return F.concat(F.transform(words, lambda w: bucket(w)),
-                    F.transform(_following(words, 2), lambda x: bucket(x["w0"], x["w1"])))
 
+def _bucket(hashed: Column, buckets: int) -> Column:
+    """The bucket of a word or word pair; ``buckets`` is a power of two."""
+    return hashed.bitwiseAND(F.lit(buckets - 1)).cast("int")
 
-def _repeated_words(windows: Column) -> Column:
+
+def _repeated_words(keyed: Column) -> Column:
     """How many word positions lie in a three-word window whose text occurs more than once.
 
-    ``windows`` are the hashes of the windows in text order.  Sorting (hash, position) puts equal
-    windows side by side; the positions of those with an equal neighbour, sorted again, each
-    cover up to three words that the window before did not.
+    ``keyed`` is the sorted array of (hash, position) of the windows, so equal windows stand side by
+    side.  The positions of those with an equal neighbour, sorted again, each cover up to three
+    words that the window before did not.
     """
-    keyed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    n = F.size(windows)
+    n = F.size(keyed)
     beside = F.arrays_zip(keyed.alias("x"), F.concat(F.array(F.lit(None)), F.slice(keyed, 1, F.greatest(n - 1, F.lit(0)))).alias("a"),
                           F.slice(keyed, 2, n).alias("b"))
     repeated = F.filter(beside, lambda y: F.coalesce(y["x"]["h"] == y["a"]["h"], F.lit(False))
@@ -67,20 +67,21 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """log(P(bucket | trusted) / P(bucket | all documents)) for each bucket, from all of both tables.
-
-    ``trusted`` holds the doc_id of trusted documents.  Each bucket's ratio is shrunk towards 1
-    by ``PRIOR_COUNT`` occurrences, so buckets that a small trusted set has barely sampled say
-    little, and buckets that it never uses get a finite score.
-    Only one pair of counts per bucket reaches the driver.
+    """log(P(bucket | trusted) / P(bucket | all documents)) for each bucket.
+
+    The raw corpus is counted whole.  ``trusted`` holds the doc_id of trusted documents, of which
+    ``TRUSTED_DOCUMENTS``, chosen by a hash, are enough to fit the target; so their ids can be
+    broadcast at any size of the corpus.  Each bucket's ratio is shrunk towards 1 by
+    ``PRIOR_COUNT`` occurrences, so buckets that a small trusted set has barely sampled say little,
+    and buckets that it never uses get a finite score.  Only one pair of counts per bucket reaches
+    the driver.
     """
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)), "doc_id", "left")
-    words = marked.select("is_trusted", text_words(F.col("text")).alias("words"))
-    counts = (
-        words.select("is_trusted", F.explode(_ngram_buckets(F.col("words"), buckets)).alias("b"))
-        .groupBy("b").agg(F.count(F.lit(1)).alias("raw"), F.count("is_trusted").alias("good")).collect()
-    )
+    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
+    hashed = marked.select("is_trusted", _word_hashes(text_words(F.col("text"))).alias("h"))
+    ngrams = F.transform(F.concat("h", _joined(F.col("h"))), lambda h: _bucket(h, buckets))
+    counts = (hashed.select("is_trusted", F.explode(ngrams).alias("b"))
+              .groupBy("b").agg(F.count(F.lit(1)).alias("raw"), F.count("is_trusted").alias("good")).collect())
     n_raw = sum(r["raw"] for r in counts)
     n_good = sum(r["good"] for r in counts)
     ratios = [0.0] * buckets
@@ -104,26 +105,31 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     ratios = F.split(F.lit(",".join(f"{x:.6f}" for x in bucket_log_ratios(docs, trusted, buckets))), ","
                      ).cast("array<double>")
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, WHITESPACE, "")) > 0)
-    first = docs.select(
+    split = docs.select(
         *[c for c in docs.columns if c not in MEASURES],
         text_words(F.col("text")).alias("_words"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
         F.length(text).cast("long").alias("_chars"),
         F.length(F.regexp_replace(text, r"[#*$%&|<>]+", "")).cast("long").alias("_plain"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-    ).withColumn("n_words", F.size("_words").cast("long"))
-    words = F.col("_words")
-    windows = F.transform(_following(words, 3), lambda x: F.xxhash64(x["w0"], x["w1"], x["w2"]))
-    scored = first.select(
-        "*", windows.alias("_windows"),
+    )
+    hashed = split.withColumn("_hashes", _word_hashes(F.col("_words"))).withColumn("_pairs", _joined(F.col("_hashes")))
+
+    def total(hashes: str) -> Column:
+        return F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _bucket(h, buckets)))
+
+    scored = hashed.select(
+        "*",
+        F.size("_words").cast("long").alias("n_words"),
+        _joined(F.col("_pairs")).alias("_windows"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         (F.col("_chars") - F.col("_plain")).alias("n_symbols"),
-        F.aggregate(_ngram_buckets(words, buckets), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
-        .alias("_total"),
+        (total("_hashes") + total("_pairs")).alias("_total"),
     )
     has_repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    measured = scored.withColumn(
-        "n_repeat_words", F.when(has_repeats, _repeated_words(F.col("_windows"))).otherwise(F.lit(0).cast("long")),
+    keyed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    measured = scored.withColumn("_keyed", F.when(has_repeats, keyed)).withColumn(
+        "n_repeat_words", F.when(F.col("_keyed").isNotNull(), _repeated_words(F.col("_keyed"))).otherwise(F.lit(0).cast("long")),
     ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                  | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
                  ).withColumn("score", F.when(F.col("n_words") > 0, F.col("_total") / (2 * F.col("n_words") - 1))
