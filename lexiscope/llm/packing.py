@@ -9,6 +9,7 @@ the size of the window, however many documents there are; Spark then deals the p
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,14 +31,37 @@ STEP = 64  # distance between the second lengths that are tried in a combination
 ROUNDS = 400
 RANKED_TOGETHER = 256
 
+# How byte-level BPE cuts text before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> UnitEncoder:
-    """An encoder for a tokenizer file, kept by the worker process for its next tasks."""
-    bpe = Tokenizer.from_file(tokenizer)
-    return UnitEncoder(lambda units: (e.ids for e in bpe.encode_batch(units, add_special_tokens=False)))
+    """An encoder for a tokenizer file, kept by the worker process for its next tasks.
+
+    A vocabulary whose ids follow the order of its merges gives the same ids in tiktoken, which is
+    several times faster; any other file is left to tokenizers.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        content = json.load(file)
+    vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+    joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+    if [vocabulary.get(m) for m in joined] != list(range(256, 256 + len(joined))):
+        bpe = Tokenizer.from_file(tokenizer)
+        return UnitEncoder(lambda units: (e.ids for e in bpe.encode_batch(units, add_special_tokens=False)))
+    as_bytes = _byte_characters()
+    ranks = {bytes(as_bytes[c] for c in t): k for t, k in vocabulary.items() if t not in special}
+    fast = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return UnitEncoder(lambda units: (fast.encode(u, allowed_special="all") for u in units))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:

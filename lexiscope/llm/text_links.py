@@ -19,10 +19,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lexiscope.llm.components import connected_components, local_components
 from lexiscope.llm.storage import stored
 from lexiscope.llm.words import numbered, text_chunks
+from lexiscope.operators.joins import checked_broadcast
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -68,42 +70,55 @@ def _picks(tokens: np.ndarray, path: int, expected: float, threshold: float) ->
 
 
 def shingle_sets(docs: DataFrame, runs: int, threshold: float) -> DataFrame:
-    """Per document with a word: doc_id, digest of its shingle set, tokens (32-bit, packed) and first paths."""
+    """Per document with a word: doc_id, the digest of its shingle set and its first paths."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = []
             for doc_id, tokens in zip(chunk.column("doc_id").to_pylist(), _shingles(chunk.column("text"))):
                 if len(tokens):
                     paths = np.concatenate([_picks(tokens, run, 1.0, threshold) for run in range(runs)])
-                    digest = xxhash.xxh3_128_digest(tokens.tobytes())
-                    short = np.unique((tokens >> np.uint64(32)).astype(np.uint32))
-                    rows.append((doc_id, digest, short.tobytes(), paths.view(np.int64)))
-            columns = list(zip(*rows)) or [[], [], [], []]
+                    rows.append((doc_id, xxhash.xxh3_128_digest(tokens.tobytes()), paths.view(np.int64)))
+            columns = list(zip(*rows)) or [[], [], []]
             yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),
-                                   pa.array(columns[2], pa.binary()), pa.array(columns[3], pa.list_(pa.int64()))],
-                                  ["doc_id", "digest", "tokens", "paths"])
+                                   pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "digest", "paths"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, digest binary, tokens binary, paths array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, digest binary, paths array<long>")
 
 
-def buckets(sets: DataFrame, threshold: float) -> DataFrame:
+def with_tokens(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (one row per rep) with ``tokens``, the packed 32-bit hashes of the shingles of that document.
+
+    Only the few texts that share a bucket are read this way, so their sets needn't be kept for all.
+    """
+    names = wanted.columns
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            tokens = [np.unique((t >> np.uint64(32)).astype(np.uint32)).tobytes() for t in _shingles(chunk.column("text"))]
+            yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in names), pa.array(tokens, pa.binary())],
+                                             [*names, "tokens"])
+
+    texts = docs.select("doc_id", "text").join(checked_broadcast(wanted), F.col("doc_id") == F.col("rep"))
+    return texts.select(*names, "text").mapInArrow(add, StructType([*wanted.schema, StructField("tokens", BinaryType())]))
+
+
+def buckets(docs: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
     """Rows (rep, path, size) of the buckets to compare: those of two sets or more, split until small.
 
-    ``sets`` has rep, tokens and paths.  Buckets that stay large after ``MOST_SPLITS`` splits hold
-    texts that are mostly alike; they are compared too, in blocks.
+    ``first`` has the rep and first path of every set.  Buckets that stay large after ``MOST_SPLITS``
+    splits hold texts that are mostly alike; they are compared too, in blocks.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reps, paths = [], []
-            for rep, path, tokens in zip(*(batch.column(c).to_pylist() for c in ("rep", "path", "tokens"))):
+            reps, then = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for rep, paths, tokens in zip(*(batch.column(c).to_pylist() for c in ("rep", "paths", "tokens"))):
                 own = np.frombuffer(tokens, np.uint32).astype(np.uint64)
-                then = _picks(own, path % 2**64, SPLIT_PICKS, threshold).view(np.int64)
-                reps.append(np.full(len(then), rep))
-                paths.append(then)
-            yield pa.record_batch({"rep": np.concatenate([np.zeros(0, np.int64), *reps]),
-                                   "path": np.concatenate([np.zeros(0, np.int64), *paths])})
+                for path in paths:
+                    then.append(_picks(own, path % 2**64, SPLIT_PICKS, threshold).view(np.int64))
+                    reps.append(np.full(len(then[-1]), rep))
+            yield pa.record_batch({"rep": np.concatenate(reps), "path": np.concatenate(then)})
 
-    members, found = sets.select("rep", F.explode(F.array_distinct("paths")).alias("path")), []
+    members, found = first, []
     for depth in range(MOST_SPLITS + 1):
         sizes = stored(members.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "sizes")
         shared = stored(members.join(sizes, "path"), "buckets")
@@ -112,8 +127,8 @@ def buckets(sets: DataFrame, threshold: float) -> DataFrame:
             found.append(shared)
             break
         found.append(shared.filter(F.col("size") <= LARGEST_BUCKET))
-        members = stored(large.join(sets.select("rep", "tokens"), "rep").select("rep", "path", "tokens")
-                         .mapInArrow(split, "rep long, path long").distinct(), "splits")
+        again = stored(large.groupBy("rep").agg(F.collect_list("path").alias("paths")), "large")
+        members = stored(with_tokens(docs, again).mapInArrow(split, "rep long, path long").distinct(), "splits")
     return reduce(DataFrame.union, [f.select("rep", "path", "size") for f in found])
 
 
@@ -192,12 +207,14 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, target_recall: flo
     runs = math.ceil(-math.log(1 - target_recall))
     all_sets = stored(shingle_sets(docs, runs, threshold), "sets")
     classes = stored(all_sets.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
-    sets = all_sets.join(classes.select("rep", "copies"), F.col("doc_id") == F.col("rep")).drop("doc_id", "digest")
-    shared = stored(buckets(sets, threshold), "shared")
-    met = shared.groupBy("rep").agg(F.sort_array(F.collect_set(F.struct("path", "size"))).alias("met"))
+    first = (all_sets.join(classes.select("rep", "copies"), F.col("doc_id") == F.col("rep"))
+             .select("rep", F.explode(F.array_distinct("paths")).alias("path")))
+    shared = buckets(docs, first, threshold)
+    met = stored(shared.groupBy("rep").agg(F.sort_array(F.collect_set(F.struct("path", "size"))).alias("met"))
+                 .join(classes.select("rep", "copies"), "rep"), "met")
     parts = F.ceil(F.col("m.size") / BLOCK).cast("int")
     dealt = (
-        sets.drop("paths").join(met, "rep")
+        with_tokens(docs, met)
         .select("rep", "copies", "tokens", F.col("met.path").alias("paths"), F.explode("met").alias("m"))
         .withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -41,7 +41,7 @@ class UnitEncoder:
     batches until ``most_units`` are held, then forgotten together.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], most_units: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], most_units: int = 150_000):
         self.encode, self.most_units = encode, most_units
         self._forget()
 
