@@ -3,8 +3,8 @@
 ``fit`` trains one ``LinearSVC`` per pair of classes on the rows of those two
 classes.  ``predict`` adds each pair's margin and picks the class with the most
 wins, ties going to the lowest class index.  Cost ``C`` maps to
-``regParam = 1 / (C * n_train)`` without standardisation, which is the SVM
-primal objective up to a constant factor.  With ``balanced`` each pair's two
+``regParam = 1 / (C * n)`` without standardisation, where ``n`` is the number of
+rows of the pair, which is the SVM primal objective up to a constant factor.  With ``balanced`` each pair's two
 classes get equal total weight, as class weights do in libsvm, so a rare
 class is not voted away.
 """
@@ -12,7 +12,6 @@ class is not voted away.
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -29,38 +28,27 @@ class OneVsOneSVC:
     max_iter: int = 50
     tol: float = 1e-4
     parallelism: int = 4
-    rows_per_partition: int = 250_000
     balanced: bool = False
 
-    def fit(self, df: DataFrame, classes: list[str], label_col: str = "label", features_col: str = "features",
-            n_train: int | None = None) -> "OneVsOneModel":
+    def fit(self, df: DataFrame, classes: list[str], label_col: str = "label", features_col: str = "features") -> "OneVsOneModel":
         """Fit on ``df``; ``classes`` fixes the class order (index = position)."""
-        if n_train is None:
-            n_train = df.count()
-        reg = 1.0 / (self.cost * max(n_train, 1))
         pairs = list(combinations(range(len(classes)), 2))
-        sizes = {}
-        if self.balanced:
-            # Class sizes are one small aggregate; each pair then weights its two classes equally.
-            sizes = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
+        sizes = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
 
         def fit_pair(pair):
             i, j = pair
-            # Each optimiser step is one distributed aggregate; partitions follow the row count so
-            # small inputs do not pay per-task overhead and large ones still spread over the cluster.
-            parts = max(1, math.ceil(n_train / self.rows_per_partition))
+            ni, nj = sizes.get(classes[i], 0), sizes.get(classes[j], 0)
+            total = ni + nj
             weight = F.lit(1.0)
             if self.balanced:
-                ni, nj = sizes.get(classes[i], 0), sizes.get(classes[j], 0)
-                total = ni + nj
                 weight = F.when(F.col(label_col) == classes[j], F.lit(total / (2.0 * max(nj, 1)))).otherwise(
                     F.lit(total / (2.0 * max(ni, 1))))
             rows = df.where(F.col(label_col).isin(classes[i], classes[j])).select(
                 F.col(features_col).alias("features"),
                 (F.col(label_col) == classes[j]).cast("double").alias("y"),
                 weight.alias("w"),
-            ).repartition(parts)
-            svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="w", regParam=reg,
+            )
+            svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="w", regParam=1.0 / (self.cost * max(total, 1)),
                             maxIter=self.max_iter, tol=self.tol, standardization=False, fitIntercept=True)
             return svc.fit(rows)
 

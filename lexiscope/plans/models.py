@@ -27,7 +27,7 @@ from lexiscope.models.word_kernel import WordKernelModel
 from lexiscope.operators import evaluation as ev
 from lexiscope.operators.sampling import hash_fold, hash_split
 from lexiscope.plans import inputs, moderation, terms
-from lexiscope.session import checkpoint_root
+from lexiscope.session import checkpoint_root, model_root
 from lexiscope.sources.tables import read_table
 
 DOC_INPUTS = ["entropy", "positive", "negative", "is_positive"]
@@ -38,7 +38,7 @@ DOC_FOURIER = 128
 
 def model_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/models/{job}/{key}"
+    return f"{model_root(spark)}/{job}/{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -175,8 +175,8 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
     One pass sums Gram matrices per (gamma, fold, class) and one pass counts
     each fold's held-out errors for every gamma and cost, so the whole grid
     costs two passes over the training rows.  Each gamma's points are written
-    to ``search_dir`` when the passes finish, so a rerun skips the gammas
-    already written and computes only the rest.  The best pair (lowest mean error, ties to smaller cost, then
+    to ``search_dir`` when the passes finish, so a rerun on the same rows with
+    the same parameters skips the gammas already written.  The best pair (lowest mean error, ties to smaller cost, then
     smaller gamma) is refitted on all training rows and saved; test
     predictions and their report are written below ``search_dir``.  Returns
     one row per grid point: cost, gamma, error, dispersion (standard deviation
@@ -187,11 +187,12 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
     train = rows.where(F.col("split") == "train").withColumn("fold", hash_fold("doc_id", folds, seed="123"))
     classes = _classes_of(train)
     costs = sorted({float(c) for c in costs})
+    points_dir = f"{search_dir}/points/{_search_key(train, folds, n_features)}"
     results: dict[tuple[float, float], dict] = {}
     class_grams: dict[float, dict] = {}
     pending = []
     for gamma in sorted({float(g) for g in gammas}):
-        done = _load_points(spark, search_dir, gamma)
+        done = _load_points(spark, points_dir, gamma)
         if done is not None and {r["cost"] for r in done} >= set(costs):
             results.update({(r["cost"], gamma): r for r in done})
         else:
@@ -212,7 +213,7 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
                     "dispersion": statistics.stdev(per_fold) if len(per_fold) > 1 else None,
                 })
             spark.createDataFrame(points, POINT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                f"{search_dir}/points/gamma={gamma!r}"
+                f"{points_dir}/gamma={gamma!r}"
             )
             results.update({(p["cost"], gamma): p for p in points})
     scored = [r for r in results.values() if r["error"] is not None]
@@ -235,9 +236,15 @@ def tuned_document_classifier(spark: SparkSession, data_dir: str, search_dir: st
 POINT_SCHEMA = "cost double, gamma double, error double, dispersion double"
 
 
-def _load_points(spark: SparkSession, search_dir: str, gamma: float) -> list[dict] | None:
+def _search_key(train: DataFrame, folds: int, n_features: int) -> str:
+    """Names a search by its training rows and parameters, so that saved points never serve another one."""
+    rows = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(train.columns)).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((tuple(map(str, rows)), folds, n_features, DOC_INPUTS)).encode()).hexdigest()[:12]
+
+
+def _load_points(spark: SparkSession, points_dir: str, gamma: float) -> list[dict] | None:
     try:
-        return [r.asDict() for r in spark.read.parquet(f"{search_dir}/points/gamma={gamma!r}").collect()]
+        return [r.asDict() for r in spark.read.parquet(f"{points_dir}/gamma={gamma!r}").collect()]
     except AnalysisException:
         return None
 

@@ -15,7 +15,6 @@ from lexiscope.plans import inputs
 from lexiscope.session import checkpoint_root
 from lexiscope.sources.csv import read_headed_csv
 from lexiscope.sources.tables import read_table
-from lexiscope.functions.wordlists import kept_words, stop_word_set
 from pyspark.sql import types as T
 
 
@@ -49,13 +48,17 @@ def read_export_csv(spark: SparkSession, csv_path: str, null_value: str = "NA")
     within a task); the numbering itself needs no global sort.
     """
     rows = read_headed_csv(spark, csv_path, EXPORT_CSV, null_value=null_value)
-    if "export_file" not in rows.columns:
+    if "export_file" in rows.columns:
+        # Declared as text, or Spark reads folder names such as 09 as numbers.
+        named = T.StructType([*EXPORT_CSV, T.StructField("export_file", T.StringType())])
+        rows = read_headed_csv(spark, csv_path, named, null_value=null_value)
+    else:
         rows = rows.withColumn("export_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
     rows = rows.withColumn("_source", F.input_file_name()).withColumn("_mono", F.monotonically_increasing_id())
     numbered = number_rows(rows, ("export_file", "_source"), "_mono", id_col="_pos")
     first = numbered.groupBy("export_file").agg(F.min("_pos").alias("_first"))
     return numbered.join(first, "export_file").select(
-        F.col("export_file").cast("string"),
+        "export_file",
         (F.col("_pos") - F.col("_first") + 1).alias("line_no"),
         "tweet_text",
         "speech",
@@ -75,22 +78,13 @@ def load_speech_export_job(spark: SparkSession, csv_path: str, out_dir: str, nul
 def clean_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, label, word): cleaned, stop-word-free tokens; a document left with none gets ``the``.
 
-    Each document's kept words are computed from its own row (the stop list is
-    inlined after a size check), and an empty list becomes the placeholder
-    before the explode, so no shuffle or window over documents is needed.  A
-    stop list too large to inline is joined instead.
+    Documents are spread by id before their words are exploded, so the stop list is joined and the
+    placeholder found without another shuffle.
     """
     docs = load_speech_export(spark, data_dir).withColumn("text", clean_text(F.col("text")))
-    stop_list = read_table(spark, data_dir, "stop_list")
-    try:
-        stop = stop_word_set(stop_list)
-    except ValueError:
-        flagged = tok.flag_stopwords(tok.tokenize_outer(docs.repartition("doc_id"), "doc_id", "text", ("label",)),
-                                     tok.stop_words(stop_list))
-        return tok.with_placeholder(flagged, "doc_id").select("doc_id", "label", "word")
-    words = kept_words(F.col("text"), stop)
-    placeholder = F.array(F.lit(tok.PLACEHOLDER))
-    return docs.select("doc_id", "label", F.explode(F.when(F.size(words) > 0, words).otherwise(placeholder)).alias("word"))
+    tokens = tok.tokenize_outer(docs.repartition("doc_id"), "doc_id", "text", ("label",))
+    flagged = tok.flag_stopwords(tokens, tok.stop_words(read_table(spark, data_dir, "stop_list")))
+    return tok.with_placeholder(flagged, "doc_id").select("doc_id", "label", "word")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

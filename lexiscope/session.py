@@ -46,3 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def model_root(spark: SparkSession) -> str:
+    """Where saved models live: the same folder in every session with the same settings.
+
+    Spark adds a folder of its own to the checkpoint path in each session, so models lie beside it.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/_models"

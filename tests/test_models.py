@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexiscope.models.fourier import FourierMap
 from lexiscope.models.lssvm import KernelModel, class_moments, cross_validate, feature_fn, vote
 from lexiscope.models.word_kernel import WordKernelModel
+from lexiscope.plans import models
 
 CLASSES = ["a", "b", "c"]
 
@@ -170,3 +171,21 @@ def test_kernel_feature_map_matches_numpy(spark, data_root):
     z = feature_fn(FourierMap(gamma=0.25, n_features=64, n_inputs=4))(x)[:, :-1]
     assert len(rows) == len(enc)
     assert np.allclose(np.array([r.features for r in rows]), z, atol=1e-12)
+
+
+def test_a_search_is_named_by_its_rows_and_parameters(spark):
+    rows = spark.createDataFrame([(1, 0.5), (2, 0.25)], "doc_id long, entropy double")
+    key = models._search_key(rows, 10, 128)
+    assert key == models._search_key(rows.repartition(2), 10, 128)
+    others = [models._search_key(rows, 3, 128), models._search_key(rows, 10, 16), models._search_key(rows.filter("doc_id = 1"), 10, 128)]
+    assert key not in others
+
+
+def test_models_are_kept_outside_the_sessions_own_checkpoint_folder(spark):
+    own = spark.sparkContext.getCheckpointDir()
+    assert own.rsplit("/", 1)[-1] not in models.model_dir(spark, "document_classifier", "/data")
+
+
+def test_scoring_fails_without_a_saved_model(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        models.apply_document_classifier(spark, scratch, path=f"{scratch}/none")

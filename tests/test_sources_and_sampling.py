@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiscope.operators.numbering import number_rows
 from lexiscope.operators.sampling import hash_sample, hash_split
 from lexiscope.functions.hashing import md5_bucket
-from lexiscope.plans.moderation import read_export_csv
+from lexiscope.plans.moderation import load_speech_export_csv, read_export_csv
 
 # Made-up export lines: a doubled quote, a line break inside a field, NA, an empty field, padding.
 EXPORT_A = (
@@ -59,3 +59,12 @@ def test_hashed_split_and_sample_match_python_md5(spark):
     sample = {r.post_id for r in hash_sample(df.repartition(5), "post_id", 20, seed="sample").collect()}
     want = sorted(range(1, 501), key=lambda p: hashlib.md5(f"sample:{p}".encode()).hexdigest())[:20]
     assert sample == set(want)
+
+
+def test_export_folders_named_like_numbers_keep_their_order(spark, scratch):
+    for name in ("9", "10", "09"):
+        os.makedirs(f"{scratch}/csv/export_file={name}")
+        with open(f"{scratch}/csv/export_file={name}/part.csv", "w") as f:
+            f.write(f"tweet_text,speech\nfrom {name},regular\n")
+    rows = load_speech_export_csv(spark, f"{scratch}/csv").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == ["from 09", "from 10", "from 9"]
