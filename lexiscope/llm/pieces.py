@@ -9,8 +9,9 @@ two side by side; that rule admits one segmentation, the one that merging gives.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ SPACE = "▁"
 BASE = 0x9E3779B97F4A7C15
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-MOST_PAIRS = 500_000  # neighbours remembered by a process
+PAIR_SLOTS = 1 << 20  # neighbours remembered by a process; a newer pair takes the slot of an older one
+MOST_UNITS = 400_000  # words whose ids a process remembers
+GROUP_CHARACTERS = 200_000  # characters of the words that advance together
 UNKNOWN_SCORE = 10.0  # how far below the lowest score an unknown character is
 
 
@@ -52,6 +55,12 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def _characters(words: list[str]) -> np.ndarray:
+    """Code points of words of one length, one word a row."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return codes.reshape(len(words), -1).astype(np.uint64)
+
+
 class PieceModel:
     """The vocabulary of a SentencePiece model file, with encoding of words and decoding of ids."""
 
@@ -77,14 +86,14 @@ class PieceModel:
         self.longest = max(map(len, self.ids), default=1)
         self.powers = np.ones(1, np.uint64)
         known = list(self.ids)
-        keys = np.array([self._hashes(np.array([[*map(ord, p)]], np.uint64))[0, -1] for p in known], np.uint64)
+        keys = self._keys(known)
         order = np.argsort(keys)
         self.keys, self.key_ids = keys[order], np.array([self.ids[p] for p in known])[order]
         texts = [p.replace(SPACE, " ").encode() for p in pieces]
         for value, k in enumerate(self.bytes):
             texts[k] = bytes([value])
         self.texts = [t if kind in (NORMAL, USER_DEFINED, BYTE) else b"" for t, kind in zip(texts, kinds)]
-        self.neighbours: dict[int, bool] = {}
+        self.pairs, self.allowed = np.full(PAIR_SLOTS, -1, np.int64), np.zeros(PAIR_SLOTS, bool)
 
     def _hashes(self, characters: np.ndarray) -> np.ndarray:
         """Polynomial hashes of every prefix of each row, the empty one first."""
@@ -95,82 +104,150 @@ class PieceModel:
             self.powers = np.append(self.powers, self.powers[-1:] * np.uint64(BASE))
         return hashes
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the characters of two pieces by rank ends at exactly those pieces."""
-        parts = [*self.pieces[left], *self.pieces[right]]
-        while len(parts) > 1:
-            merges = [(-self.scores[self.ids[a + b]], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not merges:
-                break
-            k = min(merges)[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return parts == [self.pieces[left], self.pieces[right]]
+    def _keys(self, texts: list[str]) -> np.ndarray:
+        """The hash of each text, as ``_hashes`` gives it for a substring."""
+        keys, sizes = np.zeros(len(texts), np.uint64), np.array([*map(len, texts)])
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            keys[rows] = self._hashes(_characters([texts[k] for k in rows]))[:, -1]
+        return keys
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Ids of the pieces with these hashes, -1 where there is none."""
+        slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[slot] == keys, self.key_ids[slot], -1)
+
+    @cached_property
+    def _merges(self) -> tuple[np.ndarray, ...]:
+        """How merging by rank builds each piece from its characters.
+
+        Returns the first step of each piece, whether merging ends at the piece, and for every step
+        the rank of the next merge (infinite after the last), the hashes of the first and the last
+        part, and the length of the first part.
+        """
+        starts, whole = np.zeros(len(self.pieces), np.int64), np.zeros(len(self.pieces), bool)
+        ranks: list[float] = []
+        heads: list[str] = []
+        tails: list[str] = []
+        cost = {piece: -float(self.scores[k]) for piece, k in self.ids.items()}
+        for piece, k in self.ids.items():
+            starts[k], parts = len(ranks), [*piece]
+            while True:
+                heads.append(parts[0])
+                tails.append(parts[-1])
+                rank, at = min(((cost.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(np.inf, 0))
+                ranks.append(rank)
+                if rank == np.inf:
+                    break
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            whole[k] = len(parts) == 1
+        texts = list({*heads, *tails})
+        keys = dict(zip(texts, self._keys(texts).tolist()))
+        return (starts, whole, np.array(ranks), np.array([keys[t] for t in heads], np.uint64),
+                np.array([keys[t] for t in tails], np.uint64), np.array([*map(len, heads)]))
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of pieces, whether merging their characters by rank ends at exactly those two.
+
+        Both sides merge on their own until a merge across the border comes first; then they don't.
+        """
+        starts, whole, ranks, heads, tails, sizes = self._merges
+        apart = whole[left] & whole[right]
+        open_pairs = np.flatnonzero(apart)
+        a, b = starts[left[open_pairs]], starts[right[open_pairs]]
+        while len(open_pairs):
+            joined = self._look_up(tails[a] * self.powers[sizes[b]] + heads[b])
+            across = np.where(joined >= 0, -self.scores[joined], np.inf)
+            merged = (across < ranks[a]) & (across <= ranks[b])
+            apart[open_pairs[merged]] = False
+            going = ~merged & np.isfinite(np.minimum(ranks[a], ranks[b]))
+            on_left = ranks[a] <= ranks[b]
+            open_pairs, a, b = open_pairs[going], (a + on_left)[going], (b + ~on_left)[going]
+        return apart
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of piece ids (-1: unknown character or start), whether the second may follow the first."""
-        if len(self.neighbours) > MOST_PAIRS:
-            self.neighbours.clear()
-        pairs, at = np.unique(left * len(self.pieces) + right, return_inverse=True)
-        known = (left >= 0) & (right >= 0)
-        allowed = np.ones(len(pairs), bool)
-        for k in np.unique(at[known]).tolist():
-            pair = int(pairs[k])
-            if pair not in self.neighbours:
-                self.neighbours[pair] = self._stay_apart(*divmod(pair, len(self.pieces)))
-            allowed[k] = self.neighbours[pair]
-        return allowed[at] | ~known
+        allowed = np.ones(len(left), bool)
+        known = np.flatnonzero((left >= 0) & (right >= 0))
+        pairs = left[known] * len(self.pieces) + right[known]
+        slots = pairs % (PAIR_SLOTS - 1)
+        new = np.unique(pairs[self.pairs[slots] != pairs])
+        apart = self._stay_apart(*np.divmod(new, len(self.pieces)))
+        missing = self.pairs[slots] != pairs
+        allowed[known] = self.allowed[slots]
+        allowed[known[missing]] = apart[np.searchsorted(new, pairs[missing])]
+        # Of several new pairs for one slot the last stays, in both tables.
+        _, last = np.unique((new % (PAIR_SLOTS - 1))[::-1], return_index=True)
+        kept = len(new) - 1 - last
+        self.pairs[new[kept] % (PAIR_SLOTS - 1)] = new[kept]
+        self.allowed[new[kept] % (PAIR_SLOTS - 1)] = apart[kept]
+        return allowed
 
     def _segment(self, words: list[str]) -> Iterator[list[int]]:
-        """Piece ids of words of one length, in reverse; an unknown character c is -1 - ord(c)."""
-        size = len(words[0])
-        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, size).astype(np.uint64)
+        """Piece ids of words of one length; an unknown character c is -1 - ord(c)."""
+        count, size = len(words), len(words[0])
+        characters = _characters(words)
         hashes = self._hashes(characters)
-        best = np.full((len(words), size + 1), -np.inf)
+        reach = min(size, self.longest)
+        # The piece that ends at a position, by start: the longest first, the single character last.
+        pieces = np.full((size + 1, count, reach), -1, np.int32)
+        for length in range(1, reach + 1):
+            keys = hashes[:, length:] - hashes[:, :size + 1 - length] * self.powers[length]
+            pieces[length:, :, reach - length] = self._look_up(keys).T
+        best = np.full((count, size + 1), -np.inf)
         best[:, 0] = 0
-        back, last = np.zeros((len(words), size + 1), np.int64), np.full((len(words), size + 1), -1, np.int64)
-        floor = self.scores.min() - UNKNOWN_SCORE
+        back, last = np.zeros((count, size + 1), np.int64), np.full((count, size + 1), -1, np.int64)
+        floor, every = self.scores.min() - UNKNOWN_SCORE, np.arange(count)
         for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                key = hashes[:, end] - hashes[:, start] * self.powers[end - start]
-                slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                found = self.keys[slot] == key
-                piece = np.where(found, self.key_ids[slot], -1)
-                rows = np.flatnonzero((found if start < end - 1 else True) & (best[:, start] > -np.inf))
-                if not len(rows):
-                    continue
-                if self.kind == BPE:
-                    rows = rows[self._may_follow(last[rows, start], piece[rows])]
-                    score = best[rows, start]
-                else:
-                    score = best[rows, start] + np.where(piece[rows] >= 0, self.scores[piece[rows]], floor)
-                better = score > best[rows, end]
-                rows = rows[better]
-                best[rows, end], back[rows, end], last[rows, end] = score[better], start, piece[rows]
-        for k in range(len(words)):
-            ids, end = [], size
-            while end:
-                ids.append(int(last[k, end]) if last[k, end] >= 0 else -1 - int(characters[k, end - 1]))
-                end = int(back[k, end])
-            yield ids
-
-    def encode_units(self, units: list[str]) -> Iterable[list[int]]:
-        """Piece ids of each unit; characters without a piece become their bytes, or the unknown piece."""
-        by_length: dict[int, list[int]] = {}
-        for k, unit in enumerate(units):
-            by_length.setdefault(len(unit), []).append(k)
-        result: list[list[int]] = [[]] * len(units)
-        for size, rows in by_length.items():
-            for k, ids in zip(rows, self._segment([units[k] for k in rows]) if size else ()):
-                out: list[int] = []
-                for i in reversed(ids):
-                    if i >= 0:
-                        out.append(i)
-                    elif self.bytes:
-                        out += [self.bytes[b] for b in chr(-1 - i).encode("utf-8", "replace")]
-                    elif out[-1:] != [self.unknown]:
-                        out.append(self.unknown)
-                result[k] = out
-        return result
+            first = max(0, end - reach)
+            found = pieces[end][:, reach - (end - first):]
+            usable = found >= 0
+            usable[:, -1] = True  # a character without a piece is a step too
+            rows, at = np.nonzero(usable & (best[:, first:end] > -np.inf))
+            piece = found[rows, at]
+            scores = best[rows, first + at]
+            if self.kind == BPE:
+                scores[~self._may_follow(last[rows, first + at], piece)] = -np.inf
+            else:
+                scores += np.where(piece >= 0, self.scores[piece], floor)
+            totals = np.full(found.shape, -np.inf)
+            totals[rows, at] = scores
+            chosen = totals.argmax(1)
+            best[:, end], back[:, end], last[:, end] = totals[every, chosen], first + chosen, found[every, chosen]
+        ids, used = np.zeros((count, size), np.int64), np.zeros((count, size), bool)
+        rows, end = every, np.full(count, size)
+        while len(rows):
+            piece = last[rows, end]
+            ids[rows, end - 1] = np.where(piece >= 0, piece, -1 - characters[rows, end - 1].astype(np.int64))
+            used[rows, end - 1] = True
+            end = back[rows, end]
+            rows, end = rows[end > 0], end[end > 0]
+        ids, ends = ids[used], np.cumsum(used.sum(1)).tolist()
+        flat, spell = ids.tolist(), self._spelt_out if (ids < 0).any() else list
+        return (spell(flat[a:b]) for a, b in zip([0, *ends], ends))
+
+    def encode_units(self, units: list[str]) -> Iterator[list[int]]:
+        """Piece ids of each unit; characters without a piece become their bytes, or the unknown piece.
+
+        Neighbours of one length are worked out together, so units sorted by length go fastest.
+        """
+        for size, group in groupby(units, len):
+            words = list(group)
+            step = max(1, GROUP_CHARACTERS // max(size, 1))
+            for at in range(0, len(words), step):
+                yield from self._segment(words[at:at + step]) if size else ([] for _ in words[at:at + step])
+
+    def _spelt_out(self, ids: list[int]) -> list[int]:
+        """``ids`` with unknown characters as their bytes, or each run of them as the unknown piece."""
+        out: list[int] = []
+        for i in ids:
+            if i >= 0:
+                out.append(i)
+            elif self.bytes:
+                out += [self.bytes[b] for b in chr(-1 - i).encode("utf-8", "replace")]
+            elif out[-1:] != [self.unknown]:
+                out.append(self.unknown)
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -204,7 +281,7 @@ def _units(text: str, dummy_prefix: bool) -> list[str]:
 def _model(data: bytes) -> tuple[PieceModel, UnitEncoder]:
     """The model and its encoder, kept by the worker process for its next tasks."""
     model = PieceModel(data)
-    return model, UnitEncoder(model.encode_units)
+    return model, UnitEncoder(model.encode_units, MOST_UNITS)
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:

@@ -37,7 +37,7 @@ def numbered(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[str]]:
 class UnitEncoder:
     """Encodes texts as the joined codes of their units, working out each distinct unit once.
 
-    ``encode`` turns a list of units into one sequence of integers each.  Results are kept across
+    ``encode`` turns a list of units, sorted by length, into one sequence of integers each.  Results are kept across
     batches until ``most_units`` are held, then forgotten together.
     """
 
@@ -53,7 +53,7 @@ class UnitEncoder:
         """(codes of all texts, offsets of each text in them) for texts given as by ``numbered``."""
         if len(self.numbers) + len(units) > self.most_units:
             self._forget()
-        new = [u for u in units if u not in self.numbers]
+        new = sorted((u for u in units if u not in self.numbers), key=len)
         for unit, codes in zip(new, self.encode(new) if new else ()):
             self.numbers[unit] = len(self.numbers)
             self.codes.extend(codes)
