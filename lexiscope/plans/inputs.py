@@ -50,10 +50,11 @@ def gold(spark: SparkSession, data_dir: str, task: str = "sentiment") -> DataFra
     return task_labels(labels(spark, data_dir), task)
 
 
-def flagged_tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), docs: DataFrame | None = None):
+def flagged_tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), docs: DataFrame | None = None,
+                   id_col: str = "post_id") -> DataFrame:
     """Every token of every current post with its stop-word flag; one null row for a post without tokens."""
     docs = posts(spark, data_dir, TEXT) if docs is None else docs
-    return flag_stopwords(tokenize_outer(docs, "post_id", "body", keep), stop(spark, data_dir))
+    return flag_stopwords(tokenize_outer(docs, id_col, "body", keep), stop(spark, data_dir))
 
 
 def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -412,18 +412,15 @@ def load_post_model(spark: SparkSession, path: str):
 def predict_words(model: OneVsOneModel, idf, rows: DataFrame) -> DataFrame:
     """Adds ``predicted`` to rows holding a post's kept ``words``, with a saved post model and its frozen idf.
 
-    Every step is per row (hashing, normalising, scaling, one margin per
-    class pair), so it works on streaming DataFrames as well.
+    Every step is per row (hashing, normalising, scaling, one margin per class pair).
     """
     return model.predict(_post_vectors(rows, idf, model.extra["buckets"])).drop("features")
 
 
 def score_posts(spark: SparkSession, data_dir: str, model: OneVsOneModel, idf, docs: DataFrame) -> DataFrame:
     """(post_id, predicted) for ``docs`` (post_id, body) with a saved post model and its frozen idf."""
-    from lexiscope.functions.wordlists import kept_words, stop_word_set
-
-    stop = stop_word_set(read_table(spark, data_dir, "stop_list"))
-    rows = docs.select("post_id", kept_words(F.col("body"), stop).alias("words"))
+    tokens = inputs.flagged_tokens(spark, data_dir, docs=docs)
+    rows = tokens.groupBy("post_id").agg(F.collect_list(F.when(F.col("kept"), F.col("word"))).alias("words"))
     return predict_words(model, idf, rows).select("post_id", "predicted")
 
 

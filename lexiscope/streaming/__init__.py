@@ -1,7 +1,6 @@
-"""Structured Streaming jobs that keep per-post results current as post versions arrive.
+"""Jobs that keep per-post results current as post versions arrive.
 
-``scoring``  per-row scoring columns (no shuffle), usable on streaming DataFrames
-``latest``   latest version per post as streaming state, upserted into a table by micro-batch
-``hourly``   hourly sentiment counts with retractions when a post changes or is deleted
-``merge``    batch-at-a-time merge of daily arrival batches into the current-posts table
+``jobs``      Structured Streaming jobs over a folder of arriving files
+``merge``     merge of daily arrival batches into the current-posts table
+``versions``  the stored table behind both: batches in, latest version of each key out
 """

@@ -1,93 +1,40 @@
 """Merge posts into the current-posts table one arrival day at a time.
 
-Rows are grouped into batches by the UTC date of ``ingested_at`` and applied
-in date order to a stored table that starts empty.  Each merge keeps, per
-post, the row with the highest version of the stored table and the batch
-(one aggregate on ``post_id``), so a lower or equal version changes nothing
-however late it comes, re-delivered copies change nothing, and a tombstone
-with a higher version deletes the post.  Tombstones stay in the stored table
-as markers so a lower version cannot bring a deleted post back.  Applying a
-batch twice gives the same table.
+Rows are grouped into batches by the UTC date of ``ingested_at`` and applied in date order.  Each
+batch adds the highest version of its posts to a ``VersionedTable``, so a day costs its own rows, not
+the table's.  Tombstones stay in the table, so a lower version can't bring a deleted post back.
 
-Each merged table is written as a new snapshot folder named by the batch's
-date; the folder's commit marker (``_SUCCESS``, written only once the whole
-write has committed) records that the date is applied, so a stopped run
-restarts from the last committed snapshot and skips the dates already
-applied, and a snapshot cut short by a failure is simply written again.  The input is first
-written partitioned by arrival day, so each merge reads one day's files.  The stored table is
-read back from the written snapshot, which also cuts the lineage of the loop.
+A restart skips the dates before the newest one applied.  That one is applied again, since more of its
+rows may have arrived; doing so changes nothing else.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.operators.posts import CURRENT_COLUMNS, is_well_formed, latest_versions
+from lexiscope.operators.posts import CURRENT_COLUMNS, latest_versions
+from lexiscope.streaming.versions import VersionedTable
 
 MICROS_PER_DAY = 86_400_000_000
 STORED_COLUMNS = [*CURRENT_COLUMNS, "is_deleted"]
 
 
-def arrival_day(ts) -> F.Column:
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _applied(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Dates whose snapshot folder has committed, oldest first."""
-    root, fs = _hadoop_path(spark, f"{table_dir}/snapshots")
-    if not fs.exists(root):
-        return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("day=") and fs.exists(marker):
-            days.append(dt.date.fromisoformat(name[len("day="):]))
-    return sorted(days)
-
-
-def _snapshot(table_dir: str, day: dt.date) -> str:
-    return f"{table_dir}/snapshots/day={day.isoformat()}"
-
-
-def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored table after one batch: highest version per post, tombstones kept as markers."""
-    rows = batch.where(is_well_formed()).select(*STORED_COLUMNS)
-    return latest_versions(stored.select(*STORED_COLUMNS).unionByName(rows)).select(*STORED_COLUMNS)
+def day_number(ts: str) -> Column:
+    """Days from 1970-01-01 to the UTC date of a timestamp."""
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
 def merge_daily(spark: SparkSession, posts: DataFrame, table_dir: str) -> DataFrame:
-    """Apply every not yet applied arrival day of ``posts`` in date order; returns the live current posts."""
-    # One pass lays the input out by arrival day, so each merge reads only its own day's files.
+    """Apply the arrival days of ``posts`` from the newest applied one on; returns the live current posts."""
+    table = VersionedTable(f"{table_dir}/posts", posts.select(*STORED_COLUMNS).schema, "post_id", "version")
+    applied = table.numbers(spark)
+    rows = posts.withColumn("_day", day_number("ingested_at")).where(F.col("_day") >= applied[-1] if applied else F.col("_day").isNotNull())
+    # One pass lays the rows out by arrival day, so each merge reads only its own day's files.
     arrivals = f"{table_dir}/arrivals"
-    posts.withColumn("_day", arrival_day(F.col("ingested_at"))).write.mode("overwrite").partitionBy("_day").parquet(
-        arrivals
-    )
-    schema = posts.schema
-    stored_schema = posts.select(*STORED_COLUMNS).schema
-    days = sorted(
-        r[0] for r in spark.read.parquet(arrivals).select("_day").distinct().collect() if r[0] is not None
-    )
-    applied = _applied(spark, table_dir)
-    done = set(applied)
-    stored = (
-        spark.read.schema(stored_schema).parquet(_snapshot(table_dir, applied[-1]))
-        if applied
-        else spark.createDataFrame([], stored_schema)
-    )
-    for day in days:
-        if day in done:
-            continue
-        batch = spark.read.schema(schema).parquet(f"{arrivals}/_day={day.isoformat()}")
-        merge_batch(stored, batch).write.mode("overwrite").parquet(_snapshot(table_dir, day))
-        stored = spark.read.schema(stored_schema).parquet(_snapshot(table_dir, day))
-    return stored.where(~F.col("is_deleted")).select(*CURRENT_COLUMNS)
+    rows.repartition("_day", F.pmod(F.hash("post_id"), F.lit(8))).write.mode("overwrite").partitionBy("_day").parquet(arrivals)
+    laid_out = spark.read.schema(rows.schema).parquet(arrivals)
+    for day in sorted(r[0] for r in laid_out.select("_day").distinct().collect()):
+        batch = spark.read.schema(posts.schema).parquet(f"{arrivals}/_day={day}")
+        table.apply(latest_versions(batch, STORED_COLUMNS), day)
+    return table.latest(spark).where(~F.col("is_deleted")).select(*CURRENT_COLUMNS)

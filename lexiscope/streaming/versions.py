@@ -1,0 +1,66 @@
+"""A stored table that takes batches of row versions and is read as the latest version of each key.
+
+Every batch is written to a folder of its own, named by its number, so a batch costs only its own
+rows, and a batch applied twice replaces itself.  A reader takes the highest version of each key over
+all folders, so older versions and copies change nothing however late they come.  Now and then the
+folders so far are folded into one; readers then start from the newest fold.  A folder counts once its
+write has committed (``_SUCCESS``).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+FOLD_EVERY = 32
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """``path`` holds rows of ``schema``; of rows with one ``key`` the one with the highest ``version`` counts."""
+
+    path: str
+    schema: StructType
+    key: str
+    version: str
+    partition_by: tuple[str, ...] = ()
+    fold_every: int = FOLD_EVERY
+
+    def numbers(self, spark: SparkSession, folded: bool = False) -> list[int]:
+        """Numbers of the batches applied, or of the folds written, in order."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        markers = files.globStatus(path(f"{self.path}/part=*/folded={str(folded).lower()}/_SUCCESS")) or []
+        return sorted(int(m.getPath().getParent().getParent().getName().split("=")[1]) for m in markers)
+
+    def _write(self, rows: DataFrame, number: int, folded: bool) -> None:
+        folder = f"{self.path}/part={number}/folded={str(folded).lower()}"
+        rows.select(self.schema.names).write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
+
+    def _unfolded(self, spark: SparkSession) -> tuple[list[int], list[int]]:
+        """The newest fold, if any, and the batches that it doesn't hold: a fold has all before its number."""
+        fold = self.numbers(spark, folded=True)[-1:]
+        return fold, [n for n in self.numbers(spark) if not fold or n >= fold[0]]
+
+    def apply(self, rows: DataFrame, number: int) -> None:
+        """Write batch ``number``; batches come in order, and only the newest may be applied again."""
+        spark = rows.sparkSession
+        if len([n for n in self._unfolded(spark)[1] if n < number]) >= self.fold_every:
+            self._write(self.latest(spark, before=number), number, folded=True)
+        self._write(rows, number, folded=False)
+
+    def latest(self, spark: SparkSession, where: Column | None = None, before: int | None = None) -> DataFrame:
+        """The latest row of each key, of those that meet ``where`` and came in batches before ``before``."""
+        fold, parts = self._unfolded(spark)
+        folders = [f"{self.path}/part={n}/folded=true" for n in fold]
+        folders += [f"{self.path}/part={n}/folded=false" for n in parts if before is None or n < before]
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        rest = [c for c in self.schema.names if c != self.key]
+        newest = F.max_by(F.struct(*rest), F.col(self.version)).alias("newest")
+        return (rows if where is None else rows.where(where)).groupBy(self.key).agg(newest).select(
+            *[self.key if c == self.key else f"newest.{c}" for c in self.schema.names])

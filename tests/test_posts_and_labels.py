@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lexiscope.operators.labels import current_labels, label_conflicts
 from lexiscope.operators.posts import current_posts, quarantine
 from lexiscope.sources.tables import POSTS, POST_LABELS
-from lexiscope.streaming.merge import merge_batch, merge_daily
+from lexiscope.streaming.merge import STORED_COLUMNS, merge_daily
+from lexiscope.streaming.versions import VersionedTable
 
 T0 = dt.datetime(2026, 1, 1, 12, 0)
 
@@ -47,15 +48,26 @@ def test_current_posts_ignores_arrival_order(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_merge_batch_is_idempotent_and_keeps_tombstones(spark):
-    df = spark.createDataFrame(FEED[:-1], POSTS)
-    empty = spark.createDataFrame([], POSTS).drop("ingested_at")
-    once = merge_batch(empty, df)
-    twice = merge_batch(once, df)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+def test_versioned_table_is_idempotent_folds_and_keeps_tombstones(spark, scratch):
+    rows = spark.createDataFrame(FEED[:-1], POSTS).select(*STORED_COLUMNS)
+    table = VersionedTable(f"{scratch}/t", rows.schema, "post_id", "version", fold_every=2)
+    assert table.latest(spark).count() == 0
+    table.apply(rows, 0)
+    once = table.latest(spark).collect()
+    table.apply(rows, 0)
+    assert sorted(table.latest(spark).collect()) == sorted(once)
     late = spark.createDataFrame([version(2, 1, ingest_days=30)], POSTS)
-    again = merge_batch(twice, late)
-    assert again.where("post_id = 2 and not is_deleted").count() == 0
+    for number in range(1, 6):
+        table.apply(late, number)
+    assert table.numbers(spark, folded=True) == [2, 4]
+    assert table.latest(spark).where("post_id = 2 and not is_deleted").count() == 0
+    assert table.latest(spark).count() == len(once)
+
+
+def test_rows_late_for_the_newest_applied_day_are_merged(spark, scratch):
+    early, late = spark.createDataFrame([version(1, 1)], POSTS), spark.createDataFrame([version(9, 1)], POSTS)
+    merge_daily(spark, early, f"{scratch}/t")
+    assert {r.post_id for r in merge_daily(spark, early.union(late), f"{scratch}/t").collect()} == {1, 9}
 
 
 def test_daily_merge_equals_current_posts_and_resumes(spark, scratch):
@@ -65,7 +77,7 @@ def test_daily_merge_equals_current_posts_and_resumes(spark, scratch):
     assert first.count() > 0
     final = merge_daily(spark, df, f"{scratch}/t")
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    days = spark.read.parquet(f"{scratch}/t/snapshots").select("day").distinct().count()
+    days = spark.read.parquet(f"{scratch}/t/posts").select("part").distinct().count()
     assert days == df.select(F.to_date("ingested_at")).distinct().count()
 
 
