@@ -4,7 +4,8 @@ The chosen-path join (Christiani and Pagh, 2017; Christiani, Pagh and Sivertsen,
 is the set of its five-word shingles, and in every run picks a few of them by a hash that all
 texts share, so similar texts pick common ones.  Texts with the same pick form a bucket.  A bucket
 that is too large is split again by further picks; the others are compared exactly, set against
-set.  Enough runs are made for the target recall at the threshold itself.
+set.  Enough runs are made for the target recall at the threshold itself, even for pairs whose
+common buckets are all split as often as possible.
 """
 
 from __future__ import annotations
@@ -69,6 +70,18 @@ def _picks(tokens: np.ndarray, path: int, expected: float, threshold: float) ->
     return keys if share >= 1 else keys[keys < np.uint64(int(share * 2.0**64))]
 
 
+def runs_for(target_recall: float) -> int:
+    """How many runs find a pair at the threshold with the target recall when all its buckets are split.
+
+    Such a pair has one common first pick a run on average, and ``SPLIT_PICKS`` more from it at every
+    split.  It is lost in a run if none of these chains of common picks lasts through ``MOST_SPLITS`` splits.
+    """
+    lost = 0.0
+    for _ in range(MOST_SPLITS):
+        lost = math.exp(-SPLIT_PICKS * (1 - lost))
+    return math.ceil(-math.log(1 - target_recall) / (1 - lost))
+
+
 def shingle_sets(docs: DataFrame, runs: int, threshold: float) -> DataFrame:
     """Per document with a word: doc_id, the digest of its shingle set and its first paths."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +217,7 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, target_recall: flo
     compared once and counted as often as they occur.  Null and blank texts link with nothing.
     An empty table gives an empty result; extra columns are ignored.
     """
-    runs = math.ceil(-math.log(1 - target_recall))
-    all_sets = stored(shingle_sets(docs, runs, threshold), "sets")
+    all_sets = stored(shingle_sets(docs, runs_for(target_recall), threshold), "sets")
     classes = stored(all_sets.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
     first = (all_sets.join(classes.select("rep", "copies"), F.col("doc_id") == F.col("rep"))
              .select("rep", F.explode(F.array_distinct("paths")).alias("path")))

@@ -68,8 +68,15 @@ def test_similar_texts_match_brute_force(docs, monkeypatch, largest_bucket):
     for k in links:
         assert found[k].component_id == smallest_reachable(links, k)
         assert found[k].kept == (found[k].component_id == k)
-        if largest_bucket > 2:
-            assert found[k].n_links == len(links[k])
+        assert found[k].n_links == len(links[k])
+
+
+def test_pairs_at_the_threshold_survive_splits(spark, monkeypatch):
+    monkeypatch.setattr(text_links, "LARGEST_BUCKET", 1)  # every bucket is split as often as possible
+    # Pairs with 40 of 50 shingles in common whose chains of common picks all end early in the first eight runs.
+    rows = [(2 * k + more, " ".join(f"w{k}x{i}" for i in range(44 + 10 * more))) for k in (20, 96, 160, 316, 387) for more in (0, 1)]
+    found = text_links.link_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.n_links for r in found.collect()] == [1] * len(rows)
 
 
 def test_similar_vectors_match_brute_force(spark):
