@@ -80,7 +80,7 @@ def pattern_spans(text: Column) -> Column:
         where(F.contains(text, F.lit("@")), _spans(text, EMAIL, "email", lambda m: F.lit(True))),
         where(text.rlike(r"[0-9]\.[0-9]"), _spans(text, IP, "ip", lambda m: F.forall(
             F.split(m, r"\."), lambda p: F.coalesce(p.try_cast("decimal(38,0)"), F.lit(256)) <= 255))),
-        where(text.rlike(r"[0-9][0-9\x20-]{10}[0-9]"), _spans(joined, CARD, "card", lambda m: F.length(_digits(m)).between(12, 19)
+        where(text.rlike(r"[0-9](?:[\x20-]?[0-9]){11}"), _spans(joined, CARD, "card", lambda m: F.length(_digits(m)).between(12, 19)
                                                      & F.call_function("luhn_check", _digits(m)))),
         where(F.contains(text, F.lit("+")), _spans(text, PHONE, "phone", lambda m: F.length(_digits(m)).between(9, 15))),
     ))
