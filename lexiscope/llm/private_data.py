@@ -1,8 +1,8 @@
 """Finding and masking personal data: fixed patterns, and words that give a protected value away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Masking those
-alone leaves the words that point to them: a name or project that occurs only next to one
-address still reveals it.  Following the information-theoretic view of sanitisation (Sanchez
+alone leaves the words that point to them: a name or project that occurs only together with
+one address still reveals it.  Following the information-theoretic view of sanitisation (Sanchez
 and Batet, 2016), a word's disclosure of a protected value is their pointwise mutual information
 over the corpus, as a share of the value's own information content:
 
@@ -23,7 +23,6 @@ from lexiscope.llm.storage import stored
 from lexiscope.operators.joins import checked_broadcast
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_CHARS = 60
 MIN_DOCUMENTS = 3
 MIN_DISCLOSURE = 0.9
 WORD_GAP = r"[^\p{L}]+"
@@ -95,21 +94,26 @@ def revealing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
                     min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """The words (term) whose disclosure of some protected value reaches ``min_disclosure``.
 
-    Candidate words stand within ``CONTEXT_CHARS`` of a protected value; document counts are
-    taken over the whole corpus.  A word and a value need ``min_documents`` documents in common,
-    since one shared document proves nothing.
+    Every word of a document with a protected value is a candidate, wherever it stands; document
+    counts are taken over the whole corpus.  A word and a value need ``min_documents`` documents in
+    common, since one shared document proves nothing; so rarer values are passed over.  Values that
+    occur in the same documents reveal the same words and are looked at once.
     """
-    spans = docs.select("doc_id", "text", F.explode(pattern_spans(F.col("text"))).alias("s"))
-    around = F.concat_ws(
-        " ", F.expr(f"substring(text, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, least(s.start, {CONTEXT_CHARS}))"),
-        F.expr(f"substring(text, s.end + 1, {CONTEXT_CHARS})"))
-    mentions = stored(spans.select("doc_id", F.xxhash64("s.kind", "s.value").alias("value"),
-                                   text_terms(around).alias("terms")), "mentions")
-    joint = (mentions.select("doc_id", "value", F.explode("terms").alias("term")).distinct()
+    mentions = stored(docs.select("doc_id", F.explode(pattern_spans(F.col("text"))).alias("s"))
+                      .select("doc_id", F.xxhash64("s.kind", "s.value").alias("value")).distinct(), "mentions")
+    same_documents = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"documents{k}") for k in (0, 1)]
+    values = stored(mentions.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"), *same_documents)
+                    .filter(F.col("n_value") >= min_documents)
+                    .groupBy("n_value", "documents0", "documents1").agg(F.min("value").alias("value"))
+                    .select("value", "n_value"), "values")
+    held = stored(mentions.join(checked_broadcast(values.select("value")), "value")
+                  .groupBy("doc_id").agg(F.collect_list("value").alias("values")), "held")
+    joint = (docs.join(checked_broadcast(held), "doc_id")
+             .select("values", F.explode(F.array_distinct(text_terms(F.col("text")))).alias("term"))
+             .select("term", F.explode("values").alias("value"))
              .groupBy("term", "value").agg(F.count(F.lit(1)).alias("n_joint"))
              .filter(F.col("n_joint") >= min_documents))
     joint = stored(joint, "joint")
-    values = mentions.select("doc_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     terms = (docs.select(F.explode(F.array_distinct(text_terms(F.col("text")))).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
              .join(checked_broadcast(joint.select("term").distinct()), "term", "left_semi"))

@@ -133,6 +133,7 @@ def test_private_data_is_found_and_masked(spark):
     rows = [(k, f"Write to Zanzibar desk at help@example.com or +1 (555) 010-9999. {prose(5)}") for k in range(4)]
     rows += [(9, "é 10.0.0.300 10.0.0.30 card 4111-1111 1111 1111, 4111111111111112"), (10, None), (11, "")]
     rows += [(12, "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"), (13, "4-1-1-1 1111 1111 1 1 1 1.")]
+    rows += [(14 + k, f"Quillon began. {prose(40)} Ask sales@example.org") for k in range(4)]
     rows += [(20 + k, prose(20)) for k in range(30)]
     found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
     by_id = {r.doc_id: r for r in private_data.mask_private_data(found).collect()}
@@ -140,6 +141,7 @@ def test_private_data_is_found_and_masked(spark):
     assert by_id[0].text.startswith("<TERM> ") and "<EMAIL>" in by_id[0].text and "<PHONE>" in by_id[0].text
     assert "Zanzibar" not in by_id[0].text
     assert (by_id[12].text, by_id[13].text) == ("<CARD>", "<CARD>.")
+    assert by_id[14].text.startswith("<TERM> ") and "Quillon" not in by_id[14].text  # far from the address
     assert by_id[10].text is None and by_id[11].text == "" and by_id[25].spans == []
 
 
