@@ -1,18 +1,19 @@
 """Main text of web pages by composite text density.
 
-A page is parsed into a tree.  Elements that are never part of an article (menus, forms, scripts,
-notices and the like) are left out.  For every other element the characters per tag are computed
-and lowered by the share of them that are links (Sun, Song and Liao, 2011).  The element whose
-children have the largest sum of densities is the core of the article; elements at least as dense
-as the sparsest one between it and the page's body belong to it too.  All text of the smallest
-element that holds them is the result.
+A page is parsed into a tree.  Elements that are never part of an article (menus, scripts, adverts,
+reader comments and the like) are left out.  So are forms and elements named as notices, sidebars
+and the like, but only if they hold little text, since such names also stand on what wraps a whole
+page.  For every other element the characters per tag are computed and lowered by the share of them
+that are links (Sun, Song and Liao, 2011).  The element whose children have the largest sum of
+densities is the core of the article; elements at least as dense as the sparsest one between it and
+the page's body belong to it too.  All text of the smallest element that holds them is the result.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -30,14 +31,20 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements that are never article text.
 LEFT_OUT = frozenset(
-    "head nav footer aside form menu dialog button select option svg math canvas object template audio video".split()) | RAW
-# Words in a class, id or role that mark menus, notices, adverts, sidebars and reader comments.
+    "head nav footer aside menu dialog button select option svg math canvas object template audio video".split()) | RAW
+# Words in a class, id or role that may mark menus, notices, adverts, sidebars and reader comments.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
     "notice newsletter subscribe subscription signup popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar aside footer masthead share sharing social related recommended recommendations pagination pager toolbar widget "
     "comment comments commentlist discussion disqus replies respond contentinfo complementary search login".split())
 NEVER_MARKED = frozenset("html body main article".split())
+# Whole names of adverts and reader comments, which can be longer than the article.
+NEVER_ARTICLE = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored "
+    "comment comments commentlist comment-list disqus disqus_thread replies respond".split())
+# A marked element with at most this share of the page's text is left out, if all of them together hold at most half.
+SMALL_SHARE = 0.25
 
 # An open element of the first kind ends where one of the second kind starts.
 ENDS_AT = {
@@ -56,10 +63,11 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(
 class Element:
     """A node of the tree: ``content`` holds its texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "marks", "articles")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.content = tag, parent, []
+    def __init__(self, tag: str, parent: Element | None, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.content, self.marks = tag, parent, [], marks
 
 
 def _is_left_out(tag: str, attributes: str, parents: list[Element]) -> bool:
@@ -74,13 +82,60 @@ def _is_left_out(tag: str, attributes: str, parents: list[Element]) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        elif MARKS & set(re.split(r"[^a-z]+", value)):
-            return True
     return False
 
 
+def _marks(tag: str, attributes: str) -> frozenset[str]:
+    """The names of an element that may mark it as no part of the article; a form is marked as such."""
+    marks = {"form"} if tag == "form" else set()
+    for name, *values in ATTRIBUTE.findall(attributes) if attributes and tag not in NEVER_MARKED else ():
+        if name.lower() in ("class", "id", "role"):
+            names = "".join(values).lower().split()
+            if tag == "section" and name.lower() == "id":  # the id of a section repeats its heading
+                names = NEVER_ARTICLE.intersection(names)
+            marks.update(n for n in names if n in NEVER_ARTICLE or MARKS & set(re.split(r"[^a-z]+", n)))
+    return frozenset(marks)
+
+
+def _count(elements: list[Element]) -> None:
+    """Sets the characters of every element, and how many ``article`` and ``main`` it holds or is."""
+    for e in reversed(elements):
+        children = [c for c in e.content if isinstance(c, Element) and c.tag != "hr"]
+        e.chars = sum(len(c.strip()) for c in e.content if isinstance(c, str)) + sum(c.chars for c in children)
+        e.articles = (e.tag in ("article", "main")) + sum(c.articles for c in children)
+
+
+def _without(elements: list[Element], wanted: Callable[[Element], bool], most: float) -> list[Element]:
+    """``elements`` without those that are ``wanted`` and all below them, unless these hold over ``most`` characters."""
+    outer, gone = set(), set()
+    for e in elements:
+        if e.parent in gone:
+            gone.add(e)
+        elif e.marks and wanted(e):
+            outer.add(e)
+            gone.add(e)
+    if not outer or sum(e.chars for e in outer) > most:
+        return elements
+    for parent in {e.parent for e in outer}:
+        parent.content = [c for c in parent.content if c not in outer]
+    return [e for e in elements if e not in gone]
+
+
+def without_marked(elements: list[Element]) -> list[Element]:
+    """The elements without adverts and reader comments, and without other marked ones that hold little text and no article."""
+    if not any(e.marks for e in elements):
+        return elements
+    page = elements[0]
+    _count(elements)
+    # Comments may be articles of their own, but never all that the page has.
+    elements = _without(elements, lambda e: bool(e.marks & NEVER_ARTICLE) and (not e.articles or e.articles < page.articles),
+                        page.chars - 1)
+    _count(elements)
+    return _without(elements, lambda e: not e.articles and e.chars <= SMALL_SHARE * page.chars, page.chars / 2)
+
+
 def parse(html: str) -> list[Element]:
-    """The elements of a page in page order, the root first, without those left out."""
+    """The elements of a page in page order, the root first, without those that are never article text."""
     root = Element("html", None)
     elements, stack = [root], [root]
     skipped_tags: list[str] = []  # open elements from one that is left out on
@@ -138,7 +193,7 @@ def parse(html: str) -> list[Element]:
             if not attributes.endswith("/"):
                 skipped_tags.append(tag)
         else:
-            child = Element(tag, stack[-1])
+            child = Element(tag, stack[-1], _marks(tag, attributes))
             stack[-1].content.append(child)
             elements.append(child)
             stack.append(child)
@@ -215,7 +270,7 @@ def block_text(element: Element) -> str:
 
 
 def main_text(html: str) -> str:
-    return block_text(article(parse(html)))
+    return block_text(article(without_marked(parse(html))))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

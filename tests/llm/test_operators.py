@@ -193,6 +193,13 @@ def test_pieces_equal_the_library_and_decode(docs):
      "<div class='cookie-notice'>ok?</div><footer>end</footer>", "Title\nOne two three.\nFour five é"),
     ("<main><p>Text.</p><ul><li>a<li>b</ul><form>no</form><section id=comments><p>A long reader comment.</p></section></main>",
      "Text.\na\nb"),
+    ("<div class='layout has-sidebar'><p>One long paragraph.</p><p>And another.</p></div>", "One long paragraph.\nAnd another."),
+    ("<form><div class=widget><article><p>Text of the article.</p></article></div></form>", "Text of the article."),
+    ("<article><p>Our results are these.</p><section id=discussion><p>They are new.</p></section></article>",
+     "Our results are these.\nThey are new."),
+    ("<p class=widget-text>One.</p><p class=widget-text>Two.</p><p class=widget-text>Three.</p><p class=widget-text>Four.</p>"
+     "<p class=widget-text>Five.</p>", "One.\nTwo.\nThree.\nFour.\nFive."),
+    ("<article><p>Short.</p><div class=ad>A longer advert.</div></article>", "Short."),
     ("<script>var t='</p>'</script><p>a<!-- <p>x --> b", "a b"),
 ])
 def test_main_text(html, text):
