@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm import language, licences, packing, page_text, pieces, private_data, quality, text_links, vector_links
+from lexiscope.llm import (filter_audit, language, licences, line_dedup, packing, page_text, pieces, private_data, quality,
+                           text_links, vector_links)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,15 @@ def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None
     decoded = pieces.decode_pieces(encoded, content)
     return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, step by step, in each order of applying them."""
+    failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(failed, read_table(spark, data_dir, "labels"))
+
+
+def lines_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to others that share them, and the digest of the text that stays."""
+    texts = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return texts.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
