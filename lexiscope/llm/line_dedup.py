@@ -178,4 +178,5 @@ def dedup_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_
     texts = docs.select("doc_id", "text")
     lines = stored(texts.mapInArrow(keys, "doc_id long, high long, low long"), "lines")
     gone = stored(shared_lines(lines, min_docs).groupBy("doc_id").agg(F.collect_set("low").alias("gone")), "dropped_lines")
-    return texts.join(gone, "doc_id", "left").mapInArrow(clean, "doc_id long, text string, n_lines long, n_dropped long")
+    # The lists of dropped lines grow with the documents, so they are never broadcast.
+    return texts.join(gone.hint("merge"), "doc_id", "left").mapInArrow(clean, "doc_id long, text string, n_lines long, n_dropped long")

@@ -3,8 +3,8 @@
 The chosen-path join (Christiani and Pagh, 2017; Christiani, Pagh and Sivertsen, 2018): each text
 is the set of its five-word shingles, and in every run picks a few of them by a hash that all
 texts share, so similar texts pick common ones.  Texts with the same pick form a bucket.  A bucket
-that is too large is split again by further picks; the others are compared exactly, set against
-set.  Enough runs are made for the target recall at the threshold itself, even for pairs whose
+that is too large is split again by further picks.  In the others, short sketches tell which sets
+may be similar, and only these are sent there and compared exactly, set against set.  Enough runs are made for the target recall at the threshold itself, even for pairs whose
 common buckets are all split as often as possible.
 """
 
@@ -18,14 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lexiscope.llm.components import connected_components, local_components
 from lexiscope.llm.storage import stored
 from lexiscope.llm.words import numbered, text_chunks
-from lexiscope.operators.joins import checked_broadcast
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,6 +34,11 @@ MOST_SPLITS = 6
 SPLIT_PICKS = 1.5  # expected common picks of a pair at the threshold when a bucket is split
 BLOCK = 512
 COLUMNS = 4096
+SKETCH_BITS = 512
+SKETCH_SLACK = 6.0  # standard deviations below the equal bits that a pair at the threshold has on average
+MARKS = 1 << 20
+
+_SEEDS = np.random.default_rng(1).integers(0, 2**32, SKETCH_BITS, np.uint32) | np.uint32(1)
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
                 np.uint64)
@@ -70,6 +74,15 @@ def _picks(tokens: np.ndarray, path: int, expected: float, threshold: float) ->
     return keys if share >= 1 else keys[keys < np.uint64(int(share * 2.0**64))]
 
 
+def _sketch(tokens: np.ndarray) -> bytes:
+    """One bit of the smallest token under each of ``SKETCH_BITS`` hashes; a share of (1 + similarity) / 2 is equal."""
+    short = (tokens >> np.uint64(32)).astype(np.uint32)
+    least = np.full(SKETCH_BITS, 2**32 - 1, np.uint32)
+    for at in range(0, len(short), BLOCK):
+        np.minimum(least, (short[at:at + BLOCK, None] * _SEEDS).min(0), out=least)
+    return np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes()
+
+
 def runs_for(target_recall: float) -> int:
     """How many runs find a pair at the threshold with the target recall when all its buckets are split.
 
@@ -83,25 +96,28 @@ def runs_for(target_recall: float) -> int:
 
 
 def shingle_sets(docs: DataFrame, runs: int, threshold: float) -> DataFrame:
-    """Per document with a word: doc_id, the digest of its shingle set and its first paths."""
+    """Per document with a word: doc_id, the digest, size and sketch of its shingle set and its first paths."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = []
             for doc_id, tokens in zip(chunk.column("doc_id").to_pylist(), _shingles(chunk.column("text"))):
                 if len(tokens):
                     paths = np.concatenate([_picks(tokens, run, 1.0, threshold) for run in range(runs)])
-                    rows.append((doc_id, xxhash.xxh3_128_digest(tokens.tobytes()), paths.view(np.int64)))
-            columns = list(zip(*rows)) or [[], [], []]
-            yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),
-                                   pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "digest", "paths"])
+                    rows.append((doc_id, xxhash.xxh3_128_digest(tokens.tobytes()), paths.view(np.int64), len(tokens),
+                                 _sketch(tokens)))
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, kinds)],
+                                  ["doc_id", "digest", "paths", "n_tokens", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, digest binary, paths array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sets, "doc_id long, digest binary, paths array<long>, n_tokens long, sketch binary")
 
 
 def with_tokens(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (one row per rep) with ``tokens``, the packed 32-bit hashes of the shingles of that document.
 
-    Only the few texts that share a bucket are read this way, so their sets needn't be kept for all.
+    Only few texts are read this way, so their sets needn't be kept for all.  Most of the others are left
+    out by a hash of the id, of which there are at most ``MARKS`` values, before the texts are shuffled.
     """
     names = wanted.columns
 
@@ -111,7 +127,12 @@ def with_tokens(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in names), pa.array(tokens, pa.binary())],
                                              [*names, "tokens"])
 
-    texts = docs.select("doc_id", "text").join(checked_broadcast(wanted), F.col("doc_id") == F.col("rep"))
+    def mark(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MARKS)).alias("mark")
+
+    texts = (docs.select("doc_id", "text", mark("doc_id"))
+             .join(F.broadcast(wanted.select(mark("rep")).distinct()), "mark", "left_semi")
+             .join(wanted.hint("merge"), F.col("doc_id") == F.col("rep")))
     return texts.select(*names, "text").mapInArrow(add, StructType([*wanted.schema, StructField("tokens", BinaryType())]))
 
 
@@ -166,6 +187,22 @@ def _overlaps(rows: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _likely(rows: pa.Table, between: bool, threshold: float) -> np.ndarray:
+    """Which rows of one bucket have a partner that their sketches and sizes don't rule out."""
+    n, part = rows.column("n_tokens").to_numpy(), rows.column("part").to_numpy()
+    bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(n), -1)
+    share = (1 + threshold) / 2
+    least = SKETCH_BITS * share - SKETCH_SLACK * math.sqrt(SKETCH_BITS * share * (1 - share))
+    different = np.zeros((len(n), len(n)), np.uint16)
+    for lane in bits.T:
+        different += np.bitwise_count(lane[:, None] ^ lane[None, :])
+    near = (SKETCH_BITS - different >= least) & (np.minimum.outer(n, n) >= threshold * np.maximum.outer(n, n) - 1)
+    np.fill_diagonal(near, False)
+    if between:
+        near &= part[:, None] != part[None, :]
+    return near.any(0)
+
+
 def _compare(path: int, low: int, high: int, rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rep, smallest rep it is joined to, links) of the rows of one bucket that have links.
 
@@ -219,29 +256,37 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, target_recall: flo
     """
     all_sets = stored(shingle_sets(docs, runs_for(target_recall), threshold), "sets")
     classes = stored(all_sets.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
-    first = (all_sets.join(classes.select("rep", "copies"), F.col("doc_id") == F.col("rep"))
-             .select("rep", F.explode(F.array_distinct("paths")).alias("path")))
-    shared = buckets(docs, first, threshold)
-    met = stored(shared.groupBy("rep").agg(F.sort_array(F.collect_set(F.struct("path", "size"))).alias("met"))
-                 .join(classes.select("rep", "copies"), "rep"), "met")
-    parts = F.ceil(F.col("m.size") / BLOCK).cast("int")
+    sets = all_sets.drop("digest").join(classes.select("rep", "copies"), F.col("doc_id") == F.col("rep"))
+    shared = stored(buckets(docs, sets.select("rep", F.explode(F.array_distinct("paths")).alias("path")), threshold), "shared")
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
     dealt = (
-        with_tokens(docs, met)
-        .select("rep", "copies", "tokens", F.col("met.path").alias("paths"), F.explode("met").alias("m"))
+        shared.join(sets.select("rep", "n_tokens", "sketch"), "rep")
         .withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("rep", "copies", "tokens", "paths", "part", F.col("m.path").alias("path"),
+        .select("rep", "n_tokens", "sketch", "part", "path",
                 F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     keys = ["path", "low", "high"]
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, low, high), rows in _whole_groups(batches, keys):
+            rows = rows.filter(pa.array(_likely(rows, low != high, threshold)))
+            yield from rows.select(["rep", "part", *keys]).to_batches()
+
+    likely = stored(dealt.repartition(*keys).sortWithinPartitions(*keys)
+                    .mapInArrow(sift, "rep long, part int, path long, low int, high int"), "likely")
+    cells = likely.groupBy("rep").agg(F.collect_list(F.struct("part", *keys)).alias("cells"))
+    paths = shared.join(cells.select("rep"), "rep", "left_semi").groupBy("rep").agg(F.collect_set("path").alias("paths"))
+    met = stored(cells.join(paths, "rep").join(classes.select("rep", "copies"), "rep"), "met")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (path, low, high), rows in _whole_groups(batches, keys):
             node, other, links = _compare(path, low, high, rows, threshold)
             if len(node):
                 yield pa.record_batch({"node": node, "other": other, "links": links})
 
-    found = stored(dealt.repartition(*keys).sortWithinPartitions(*keys)
+    found = stored(with_tokens(docs, met).select("rep", "copies", "tokens", "paths", F.explode("cells").alias("cell"))
+                   .select("rep", "copies", "tokens", "paths", "cell.*").repartition(*keys).sortWithinPartitions(*keys)
                    .mapInArrow(compare, "node long, other long, links long"), "found")
     components = connected_components(found)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
