@@ -67,17 +67,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_network(texts: list[str], languages: list[str], seed: int = 7) -> ByteNetwork:
-    """A network fitted to ``texts`` and their ``languages`` with Adam; equal input gives an equal network."""
+def train_network(windows: list[bytes], languages: list[str], seed: int = 7) -> ByteNetwork:
+    """A network fitted to ``windows`` and their ``languages`` with Adam; equal input gives an equal network."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
-    windows, labels = [], []
-    for text, language in zip(texts, languages):
-        own = _windows(text.encode())
-        own = own[rng.permutation(len(own))[:WINDOWS_PER_TEXT]]
-        windows.append(own)
-        labels += [names.index(language)] * len(own)
-    data, target = np.concatenate(windows), np.array(labels)
+    data = np.stack([np.frombuffer(w, np.uint8) for w in windows])
+    target = np.array([names.index(language) for language in languages])
     width, n = max(WIDTHS), len(WIDTHS) * FILTERS
     open_part = np.concatenate([np.repeat(np.arange(width) < w, EMBEDDING)[:, None] * np.ones((1, FILTERS)) for w in WIDTHS], axis=1)
     net = ByteNetwork(
@@ -113,22 +108,37 @@ def train_network(texts: list[str], languages: list[str], seed: int = 7) -> Byte
     return net
 
 
-def labelled_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """Up to ``texts_per_language`` rows (text, lang) of each language, chosen by a hash of the text."""
+def labelled_windows(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """Rows (lang, window) to learn from: of up to ``texts_per_language`` texts of each language, chosen by a hash.
+
+    Only hashes are ranked; then each chosen text gives up to ``WINDOWS_PER_TEXT`` windows of its bytes.
+    """
     some = docs.select("lang", "text", F.xxhash64("text").alias("h")).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    return (some.withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-            .filter(F.col("k") <= texts_per_language).select("text", "lang"))
+    ranked = some.select("lang", "h").distinct().withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+    chosen = ranked.filter(F.col("k") <= texts_per_language).select("lang", "h")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, windows = [], []
+            for lang, text, h in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "h"))):
+                own = _windows(text.encode())
+                own = own[np.random.default_rng(h % 2**64).permutation(len(own))[:WINDOWS_PER_TEXT]]
+                names += [lang] * len(own)
+                windows += [w.tobytes() for w in own]
+            yield pa.record_batch({"lang": pa.array(names, pa.string()), "window": pa.array(windows, pa.binary())})
+
+    return some.join(F.broadcast(chosen), ["lang", "h"]).mapInArrow(cut, "lang string, window binary").distinct()
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` (text, ...) with ``lang_pred`` and its probability ``score``, from whole texts alone.
 
-    The network learns from ``labelled`` (text, lang), of which ``labelled_sample`` bounds the rows.
+    The network learns from ``labelled`` (text, lang), of which ``labelled_windows`` bounds the rows.
     A text that is null or has no letter gets ``und`` and 0, as does every text when nothing is
     labelled.  Equal texts get equal predictions.  Columns with the names of the new ones are replaced.
     """
-    sample = labelled_sample(labelled).orderBy("lang", F.xxhash64("text"), "text").toPandas()
-    net = train_network(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
+    sample = labelled_windows(labelled).toPandas().sort_values(["lang", "window"])
+    net = train_network(sample["window"].tolist(), sample["lang"].tolist()) if len(sample) else None
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

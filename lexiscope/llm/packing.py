@@ -29,7 +29,8 @@ WINDOW = 1024
 END_TOKEN = 0
 STEP = 64  # distance between the second lengths that are tried in a combination of three
 ROUNDS = 400
-RANKED_TOGETHER = 256
+RANKED_TOGETHER = 4096
+LONGEST_FAST = 50_000  # characters; tiktoken gives up on very long runs of white space
 
 # How byte-level BPE cuts text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -47,21 +48,26 @@ def _byte_characters() -> dict[str, int]:
 def _encoder(tokenizer: str) -> UnitEncoder:
     """An encoder for a tokenizer file, kept by the worker process for its next tasks.
 
-    A vocabulary whose ids follow the order of its merges gives the same ids in tiktoken, which is
-    several times faster; any other file is left to tokenizers.
+    A plain byte-level vocabulary whose ids follow the order of its merges gives the same ids in tiktoken,
+    which is several times faster; any other file, and every very long unit, is left to tokenizers.
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = json.load(file)
     vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
     joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
     special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-    if [vocabulary.get(m) for m in joined] != list(range(256, 256 + len(joined))):
-        bpe = Tokenizer.from_file(tokenizer)
+    cutting = content.get("pre_tokenizer") or {}
+    plain = (content.get("normalizer") is None and cutting.get("type") == "ByteLevel"
+             and not cutting.get("add_prefix_space") and cutting.get("use_regex", True))
+    bpe = Tokenizer.from_file(tokenizer)
+    if not plain or [vocabulary.get(m) for m in joined] != list(range(256, 256 + len(joined))):
         return UnitEncoder(lambda units: (e.ids for e in bpe.encode_batch(units, add_special_tokens=False)))
     as_bytes = _byte_characters()
     ranks = {bytes(as_bytes[c] for c in t): k for t, k in vocabulary.items() if t not in special}
     fast = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return UnitEncoder(lambda units: (fast.encode(u, allowed_special="all") for u in units))
+    return UnitEncoder(lambda units: (
+        fast.encode(u, allowed_special="all") if len(u) <= LONGEST_FAST else bpe.encode(u, add_special_tokens=False).ids
+        for u in units))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A page is parsed into a tree.  Elements that are never part of an article (menus, scripts, adverts,
 reader comments and the like) are left out.  So are forms and elements named as notices, sidebars
-and the like, but only if they hold little text, since such names also stand on what wraps a whole
-page.  For every other element the characters per tag are computed and lowered by the share of them
+and the like, unless the structure of the page shows that they wrap the article, since such names also
+stand on what holds a whole page.  For every other element the characters per tag are computed and lowered by the share of them
 that are links (Sun, Song and Liao, 2011).  The element whose children have the largest sum of
 densities is the core of the article; elements at least as dense as the sparsest one between it and
 the page's body belong to it too.  All text of the smallest element that holds them is the result.
@@ -43,8 +43,8 @@ NEVER_MARKED = frozenset("html body main article".split())
 NEVER_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising sponsored "
     "comment comments commentlist comment-list disqus disqus_thread replies respond".split())
-# A marked element with at most this share of the page's text is left out, if all of them together hold at most half.
-SMALL_SHARE = 0.25
+# Elements nested deeper than this hang from the last element that isn't, as in browsers.
+MOST_NESTED = 512
 
 # An open element of the first kind ends where one of the second kind starts.
 ENDS_AT = {
@@ -53,10 +53,11 @@ ENDS_AT = {
     "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"},
 }
 SCOPES = frozenset("ul ol dl table select html body".split())
+CLOSING = BLOCKS | frozenset(t for tags in ENDS_AT.values() for t in tags)
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 
@@ -64,7 +65,7 @@ class Element:
     """A node of the tree: ``content`` holds its texts and elements in page order."""
 
     __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total",
-                 "marks", "articles")
+                 "marks", "articles", "titles", "dense")
 
     def __init__(self, tag: str, parent: Element | None, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.content, self.marks = tag, parent, [], marks
@@ -98,15 +99,16 @@ def _marks(tag: str, attributes: str) -> frozenset[str]:
 
 
 def _count(elements: list[Element]) -> None:
-    """Sets the characters of every element, and how many ``article`` and ``main`` it holds or is."""
+    """Sets the characters of every element, how many ``article`` and ``main`` it holds or is, and how many ``h1``."""
     for e in reversed(elements):
         children = [c for c in e.content if isinstance(c, Element) and c.tag != "hr"]
         e.chars = sum(len(c.strip()) for c in e.content if isinstance(c, str)) + sum(c.chars for c in children)
         e.articles = (e.tag in ("article", "main")) + sum(c.articles for c in children)
+        e.titles = (e.tag == "h1") + sum(c.titles for c in children)
 
 
-def _without(elements: list[Element], wanted: Callable[[Element], bool], most: float) -> list[Element]:
-    """``elements`` without those that are ``wanted`` and all below them, unless these hold over ``most`` characters."""
+def _without(elements: list[Element], wanted: Callable[[Element], bool]) -> list[Element]:
+    """``elements`` without those that are ``wanted`` and all below them, unless these hold all text of the page."""
     outer, gone = set(), set()
     for e in elements:
         if e.parent in gone:
@@ -114,7 +116,7 @@ def _without(elements: list[Element], wanted: Callable[[Element], bool], most: f
         elif e.marks and wanted(e):
             outer.add(e)
             gone.add(e)
-    if not outer or sum(e.chars for e in outer) > most:
+    if not outer or sum(e.chars for e in outer) >= elements[0].chars:
         return elements
     for parent in {e.parent for e in outer}:
         parent.content = [c for c in parent.content if c not in outer]
@@ -122,16 +124,23 @@ def _without(elements: list[Element], wanted: Callable[[Element], bool], most: f
 
 
 def without_marked(elements: list[Element]) -> list[Element]:
-    """The elements without adverts and reader comments, and without other marked ones that hold little text and no article."""
+    """The elements without marked ones that don't wrap the article.
+
+    What holds an ``article``, a ``main`` or the page's title (``h1``) wraps it, and so does a form around the
+    densest element, for fields have little text.  Adverts and reader comments may be articles of their own
+    or have titles, but never are all articles of a page.
+    """
     if not any(e.marks for e in elements):
         return elements
     page = elements[0]
     _count(elements)
-    # Comments may be articles of their own, but never all that the page has.
-    elements = _without(elements, lambda e: bool(e.marks & NEVER_ARTICLE) and (not e.articles or e.articles < page.articles),
-                        page.chars - 1)
+    elements = _without(elements, lambda e: bool(e.marks & NEVER_ARTICLE) and (not e.articles or e.articles < page.articles))
     _count(elements)
-    return _without(elements, lambda e: not e.articles and e.chars <= SMALL_SHARE * page.chars, page.chars / 2)
+    around: set[Element] = set()
+    if any(e.marks == {"form"} for e in elements):
+        measure(elements)
+        around.update(_path(max(elements, key=lambda e: e.total)))
+    return _without(elements, lambda e: not e.articles and not e.titles and not (e.marks == {"form"} and e in around))
 
 
 def parse(html: str) -> list[Element]:
@@ -139,18 +148,20 @@ def parse(html: str) -> list[Element]:
     root = Element("html", None)
     elements, stack = [root], [root]
     skipped_tags: list[str] = []  # open elements from one that is left out on
-    at = 0
+    at, last = 0, html.rfind(">") + 1  # no markup is complete after the last one
 
     def add_text(text: str) -> None:
         if text and not skipped_tags:
             stack[-1].content.append(unescape(text))
 
-    while markup := MARKUP.search(html, at):
+    while markup := MARKUP.search(html, at, last):
         add_text(html[at:markup.start()])
         at = markup.end()
         end, name, attributes = markup.group(1, 2, 3) if markup.group(2) else markup.group(4, 5, 6)
         if not name:
-            if markup[0].startswith("<![CDATA["):
+            if at == last and markup[0].startswith("<!--") and not markup[0].endswith("-->"):
+                at = len(html)  # a comment that is never closed
+            elif markup[0].startswith("<![CDATA["):
                 add_text(markup[0][9:].removesuffix("]]>").replace("&", "&amp;"))
             continue
         tag = name.lower()
@@ -162,7 +173,7 @@ def parse(html: str) -> list[Element]:
             if end and tag in skipped_tags:
                 while skipped_tags.pop() != tag:
                     pass
-            elif not end and tag not in VOID and not attributes.endswith("/"):
+            elif not end and tag not in VOID and not attributes.endswith("/") and len(skipped_tags) < MOST_NESTED:
                 skipped_tags.append(tag)
             elif end and tag in ("body", "html", "article", "main") and any(e.tag == tag for e in stack):
                 skipped_tags.clear()  # the element that was left out was never closed
@@ -177,7 +188,7 @@ def parse(html: str) -> list[Element]:
             continue
         if tag in ("html", "body") and any(e.tag == "body" for e in stack):
             continue
-        for k in range(len(stack) - 1, 0, -1):
+        for k in range(len(stack) - 1, 0, -1) if tag in CLOSING else ():
             open_tag = stack[k].tag
             if open_tag == "p" and tag in BLOCKS or tag in ENDS_AT.get(open_tag, ()):
                 del stack[k:]
@@ -193,11 +204,13 @@ def parse(html: str) -> list[Element]:
             if not attributes.endswith("/"):
                 skipped_tags.append(tag)
         else:
+            if len(stack) > MOST_NESTED:
+                stack.pop()
             child = Element(tag, stack[-1], _marks(tag, attributes))
             stack[-1].content.append(child)
             elements.append(child)
             stack.append(child)
-    add_text(html[at:])
+    add_text(html[at:].partition("<!--")[0])
     return elements
 
 
@@ -233,14 +246,14 @@ def article(elements: list[Element]) -> Element:
     """
     measure(elements)
     core = max(elements, key=lambda e: e.total)
-    path = _path(core)
+    path = dict.fromkeys(_path(core))
     threshold = min(e.density for e in path)
-    common = path
-    for e in elements:
-        if e.chars and e.density >= threshold and e.density > 0 and e not in path:
-            other = _path(e)
-            common = [a for a, b in zip(common, other[:-1]) if a is b]
-    return next((e for tag in ("article", "main") for e in reversed(common) if e.tag == tag), common[-1])
+    for e in reversed(elements):  # how many dense elements lie below each one
+        below = sum(c.dense + (c.chars > 0 and c.density >= threshold and c.density > 0 and c not in path)
+                    for c in e.content if isinstance(c, Element) and c.tag != "hr")
+        e.dense = below
+    around = [e for e in path if e.dense == elements[0].dense]
+    return next((e for tag in ("article", "main") for e in reversed(around) if e.tag == tag), around[-1])
 
 
 def block_text(element: Element) -> str:

@@ -16,8 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document; documents labelled good are the trusted text."""
-    trusted = read_table(spark, data_dir, "labels").filter("quality = 1")
+    """Quality measures and verdict of every document; those labelled good and not toxic are the trusted text."""
+    trusted = read_table(spark, data_dir, "labels").filter("quality = 1 AND NOT toxic <=> 1")
     judged = quality.quality_rules(read_table(spark, data_dir, "documents"), trusted)
     return judged.select("doc_id", *quality.MEASURES)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,13 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One row (rep, copies, vector) per distinct usable vector of ``vectors`` (vec_id, embedding).
 
-    Usable vectors have finite components, not all zero, and the most common length.
+    Usable vectors have finite components, not all zero.
     """
     good = vectors.select("vec_id", F.col("embedding").alias("vector")).filter(
         F.col("vector").isNotNull() & (F.size("vector") > 0)
         & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN sorts above infinity
         & F.exists("vector", lambda x: x != 0))
-    sizes = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return (good.filter(F.size("vector") == (sizes["n"] if sizes else 0))
-            .groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
+    return good.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
 
 
 def principal_axes(distinct: DataFrame, axes: int = AXES) -> np.ndarray:
@@ -142,20 +141,9 @@ def _join_intervals(a: np.ndarray, b: np.ndarray, place_a: np.ndarray, place_b:
         yield i + a0, j + b0
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """One row per row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id, kept.
-
-    ``n_links`` counts the other vectors with a cosine of at least ``threshold``; ``component_id`` is
-    the smallest vec_id reachable by such links, and ``kept`` marks the one row to keep of each
-    component.  Equal vectors are compared once and counted as often as they occur.  A vector that
-    is null, empty, zero, holds null or non-finite components, or has another length than most,
-    links with nothing.  An empty table gives an empty result; extra columns are ignored.
-    """
+def _links(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Rows (node, other, links) of the linked vectors among ``distinct`` ones of one length."""
     epsilon = math.sqrt(2 - 2 * threshold)
-    distinct = stored(usable_vectors(vectors), "vectors")
-    if distinct.isEmpty():
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
     ordered = stored(grid_order(distinct, epsilon), "intervals")
     pairs = near_intervals(ordered, epsilon)
     sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("interval"))
@@ -180,8 +168,24 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         some = links > 0
         return pa.table({"node": rep[some], "other": least[root][some], "links": links[some].astype(np.int64)})
 
-    links = stored(ordered.join(sides, "interval").groupBy("low", "high").applyInArrow(
+    return stored(ordered.join(sides, "interval").groupBy("low", "high").applyInArrow(
         compare, "node long, other long, links long"), "found")
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """One row per row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id, kept.
+
+    ``n_links`` counts the other vectors with a cosine of at least ``threshold``; ``component_id`` is
+    the smallest vec_id reachable by such links, and ``kept`` marks the one row to keep of each
+    component.  Equal vectors are compared once and counted as often as they occur.  Vectors of
+    different lengths never link, so each length is joined by itself.  A vector that is null, empty,
+    zero, or holds null or non-finite components links with nothing.  An empty table gives an empty
+    result; extra columns are ignored.
+    """
+    distinct = stored(usable_vectors(vectors), "vectors")
+    sizes = distinct.groupBy(F.size("vector").alias("n")).count().filter("count > 1").orderBy("n").collect()
+    links = reduce(DataFrame.union, [_links(distinct.filter(F.size("vector") == row["n"]), threshold) for row in sizes],
+                   vectors.sparkSession.createDataFrame([], "node long, other long, links long"))
     components = connected_components(links)
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (distinct.join(counts, distinct["rep"] == counts["node"], "left").drop("node")
