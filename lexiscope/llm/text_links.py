@@ -188,7 +188,10 @@ def _overlaps(rows: list[np.ndarray]) -> np.ndarray:
 
 
 def _likely(rows: pa.Table, between: bool, threshold: float) -> np.ndarray:
-    """Which rows of one bucket have a partner that their sketches and sizes don't rule out."""
+    """Which rows of one bucket have a partner to compare here that their sketches and sizes don't rule out.
+
+    A pair of texts can meet in several buckets; it is compared in that of the smallest common path.
+    """
     n, part = rows.column("n_tokens").to_numpy(), rows.column("part").to_numpy()
     bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(n), -1)
     share = (1 + threshold) / 2
@@ -200,19 +203,18 @@ def _likely(rows: pa.Table, between: bool, threshold: float) -> np.ndarray:
     np.fill_diagonal(near, False)
     if between:
         near &= part[:, None] != part[None, :]
+    if near.any():
+        near &= _overlaps([np.asarray(p) for p in rows.column("earlier").to_pylist()]) == 0
     return near.any(0)
 
 
-def _compare(path: int, low: int, high: int, rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(rep, smallest rep it is joined to, links) of the rows of one bucket that have links.
-
-    A pair of texts can meet in several buckets; it counts in that of the smallest common path.
-    """
+def _compare(between: bool, rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rep, smallest rep it is joined to, links) of the rows of one bucket that have links."""
     rep, copies, part = (rows.column(c).to_numpy() for c in ("rep", "copies", "part"))
     tokens = [np.frombuffer(t, np.uint32) for t in rows.column("tokens").to_pylist()]
-    before = [p[p < path] for p in (np.asarray(p) for p in rows.column("paths").to_pylist())]
-    pairs = np.triu(np.ones((len(rep), len(rep)), bool), 1) & (_overlaps(before) == 0)
-    if low != high:
+    earlier = [np.asarray(p) for p in rows.column("earlier").to_pylist()]
+    pairs = np.triu(np.ones((len(rep), len(rep)), bool), 1) & (_overlaps(earlier) == 0)
+    if between:
         pairs &= part[:, None] != part[None, :]
     if not pairs.any():
         return rep[:0], rep[:0], copies[:0]
@@ -257,36 +259,37 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, target_recall: flo
     all_sets = stored(shingle_sets(docs, runs_for(target_recall), threshold), "sets")
     classes = stored(all_sets.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
     sets = all_sets.drop("digest").join(classes.select("rep", "copies"), F.col("doc_id") == F.col("rep"))
-    shared = stored(buckets(docs, sets.select("rep", F.explode(F.array_distinct("paths")).alias("path")), threshold), "shared")
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    shared = buckets(docs, sets.select("rep", F.explode(F.array_distinct("paths")).alias("path")), threshold)
+    met = shared.groupBy("rep").agg(F.sort_array(F.collect_set(F.struct("path", "size"))).alias("met"))
+    parts = F.ceil(F.col("m.size") / BLOCK).cast("int")
+    keys = ["path", "low", "high"]
     dealt = (
-        shared.join(sets.select("rep", "n_tokens", "sketch"), "rep")
+        met.join(sets.select("rep", "copies", "n_tokens", "sketch"), "rep")
+        .select("*", F.posexplode("met").alias("at", "m"))
         .withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("rep", "n_tokens", "sketch", "part", "path",
-                F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("rep", "copies", "n_tokens", "sketch", "part", F.slice("met.path", F.lit(1), F.col("at")).alias("earlier"),
+                F.col("m.path").alias("path"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
-    keys = ["path", "low", "high"]
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, low, high), rows in _whole_groups(batches, keys):
             rows = rows.filter(pa.array(_likely(rows, low != high, threshold)))
-            yield from rows.select(["rep", "part", *keys]).to_batches()
+            yield from rows.select(["rep", "copies", "part", "earlier", *keys]).to_batches()
 
-    likely = stored(dealt.repartition(*keys).sortWithinPartitions(*keys)
-                    .mapInArrow(sift, "rep long, part int, path long, low int, high int"), "likely")
-    cells = likely.groupBy("rep").agg(F.collect_list(F.struct("part", *keys)).alias("cells"))
-    paths = shared.join(cells.select("rep"), "rep", "left_semi").groupBy("rep").agg(F.collect_set("path").alias("paths"))
-    met = stored(cells.join(paths, "rep").join(classes.select("rep", "copies"), "rep"), "met")
+    likely = stored(
+        dealt.repartition(*keys).sortWithinPartitions(*keys)
+        .mapInArrow(sift, "rep long, copies long, part int, earlier array<long>, path long, low int, high int")
+        .groupBy("rep", "copies").agg(F.collect_list(F.struct("part", "earlier", *keys)).alias("cells")), "likely")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (path, low, high), rows in _whole_groups(batches, keys):
-            node, other, links = _compare(path, low, high, rows, threshold)
+        for (_, low, high), rows in _whole_groups(batches, keys):
+            node, other, links = _compare(low != high, rows, threshold)
             if len(node):
                 yield pa.record_batch({"node": node, "other": other, "links": links})
 
-    found = stored(with_tokens(docs, met).select("rep", "copies", "tokens", "paths", F.explode("cells").alias("cell"))
-                   .select("rep", "copies", "tokens", "paths", "cell.*").repartition(*keys).sortWithinPartitions(*keys)
+    found = stored(with_tokens(docs, likely).select("rep", "copies", "tokens", F.explode("cells").alias("cell"))
+                   .select("rep", "copies", "tokens", "cell.*").repartition(*keys).sortWithinPartitions(*keys)
                    .mapInArrow(compare, "node long, other long, links long"), "found")
     components = connected_components(found)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -66,7 +66,7 @@ def test_sketches_keep_pairs_at_the_threshold():
         # Changing the last ninth leaves a similarity of 0.8 between the sets of shingles.
         other = words[: round(n * 8 / 9)] + [f"v{draw.random()}" for _ in range(n - round(n * 8 / 9))]
         sets = list(_shingles(pa.array([" ".join(words), " ".join(other), " ".join(f"u{k}" for k in range(n))])))
-        rows = pa.table({"n_tokens": [len(s) for s in sets], "part": [0, 0, 0], "sketch": [_sketch(s) for s in sets]})
+        rows = pa.table({"n_tokens": [len(s) for s in sets], "part": [0, 0, 0], "earlier": [[], [], []], "sketch": [_sketch(s) for s in sets]})
         common = len(set(sets[0]) & set(sets[1])) / len(set(sets[0]) | set(sets[1]))
         assert _likely(rows, False, common).tolist() == [True, True, False]
 
