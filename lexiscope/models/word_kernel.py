@@ -1,9 +1,9 @@
-"""Radial-kernel least-squares SVM over (word, weight) rows, solved exactly per word.
+"""Radial-kernel least-squares SVM over rows of a word and numbers, solved exactly per word.
 
-A row is a one-hot word and a scaled weight ``t``.  Two one-hot words are at
+A row is a one-hot word and one or more scaled numbers ``t``.  Two one-hot words are at
 squared distance 2 unless equal, so the radial kernel factors as
 
-    k = exp(-g (t - t')^2) * (exp(-2g) + (1 - exp(-2g)) [w = w'])
+    k = exp(-g |t - t'|^2) * (exp(-2g) + (1 - exp(-2g)) [w = w'])
 
 and its feature map is ``[a z(t), b onehot(w) (x) z(t)]`` with ``z`` random
 Fourier features of ``t``, ``a = sqrt(exp(-2g))`` and ``b = sqrt(1 - exp(-2g))``.
@@ -50,10 +50,10 @@ def _upper(m: int) -> list[tuple[int, int]]:
 
 
 def word_statistics(rows: DataFrame, fmap: FourierMap, classes: list[str], word_col: str = "word",
-                    t_col: str = "t", label_col: str = "label") -> DataFrame:
+                    inputs: tuple[str, ...] = ("t",), label_col: str = "label") -> DataFrame:
     """Per word and class: row count, sums of ``z`` and of ``z z'`` (upper triangle), as columns."""
     m = fmap.n_features
-    z = fmap.columns([F.col(t_col).cast("double")])
+    z = fmap.columns([F.col(c).cast("double") for c in inputs])
     zs = rows.select(word_col, label_col, *[c.alias(f"_z{q}") for q, c in enumerate(z)])
     aggs = []
     for ci, c in enumerate(classes):
@@ -116,6 +116,7 @@ class WordKernelModel:
     shared: list[np.ndarray]
     words: DataFrame
     cost: float
+    inputs: tuple[str, ...] = ("t",)
 
     @property
     def a(self) -> float:
@@ -126,12 +127,13 @@ class WordKernelModel:
         return math.sqrt(1 - math.exp(-2 * self.fmap.gamma))
 
     @staticmethod
-    def fit(rows: DataFrame, fmap: FourierMap, classes: list[str], cost: float = 1.0) -> "WordKernelModel":
-        """Fit on rows with ``word``, ``t`` and ``label``; the per-word statistics are checkpointed once."""
+    def fit(rows: DataFrame, fmap: FourierMap, classes: list[str], cost: float = 1.0,
+            inputs: tuple[str, ...] = ("t",)) -> "WordKernelModel":
+        """Fit on rows with ``word``, the numbers ``inputs`` and ``label``; the per-word statistics are checkpointed once."""
         m, k = fmap.n_features, len(classes)
         a, b = math.sqrt(math.exp(-2 * fmap.gamma)), math.sqrt(1 - math.exp(-2 * fmap.gamma))
         checkpoint_root(rows.sparkSession)
-        stats = word_statistics(rows, fmap, classes).checkpoint(eager=True)
+        stats = word_statistics(rows, fmap, classes, inputs=inputs).checkpoint(eager=True)
         blocks = _block_fn(m, k, a, b, cost)
         n_pairs = len(list(combinations(range(k), 2)))
         dim = m + 1
@@ -180,14 +182,15 @@ class WordKernelModel:
         schema = T.StructType([T.StructField("word", T.StringType())] + [
             T.StructField(f"w{p}", T.ArrayType(T.DoubleType())) for p in range(n_pairs)])
         words = stats.mapInPandas(word_weights, schema)
-        return WordKernelModel(fmap, list(classes), shared, words, cost)
+        return WordKernelModel(fmap, list(classes), shared, words, cost, tuple(inputs))
 
     def predict(self, rows: DataFrame, output_col: str = "predicted", max_broadcast_words: int = 500_000) -> DataFrame:
-        """Adds ``output_col`` to rows with ``word`` and ``t``; unseen words use the shared weights only."""
+        """Adds ``output_col`` to rows with ``word`` and the model's inputs; unseen words use the shared weights only."""
         n_pairs = len(self.shared)
-        z = F.transform(self.fmap.array([F.col("t").cast("double")]), lambda x: x * F.lit(self.b))
+        features = self.fmap.array([F.col(c).cast("double") for c in self.inputs])
+        z = F.transform(features, lambda x: x * F.lit(self.b))
         words = checked_broadcast(self.words, max_broadcast_words)
-        joined = rows.join(words, "word", "left").withColumn("_zt", self.fmap.array([F.col("t").cast("double")]))
+        joined = rows.join(words, "word", "left").withColumn("_zt", features)
         margins: list[Column] = []
         for p in range(n_pairs):
             shared = self.shared[p].copy()
@@ -199,7 +202,7 @@ class WordKernelModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"fmap": self.fmap.to_dict(), "classes": self.classes, "cost": self.cost,
-                "shared": [s.tolist() for s in self.shared]}
+                "inputs": self.inputs, "shared": [s.tolist() for s in self.shared]}
         spark.createDataFrame([(json.dumps(meta),)], "model string").coalesce(1).write.mode("overwrite").parquet(
             f"{path}/meta")
         self.words.write.mode("overwrite").parquet(f"{path}/words")
@@ -208,4 +211,4 @@ class WordKernelModel:
     def load(spark: SparkSession, path: str) -> "WordKernelModel":
         meta = json.loads(spark.read.parquet(f"{path}/meta").first()["model"])
         return WordKernelModel(FourierMap(**meta["fmap"]), meta["classes"], [np.asarray(s) for s in meta["shared"]],
-                               spark.read.parquet(f"{path}/words"), meta["cost"])
+                               spark.read.parquet(f"{path}/words"), meta["cost"], tuple(meta["inputs"]))

@@ -110,10 +110,14 @@ def document_features_positional(spark: SparkSession, data_dir: str) -> DataFram
     return feat.positional_sums(_scored(spark, data_dir).checkpoint(eager=True), "doc_id")
 
 
+def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF per document and word with all its parts, each document its own unit (placeholder included)."""
+    return tfidf(tok.term_counts(clean_and_tokenize(spark, data_dir), ("doc_id", "label")), ("doc_id",))
+
+
 def term_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled TF-IDF per document and word, each document its own unit (placeholder included)."""
-    counts = tok.term_counts(clean_and_tokenize(spark, data_dir), ("doc_id", "label"))
-    return tfidf(counts, ("doc_id",)).select("doc_id", "label", "word", "tf_idf")
+    """Labelled TF-IDF per document and word."""
+    return term_weights(spark, data_dir).select("doc_id", "label", "word", "tf_idf")
 
 
 def moderation_class_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
