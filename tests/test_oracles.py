@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from lexiscope.plans import moderation, posts, sampling, sentiment, terms, text
+from lexiscope.plans import insights, moderation, posts, sampling, sentiment, terms, text
 from lexiscope.sql import oracle_statements
 from tests.compare import assert_same
 
-MODULES = (posts, text, sentiment, terms, moderation, sampling)
+MODULES = (posts, text, sentiment, terms, moderation, sampling, insights)
 STATEMENTS = oracle_statements()
 
 
