@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lexiscope.plans import models, moderation, posts, sampling, sentiment, terms, text
+from lexiscope.plans import insights, models, moderation, posts, sampling, sentiment, term_models, terms, text, text_models
 
-JOB_MODULES = (posts, text, sentiment, terms, moderation, sampling, models)
+JOB_MODULES = (posts, text, sentiment, insights, terms, moderation, sampling, models, term_models, text_models)
 
 
 def find_job(name: str):
@@ -34,7 +34,10 @@ def find_job(name: str):
 
 
 def run(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> str:
-    """Run ``job`` over ``data_dir`` and write its result below ``out_dir``; returns the result folder."""
+    """Run ``job`` over ``data_dir`` and write its result below ``out_dir``; returns the result folder.
+
+    Jobs that return nothing write all their tables as side outputs.
+    """
     fn = find_job(job)
     params = inspect.signature(fn).parameters
     extra = {}
@@ -42,7 +45,10 @@ def run(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> str:
         if side in params:
             extra[side] = f"{out_dir.rstrip('/')}/{job}_outputs"
     target = f"{out_dir.rstrip('/')}/{job}"
-    fn(spark, data_dir, **extra).write.mode("overwrite").parquet(target)
+    result = fn(spark, data_dir, **extra)
+    if result is None:
+        return extra["out_dir"]
+    result.write.mode("overwrite").parquet(target)
     return target
 
 
@@ -54,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master")
     parser.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName(f"lexiscope-{args.job}").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(f"lexiscope-{args.job}").config("spark.sql.session.timeZone", "UTC").config(
+        "spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if args.master:
         builder = builder.master(args.master)
     if args.shuffle_partitions:
