@@ -321,3 +321,28 @@ def term_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class of the term classifier on its evaluation rows."""
     pred = term_classifier(spark, data_dir).withColumnRenamed("label", "actual")
     return ev.class_metrics(ev.confusion_cells(pred, SENTIMENT_CLASSES), SENTIMENT_CLASSES)
+
+
+def document_tuning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Holdout report of the document classifier before and after tuning, over the same held-out documents.
+
+    One row per model (initial, tuned): accuracy with its exact interval, no-information rate, kappa and the
+    significance tests.  The tuned model must have been saved.  With ``out_dir`` both confusion matrices and
+    the per-class statistics are written too.
+    """
+    initial = document_classifier(spark, data_dir)
+    tuned = initial.drop("predicted").join(apply_document_classifier(spark, data_dir), "doc_id")
+    both = _stable(initial.withColumn("model", F.lit("initial")).unionByName(tuned.withColumn("model", F.lit("tuned"))))
+    seen = F.explode(F.array("label", "predicted"))
+    classes = tuple(_classes_of(both.select(seen.alias("label"))))
+    reports = []
+    for name in ("initial", "tuned"):
+        cells = ev.confusion_cells(both.where(F.col("model") == name), classes, actual="label")
+        overall, tests = (r.withColumn("model", F.lit(name)) for r in (
+            ev.overall_report(cells, classes), ev.significance_report(cells, classes).drop("n", "accuracy", "nir", "kappa")))
+        reports.append(overall.join(tests, "model"))
+        if out_dir is not None:
+            ev.confusion_long(cells, classes).write.mode("overwrite").parquet(f"{out_dir}/{name}_confusion_matrix")
+            ev.class_report(cells, classes).write.mode("overwrite").parquet(f"{out_dir}/{name}_class_report")
+    return reports[0].unionByName(reports[1]).select(
+        "model", "n", "accuracy", "nir", "kappa", "lower", "upper", "p_accuracy", "mcnemar_stat", "mcnemar_p")
