@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cleaning rules, in the order they are applied (Java regular expressions).
-HANDLE_PATTERN = r"(^|[^@A-Za-z0-9_])@([A-Za-z0-9_]{1,15})(?![A-Za-z0-9_])"
+HANDLE_PATTERN = r"(^|[^@\w])@(\w{1,15})(?!\w)"
 URL_PATTERN = r"\s?(f|ht)tps?://[^.]*[.|/]\S*"
 DIGIT_PATTERN = r"[0-9]+"
 PUNCTUATION_PATTERN = r"[!-&(-/:-@\[-`{-~]"
