@@ -30,19 +30,22 @@ def quarantine(posts: DataFrame) -> DataFrame:
     return posts.where(~is_well_formed())
 
 
-def latest_versions(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def latest_versions(posts: DataFrame, columns: list[str] | None = None, within: list[str] | None = None) -> DataFrame:
     """One row per post_id: its highest-version row, tombstones included.
 
+    With ``within`` there is one row per post_id and value of those columns.
+
     ``columns`` limits the carried columns (``version`` and ``is_deleted``
     are always kept), so the scan reads only what the caller needs.
     """
     wanted = columns if columns is not None else posts.columns
-    rest = [c for c in dict.fromkeys([*wanted, "version", "is_deleted"]) if c != "post_id" and c in posts.columns]
+    keys = ["post_id", *(within or [])]
+    rest = [c for c in dict.fromkeys([*wanted, "version", "is_deleted"]) if c not in keys and c in posts.columns]
     return (
         posts.where(is_well_formed())
-        .groupBy("post_id")
+        .groupBy(*keys)
         .agg(F.max_by(F.struct(*rest), F.col("version")).alias("latest"))
-        .select("post_id", *[F.col(f"latest.{c}").alias(c) for c in rest])
+        .select(*keys, *[F.col(f"latest.{c}").alias(c) for c in rest])
     )
 
 

@@ -36,11 +36,10 @@ def ingest_posts_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def incremental_post_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Build the current-posts table by merging posts in daily arrival batches, in date order.
+    """Build the current-posts table by merging posts in daily arrival batches.
 
-    ``table_dir`` holds the stored table's snapshots and the log of applied
-    dates; a rerun with the same folder skips the dates already applied.
-    Without one, a new folder below the checkpoint folder is used.
+    ``table_dir`` holds the stored table, with one partition a date; a rerun
+    with the same folder skips the dates already applied.  Without one, a new folder below the checkpoint folder is used.
     """
     from lexiscope.session import scratch_dir
     from lexiscope.streaming.merge import merge_daily

@@ -2,5 +2,5 @@
 
 ``jobs``      Structured Streaming jobs over a folder of arriving files
 ``merge``     merge of daily arrival batches into the current-posts table
-``versions``  the stored table behind both: batches in, latest version of each key out
+``tables``    the Parquet tables behind both: one partition a batch, read as the latest version of each key
 """

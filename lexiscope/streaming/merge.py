@@ -1,11 +1,10 @@
-"""Merge posts into the current-posts table one arrival day at a time.
+"""Merge posts into the current-posts table by arrival day.
 
-Rows are grouped into batches by the UTC date of ``ingested_at`` and applied in date order.  Each
-batch adds the highest version of its posts to a ``VersionedTable``, so a day costs its own rows, not
-the table's.  Tombstones stay in the table, so a lower version can't bring a deleted post back.
+The UTC date of ``ingested_at`` makes a batch.  The stored table has one partition a day, with the highest
+version that each post had among that day's arrivals; tombstones stay in it, so a lower version can't bring
+a deleted post back.  A run adds the days that the table lacks, all in one pass, however many they are.
 
-A restart skips the dates before the newest one applied.  That one is applied again, since more of its
-rows may have arrived; doing so changes nothing else.
+The newest stored day is written anew, since more of its rows may have arrived.
 """
 
 from __future__ import annotations
@@ -14,27 +13,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators.posts import CURRENT_COLUMNS, latest_versions
-from lexiscope.streaming.versions import VersionedTable
+from lexiscope.streaming.tables import BATCH, latest, read_versions, write_batches
 
 MICROS_PER_DAY = 86_400_000_000
-STORED_COLUMNS = [*CURRENT_COLUMNS, "is_deleted"]
+STORED = ("post_id bigint, version int, author_id bigint, created_at timestamp, edited_at timestamp, lang string, "
+          "source_app string, body string, is_deleted boolean")
 
 
 def day_number(ts: str) -> Column:
     """Days from 1970-01-01 to the UTC date of a timestamp."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
 def merge_daily(spark: SparkSession, posts: DataFrame, table_dir: str) -> DataFrame:
-    """Apply the arrival days of ``posts`` from the newest applied one on; returns the live current posts."""
-    table = VersionedTable(f"{table_dir}/posts", posts.select(*STORED_COLUMNS).schema, "post_id", "version")
-    applied = table.numbers(spark)
-    rows = posts.withColumn("_day", day_number("ingested_at")).where(F.col("_day") >= applied[-1] if applied else F.col("_day").isNotNull())
-    # One pass lays the rows out by arrival day, so each merge reads only its own day's files.
-    arrivals = f"{table_dir}/arrivals"
-    rows.repartition("_day", F.pmod(F.hash("post_id"), F.lit(8))).write.mode("overwrite").partitionBy("_day").parquet(arrivals)
-    laid_out = spark.read.schema(rows.schema).parquet(arrivals)
-    for day in sorted(r[0] for r in laid_out.select("_day").distinct().collect()):
-        batch = spark.read.schema(posts.schema).parquet(f"{arrivals}/_day={day}")
-        table.apply(latest_versions(batch, STORED_COLUMNS), day)
-    return table.latest(spark).where(~F.col("is_deleted")).select(*CURRENT_COLUMNS)
+    """Apply the arrival days of ``posts`` that ``table_dir`` lacks; returns the live current posts.
+
+    Rows without an arrival time form a batch of their own, which every run writes anew.
+    """
+    path = f"{table_dir}/posts"
+    stored = read_versions(spark, path, STORED)
+    applied = sorted(r[0] for r in stored.select(BATCH).distinct().collect() if r[0] is not None)
+    day = day_number("ingested_at")
+    arrived = posts.withColumn(BATCH, day).where(day.isNull() | ~day.isin(applied[:-1]))
+    # Rebalancing gives each day files by its size: small days one, large days many.
+    write_batches(latest_versions(arrived, [*CURRENT_COLUMNS, "is_deleted"], within=[BATCH]).hint("rebalance", BATCH), path)
+    # Of equal versions the one that arrived first stays.
+    order = F.struct("version", -F.col(BATCH))
+    return latest(read_versions(spark, path, STORED), "post_id", order).where(~F.col("is_deleted")).select(*CURRENT_COLUMNS)

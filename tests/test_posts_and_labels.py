@@ -6,10 +6,10 @@ import random
 from pyspark.sql import functions as F
 
 from lexiscope.operators.labels import current_labels, label_conflicts
-from lexiscope.operators.posts import current_posts, quarantine
+from lexiscope.operators.posts import CURRENT_COLUMNS, current_posts, latest_versions, quarantine
 from lexiscope.sources.tables import POSTS, POST_LABELS
-from lexiscope.streaming.merge import STORED_COLUMNS, merge_daily
-from lexiscope.streaming.versions import VersionedTable
+from lexiscope.streaming.merge import STORED, merge_daily
+from lexiscope.streaming.tables import latest, read_versions, write_batches
 
 T0 = dt.datetime(2026, 1, 1, 12, 0)
 
@@ -48,20 +48,30 @@ def test_current_posts_ignores_arrival_order(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_versioned_table_is_idempotent_folds_and_keeps_tombstones(spark, scratch):
-    rows = spark.createDataFrame(FEED[:-1], POSTS).select(*STORED_COLUMNS)
-    table = VersionedTable(f"{scratch}/t", rows.schema, "post_id", "version", fold_every=2)
-    assert table.latest(spark).count() == 0
-    table.apply(rows, 0)
-    once = table.latest(spark).collect()
-    table.apply(rows, 0)
-    assert sorted(table.latest(spark).collect()) == sorted(once)
-    late = spark.createDataFrame([version(2, 1, ingest_days=30)], POSTS)
-    for number in range(1, 6):
-        table.apply(late, number)
-    assert table.numbers(spark, folded=True) == [2, 4]
-    assert table.latest(spark).where("post_id = 2 and not is_deleted").count() == 0
-    assert table.latest(spark).count() == len(once)
+def test_repeated_and_late_batches_change_nothing_and_tombstones_stay(spark, scratch):
+    path = f"{scratch}/t"
+
+    def apply(feed, number):
+        rows = latest_versions(spark.createDataFrame(feed, POSTS), [*CURRENT_COLUMNS, "is_deleted"])
+        write_batches(rows.withColumn("batch", F.lit(number)), path)
+
+    def stored():
+        return latest(read_versions(spark, path, STORED), "post_id", "version").drop("batch")
+
+    assert stored().count() == 0
+    apply(FEED[:-1], 0)
+    once = sorted(stored().collect(), key=lambda r: r.post_id)
+    apply(FEED[:-1], 0)
+    assert sorted(stored().collect(), key=lambda r: r.post_id) == once
+    for number in range(1, 4):
+        apply([version(2, 1, ingest_days=30)], number)
+    assert stored().where("post_id = 2 and not is_deleted").count() == 0
+    assert sorted(stored().collect(), key=lambda r: r.post_id) == once
+
+
+def test_equal_version_on_a_later_day_changes_nothing(spark, scratch):
+    feed = [version(1, 1, body="first"), version(1, 1, body="second", ingest_days=2)]
+    assert [r.body for r in merge_daily(spark, spark.createDataFrame(feed, POSTS), f"{scratch}/t").collect()] == ["first v1"]
 
 
 def test_rows_late_for_the_newest_applied_day_are_merged(spark, scratch):
@@ -77,7 +87,7 @@ def test_daily_merge_equals_current_posts_and_resumes(spark, scratch):
     assert first.count() > 0
     final = merge_daily(spark, df, f"{scratch}/t")
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    days = spark.read.parquet(f"{scratch}/t/posts").select("part").distinct().count()
+    days = spark.read.parquet(f"{scratch}/t/posts").select("batch").distinct().count()
     assert days == df.select(F.to_date("ingested_at")).distinct().count()
 
 
