@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiscope.functions.labels import valid_label
-from lexiscope.functions.text import HANDLE_PATTERN
+from lexiscope.functions.labels import SENTIMENT_CLASSES, three_way, valid_label
+from lexiscope.functions.text import HANDLE_PATTERN, strip_handles, strip_urls
+from lexiscope.models.topics import fit_topics
 from lexiscope.operators.sentiment import weighted_scores
 from lexiscope.operators.posts import is_well_formed
 from lexiscope.plans import inputs
@@ -142,3 +143,23 @@ def negated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return (by_post.groupBy("word", "score")
             .agg(F.sum("uses").alias("n_uses"), F.sum("negated").alias("n_negated"), F.count_if(F.col("negated") > 0).alias("n_posts"))
             .where("n_negated > 0").withColumn("misread", F.col("score") * F.col("n_negated")))
+
+
+def topic_sentiment(spark: SparkSession, data_dir: str, n_topics: int = 8) -> DataFrame:
+    """Size and weighted sentiment of each topic that the current posts talk about, with its leading words.
+
+    Topics are learned from the posts' words without stop words, links and handles, and numbered from the largest.  Every post
+    counts for its most probable topic; posts without a word that the topics know have a null topic.
+    """
+    tokens = inputs.flagged_tokens(spark, data_dir)
+    plain = inputs.posts(spark, data_dir, inputs.TEXT).withColumn("body", strip_urls(strip_handles(F.col("body"))))
+    model = fit_topics(inputs.flagged_tokens(spark, data_dir, docs=plain).where("kept"), "post_id", n_topics)
+    known = tokens.join(inputs.weights(spark, data_dir), "word", "left").join(F.broadcast(model.word_scores(tokens)), "word", "left")
+    posts = known.groupBy("post_id").agg(
+        F.coalesce(F.sum(F.when(F.col("kept"), F.col("score"))), F.lit(0)).alias("score"),
+        model.topic(F.when(F.col("kept"), F.col("topic_scores"))).alias("topic")).withColumn("predicted", three_way(F.col("score")))
+    leading = F.array(*[F.array(*map(F.lit, words)).cast("array<string>") for words in model.top_words()])
+    return posts.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("mean_score"),
+        *[F.count_if(F.col("predicted") == c).alias(f"n_{c}") for c in SENTIMENT_CLASSES],
+    ).withColumn("words", F.get(leading, F.col("topic")))
