@@ -11,11 +11,17 @@ over the corpus, as a share of the value's own information content:
 It is 1 when every document with the word also has the value.  Words at or above the threshold
 are generalised wherever they occur.
 
+Most values occur once, but addresses of one organisation share a mail domain or a network.  These shared
+parts count as protected values of their own: a name that occurs only beside its staff's addresses gives
+the organisation away.
+
 Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +31,8 @@ from lexiscope.operators.joins import checked_broadcast
 KINDS = ("email", "ip", "card", "phone")
 MIN_DOCUMENTS = 3
 MIN_DISCLOSURE = 0.9
+# Largest probability that all documents with a word hold one shared part by chance.
+MAX_CHANCE = 1e-6
 WORD_GAP = r"[^\p{L}]+"
 MIN_WORD_CHARS = 3
 
@@ -90,38 +98,51 @@ def text_terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), WORD_GAP), lambda w: F.length(w) >= MIN_WORD_CHARS)
 
 
-def revealing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
-                    min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
+def _protected_values(span: Column) -> Column:
+    """Hashes of a span's value and, for addresses, of the mail domain or network that it shares with others."""
+    part = (F.when(span["kind"] == "email", F.lower(F.substring_index(span["value"], "@", -1)))
+            .when(span["kind"] == "ip", F.substring_index(span["value"], ".", 3)))
+    own = F.struct(F.xxhash64(span["kind"], span["value"]).alias("value"), F.lit(False).alias("shared"))
+    return F.when(part.isNull(), F.array(own)).otherwise(F.array(own, F.struct(
+        F.xxhash64(span["kind"], F.lit("part"), part).alias("value"), F.lit(True).alias("shared"))))
+
+
+def revealing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_disclosure: float = MIN_DISCLOSURE,
+                    max_chance: float = MAX_CHANCE) -> DataFrame:
     """The words (term) whose disclosure of some protected value reaches ``min_disclosure``.
 
     Every word of a document with a protected value is a candidate, wherever it stands; document
     counts are taken over the whole corpus.  A word and a value need ``min_documents`` documents in
-    common, since one shared document proves nothing; so rarer values are passed over.  Values that
-    occur in the same documents reveal the same words and are looked at once.
+    common, since one shared document proves nothing; so rarer values are passed over.  Mail domains
+    and networks can be common, so with them a word needs as many documents as make it unlikely
+    (``max_chance``) that all hold the part by chance.  Values that occur in the same documents reveal
+    the same words and are looked at once.
     """
-    mentions = stored(docs.select("doc_id", F.explode(pattern_spans(F.col("text"))).alias("s"))
-                      .select("doc_id", F.xxhash64("s.kind", "s.value").alias("value")).distinct(), "mentions")
+    total = float(docs.count())
+    information = -F.log(F.col("n_value") / total)
+    found = docs.select("doc_id", F.explode(pattern_spans(F.col("text"))).alias("s"))
+    mentions = stored(found.select("doc_id", F.explode(_protected_values(F.col("s"))).alias("v"))
+                      .select("doc_id", "v.*").distinct(), "mentions")
     same_documents = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"documents{k}") for k in (0, 1)]
-    values = stored(mentions.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"), *same_documents)
-                    .filter(F.col("n_value") >= min_documents)
-                    .groupBy("n_value", "documents0", "documents1").agg(F.min("value").alias("value"))
-                    .select("value", "n_value"), "values")
-    held = stored(mentions.join(checked_broadcast(values.select("value")), "value")
-                  .groupBy("doc_id").agg(F.collect_list("value").alias("values")), "held")
+    needed = F.when(F.col("shared"), F.greatest(F.lit(min_documents), F.ceil(-math.log(max_chance) / information))).otherwise(min_documents)
+    values = stored(mentions.groupBy("value", "shared").agg(F.count(F.lit(1)).alias("n_value"), *same_documents)
+                    .filter((F.col("n_value") < total) & (F.col("n_value") >= needed))
+                    .groupBy("n_value", "documents0", "documents1").agg(F.min("value").alias("value"), F.min(needed).alias("needed"))
+                    .select("value", "n_value", "needed"), "values")
+    held = stored(mentions.join(checked_broadcast(values.select("value", "needed")), "value")
+                  .groupBy("doc_id").agg(F.collect_set(F.struct("value", "needed")).alias("values")), "held")
     joint = (docs.join(checked_broadcast(held), "doc_id")
              .select("values", F.explode(F.array_distinct(text_terms(F.col("text")))).alias("term"))
-             .select("term", F.explode("values").alias("value"))
-             .groupBy("term", "value").agg(F.count(F.lit(1)).alias("n_joint"))
-             .filter(F.col("n_joint") >= min_documents))
+             .select("term", F.explode("values").alias("v"))
+             .groupBy("term", "v.value", "v.needed").agg(F.count(F.lit(1)).alias("n_joint"))
+             .filter(F.col("n_joint") >= F.col("needed")).drop("needed"))
     joint = stored(joint, "joint")
     terms = (docs.select(F.explode(F.array_distinct(text_terms(F.col("text")))).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
              .join(checked_broadcast(joint.select("term").distinct()), "term", "left_semi"))
-    total = float(docs.count())
-    information = -F.log(F.col("n_value") / total)
     mutual = F.log(F.col("n_joint") * total / (F.col("n_term") * F.col("n_value")))
     return (joint.join(values, "value").join(terms, "term")
-            .filter((information > 0) & (mutual >= min_disclosure * information)).select("term").distinct())
+            .filter(mutual >= min_disclosure * information).select("term").distinct())
 
 
 def find_private_data(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
