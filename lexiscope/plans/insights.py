@@ -162,4 +162,4 @@ def topic_sentiment(spark: SparkSession, data_dir: str, n_topics: int = 8) -> Da
     return posts.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("mean_score"),
         *[F.count_if(F.col("predicted") == c).alias(f"n_{c}") for c in SENTIMENT_CLASSES],
-    ).withColumn("words", F.get(leading, F.col("topic")))
+    ).select("topic", F.get(leading, F.col("topic")).alias("words"), "n_posts", "n_positive", "n_neutral", "n_negative", "mean_score")
