@@ -21,7 +21,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.08
 PRIOR_COUNT = 20.0
-TRUSTED_DOCUMENTS = 20_000
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
 
@@ -69,15 +68,14 @@ def _repeated_words(keyed: Column) -> Column:
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """log(P(bucket | trusted) / P(bucket | all documents)) for each bucket.
 
-    The raw corpus is counted whole.  ``trusted`` holds the doc_id of trusted documents, of which
-    ``TRUSTED_DOCUMENTS``, chosen by a hash, are enough to fit the target; so their ids can be
-    broadcast at any size of the corpus.  Each bucket's ratio is shrunk towards 1 by
-    ``PRIOR_COUNT`` occurrences, so buckets that a small trusted set has barely sampled say little,
-    and buckets that it never uses get a finite score.  Only one pair of counts per bucket reaches
-    the driver.
+    Both are counted whole.  ``trusted`` holds the doc_id of the trusted documents; their number grows
+    with the corpus, so they are joined by shuffle at every size.  Each bucket's ratio is shrunk
+    towards 1 by ``PRIOR_COUNT`` occurrences, so buckets that a small trusted set has barely used say
+    little, and buckets that it never uses get a finite score.  Only one pair of counts per bucket
+    reaches the driver.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
+    chosen = trusted.select("doc_id", F.lit(1).alias("is_trusted")).distinct()
+    marked = docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id", "left")
     hashed = marked.select("is_trusted", _word_hashes(text_words(F.col("text"))).alias("h"))
     ngrams = F.transform(F.concat("h", _joined(F.col("h"))), lambda h: _bucket(h, buckets))
     counts = (hashed.select("is_trusted", F.explode(ngrams).alias("b"))

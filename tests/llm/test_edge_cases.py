@@ -104,3 +104,9 @@ def test_pipeline_without_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_every_trusted_document_is_counted(spark):
+    """Where all documents are trusted, no bucket is more frequent in the trusted ones, however many there are."""
+    docs = spark.range(20_100).selectExpr("id AS doc_id", "concat('word', id % 50, ' end') AS text")
+    assert set(quality.bucket_log_ratios(docs, docs.select("doc_id"))) == {0.0}
