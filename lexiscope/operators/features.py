@@ -27,7 +27,11 @@ def dominant_order() -> Column:
 
 def scored_word_counts(tokens: DataFrame, weights: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, *keep, word, n, score, polarity): unmatched words score 0 and count as positive."""
-    counts = tokens.groupBy(id_col, *keep, "word").agg(F.count(F.lit(1)).alias("n"))
+    return score_counts(tokens.groupBy(id_col, *keep, "word").agg(F.count(F.lit(1)).alias("n")), weights)
+
+
+def score_counts(counts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Adds score and polarity to word counts: unmatched words score 0 and count as positive."""
     return (
         counts.join(weights, "word", "left")
         .withColumn("score", F.coalesce(F.col("score"), F.lit(0)).cast("int"))

@@ -37,6 +37,25 @@ def tokenize_outer(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str,
     ).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
+def count_words(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, *keep, word, n): how often each distinct word stands in each text; a text without tokens keeps a null row.
+
+    A text is counted inside its own row: its words are sorted, and a word's count is the distance from its
+    first place to that of the next word.  So no task holds a table of all words of all its texts.
+    """
+    place = F.transform(
+        F.zip_with("_words", F.concat(F.array(F.lit(None).cast("string")), "_words"), lambda w, before: F.when(~w.eqNullSafe(before), w)),
+        lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    ends = F.concat(F.transform(F.slice("_first", 2, F.size("_first")), lambda x: x["at"]), F.array(F.size("_words")))
+    counts = F.zip_with("_first", ends, lambda x, end: F.struct(x["word"].alias("word"), (end - x["at"]).cast("long").alias("n")))
+    return (
+        docs.select(id_col, *keep, F.sort_array(token_array(text_col)).alias("_words"))
+        .withColumn("_first", F.filter(place, lambda x: x["word"].isNotNull()))
+        .select(id_col, *keep, F.explode_outer(F.when(F.size("_words") > 0, counts)).alias("_count"))
+        .select(id_col, *keep, "_count.word", "_count.n")
+    )
+
+
 def flag_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:
     """Adds ``kept``: true for a token that is not a stop word, false for a stop word, null for no token."""
     flags = stop.select("word", F.lit(True).alias("_stop"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiscope.operators.labels import current_labels, task_labels
 from lexiscope.operators.posts import CURRENT_COLUMNS, current_posts
 from lexiscope.operators.sentiment import category_lexicon, weights_lexicon, POLARITIES
-from lexiscope.operators.tokens import flag_stopwords, stop_words, tokenize_outer
+from lexiscope.operators.tokens import count_words, flag_stopwords, stop_words, tokenize_outer
 from lexiscope.sources.tables import read_table
 
 
@@ -62,6 +62,17 @@ def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_tokens(spark, data_dir).where(F.col("kept")).select("post_id", "pos", "word")
 
 
+def flagged_counts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), docs: DataFrame | None = None) -> DataFrame:
+    """(post_id, *keep, word, n, kept): as ``flagged_tokens``, with one row for each distinct word of a post."""
+    docs = posts(spark, data_dir, TEXT) if docs is None else docs
+    return flag_stopwords(count_words(docs, "post_id", "body", keep), stop(spark, data_dir))
+
+
+def kept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, word, n): occurrences of each word of each current post after stop-word removal."""
+    return flagged_counts(spark, data_dir).where(F.col("kept")).select("post_id", "word", "n")
+
+
 def labelled_posts(spark: SparkSession, data_dir: str, task: str = "sentiment") -> DataFrame:
     """Current posts with a non-null gold label for ``task``, with the label."""
     g = gold(spark, data_dir, task).where(F.col("label").isNotNull())

@@ -60,7 +60,7 @@ def document_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent kept word of each post with its weighted score and polarity."""
-    scored = feat.scored_word_counts(inputs.kept_tokens(spark, data_dir), inputs.weights(spark, data_dir), "post_id")
+    scored = feat.score_counts(inputs.kept_counts(spark, data_dir), inputs.weights(spark, data_dir))
     return feat.dominant_term(scored, "post_id").select(
         "post_id", "word", "n", F.col("score").cast("int").alias("score"), "polarity"
     )
