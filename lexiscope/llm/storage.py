@@ -1,35 +1,5 @@
-"""Intermediate tables that cut lineage and survive the loss of an executor."""
+"""Intermediate tables of the training-data operators."""
 
-from __future__ import annotations
+from lexiscope.storage import remove_stored, stored
 
-import atexit
-
-from pyspark.sql import DataFrame, SparkSession
-
-from lexiscope.session import scratch_dir
-
-_written: list[tuple[SparkSession, str]] = []
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet below the shared checkpoint folder, and read back.
-
-    Reading a written table gives the planner its true size, so joins with it are
-    broadcast only when that size is below Spark's own threshold.  The folders stay
-    until the Python process ends, because returned results still read them.
-    """
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
-    _written.append((spark, path))
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-@atexit.register
-def remove_stored() -> None:
-    """Deletes the folders that ``stored`` wrote in this process, where the session still runs."""
-    while _written:
-        spark, path = _written.pop()
-        if spark.sparkContext._jsc is not None:
-            target = spark._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+__all__ = ["remove_stored", "stored"]

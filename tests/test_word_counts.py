@@ -8,6 +8,7 @@ import pytest
 from lexiscope.operators.tokens import count_words
 from lexiscope.plans import sentiment, terms, text
 from lexiscope.sources.tables import SCHEMAS
+from lexiscope.storage import stored
 
 COUNTED_IN_THE_ROW = [
     terms.dominant_term,
@@ -31,3 +32,10 @@ def test_no_aggregate_by_post_and_word(spark, scratch, monkeypatch, query):
     monkeypatch.setattr(sentiment, "stored", lambda rows, _: rows, raising=False)
     plan = query(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[post_id#\w+, (label#\w+, )?word#", plan)
+
+
+def test_stored_rows_are_grouped_without_a_shuffle(spark):
+    rows = stored(spark.range(100).selectExpr("id % 7 AS id", "id AS x"), "rows", by="id")
+    sums = rows.groupBy("id").sum("x")
+    assert "Exchange" not in sums._jdf.queryExecution().sparkPlan().toString() + sums._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in sums.collect()} == {(k, sum(range(k, 100, 7))) for k in range(7)}
