@@ -23,6 +23,14 @@ def _labelled_tokens(spark: SparkSession, data_dir: str, labelled_only: bool) ->
     return flagged.where(F.col("kept")).select("post_id", "label", "pos", "word")
 
 
+def _labelled_counts(spark: SparkSession, data_dir: str, labelled_only: bool) -> DataFrame:
+    """(post_id, label, word, n) over kept words, with the post's gold sentiment label (inner join when ``labelled_only``)."""
+    docs = (inputs.labelled_posts(spark, data_dir) if labelled_only
+            else inputs.posts(spark, data_dir, inputs.TEXT).join(inputs.gold(spark, data_dir), "post_id", "left"))
+    counts = inputs.flagged_counts(spark, data_dir, keep=("label",), docs=docs)
+    return counts.where(F.col("kept")).select("post_id", "label", "word", "n")
+
+
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each kept word per gold sentiment class."""
     return tok.term_counts(_labelled_tokens(spark, data_dir, True), ("label",))
@@ -30,8 +38,7 @@ def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each kept word per current post, with the post's gold label (may be null)."""
-    counts = tok.term_counts(_labelled_tokens(spark, data_dir, False), ("post_id", "label"))
-    return counts.select("post_id", "word", "label", "n")
+    return _labelled_counts(spark, data_dir, False).select("post_id", "word", "label", "n")
 
 
 def _post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
