@@ -12,7 +12,7 @@ from lexiscope.operators import sentiment as sent
 from lexiscope.plans import inputs
 from lexiscope.operators.joins import checked_broadcast
 from lexiscope.plans.posts import utc_day
-from lexiscope.session import checkpoint_root
+from lexiscope.storage import stored
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -123,15 +123,12 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "polarity": inputs.polarity(spark, data_dir).select("word").distinct(),
         "emotion": inputs.emotion_polarity(spark, data_dir).select("word").distinct(),
     }
-    kept = inputs.flagged_tokens(spark, data_dir).where(F.col("kept")).select("post_id", "word")
+    kept = inputs.kept_counts(spark, data_dir)
     for name, lex in lexicons.items():
         kept = kept.join(checked_broadcast(lex.withColumn(f"in_{name}", F.lit(True))), "word", "left")
     flags = {n: F.coalesce(F.col(f"in_{n}"), F.lit(False)) for n in names}
     # Per (post, word) counts feed both the per-word and the per-post totals: tokenise once.
-    checkpoint_root(spark)
-    pairs = kept.groupBy("post_id", "word").agg(
-        F.count(F.lit(1)).alias("n"), *[F.max(flags[n]).alias(f"in_{n}") for n in names]
-    ).checkpoint(eager=True)
+    pairs = stored(kept.select("post_id", "word", "n", *[flags[n].alias(f"in_{n}") for n in names]), "covered_words")
     per_word = pairs.groupBy("word").agg(
         F.sum("n").alias("n"), *[F.max(f"in_{n}").alias(f"in_{n}") for n in names]
     )

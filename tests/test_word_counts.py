@@ -13,6 +13,7 @@ from lexiscope.storage import stored
 COUNTED_IN_THE_ROW = [
     terms.dominant_term,
     terms.document_term_counts,
+    sentiment.lexicon_coverage,
 ]
 
 
