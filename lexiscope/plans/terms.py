@@ -75,7 +75,7 @@ def dominant_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all kept tokens taken by each (post, word) pair."""
-    counts = _post_counts(spark, data_dir)
+    counts = inputs.kept_counts(spark, data_dir)
     total = counts.agg(F.sum("n").alias("_all")).withColumn("_k", F.lit(0))
     return (
         counts.withColumn("_k", F.lit(0))

@@ -14,6 +14,7 @@ COUNTED_IN_THE_ROW = [
     terms.dominant_term,
     terms.document_term_counts,
     sentiment.lexicon_coverage,
+    terms.corpus_probability,
 ]
 
 
