@@ -86,7 +86,7 @@ def corpus_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF with each current post as a document."""
-    return tfidf(_post_counts(spark, data_dir), ("post_id",)).select("post_id", "word", "n", "tf", "idf", "tf_idf")
+    return tfidf(inputs.kept_counts(spark, data_dir), ("post_id",)).select("post_id", "word", "n", "tf", "idf", "tf_idf")
 
 
 def tfidf_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

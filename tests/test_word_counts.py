@@ -15,6 +15,7 @@ COUNTED_IN_THE_ROW = [
     terms.document_term_counts,
     sentiment.lexicon_coverage,
     terms.corpus_probability,
+    terms.tfidf_by_document,
 ]
 
 
