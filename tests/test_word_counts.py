@@ -16,6 +16,7 @@ COUNTED_IN_THE_ROW = [
     sentiment.lexicon_coverage,
     terms.corpus_probability,
     terms.tfidf_by_document,
+    terms.top_tfidf_terms,
 ]
 
 
