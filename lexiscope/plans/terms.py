@@ -57,7 +57,7 @@ def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept word: total occurrences and the number of posts holding it."""
-    return tok.word_totals(_post_counts(spark, data_dir), "post_id")
+    return tok.word_totals(inputs.kept_counts(spark, data_dir), "post_id")
 
 
 def document_entropy(spark: SparkSession, data_dir: str) -> DataFrame:

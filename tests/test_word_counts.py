@@ -17,6 +17,7 @@ COUNTED_IN_THE_ROW = [
     terms.corpus_probability,
     terms.tfidf_by_document,
     terms.top_tfidf_terms,
+    terms.word_totals,
 ]
 
 
