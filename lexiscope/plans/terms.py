@@ -62,7 +62,7 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shannon entropy in bits of each post's kept-word distribution."""
-    return _post_counts(spark, data_dir).groupBy("post_id").agg(feat.entropy_expr(F.col("n")).alias("entropy"))
+    return inputs.kept_counts(spark, data_dir).groupBy("post_id").agg(feat.entropy_expr(F.col("n")).alias("entropy"))
 
 
 def dominant_term(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ COUNTED_IN_THE_ROW = [
     terms.tfidf_by_document,
     terms.top_tfidf_terms,
     terms.word_totals,
+    terms.document_entropy,
 ]
 
 
