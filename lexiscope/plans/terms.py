@@ -48,10 +48,8 @@ def _post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens and distinct kept words per current post, 0 for posts with none."""
-    flagged = inputs.flagged_tokens(spark, data_dir)
-    per_word = flagged.groupBy("post_id", "word").agg(F.count_if(F.col("kept")).alias("n"))
-    return per_word.groupBy("post_id").agg(
-        F.sum("n").cast("long").alias("total"), F.count_if(F.col("n") > 0).alias("distinct_words")
+    return inputs.flagged_counts(spark, data_dir).groupBy("post_id").agg(
+        F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("total"), F.count_if("kept").alias("distinct_words")
     )
 
 

@@ -19,6 +19,7 @@ COUNTED_IN_THE_ROW = [
     terms.top_tfidf_terms,
     terms.word_totals,
     terms.document_entropy,
+    terms.document_totals,
 ]
 
 
