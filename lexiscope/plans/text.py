@@ -56,9 +56,8 @@ def match_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept words missing from the weighted lexicon, with occurrences and posts holding them."""
-    missing = remove_stopwords(spark, data_dir).join(inputs.weights(spark, data_dir), "word", "left_anti")
-    per_post = tok.term_counts(missing, ("post_id",))
-    return per_post.groupBy("word").agg(
+    missing = inputs.kept_counts(spark, data_dir).join(inputs.weights(spark, data_dir), "word", "left_anti")
+    return missing.groupBy("word").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("n_posts")
     )
 

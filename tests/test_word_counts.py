@@ -20,6 +20,7 @@ COUNTED_IN_THE_ROW = [
     terms.word_totals,
     terms.document_entropy,
     terms.document_totals,
+    text.unmatched_tokens,
 ]
 
 
