@@ -11,18 +11,6 @@ from lexiscope.operators.terms import tfidf, top_k
 from lexiscope.plans import inputs
 
 
-def _labelled_tokens(spark: SparkSession, data_dir: str, labelled_only: bool) -> DataFrame:
-    """Kept tokens with the post's gold sentiment label (inner join when ``labelled_only``)."""
-    g = inputs.gold(spark, data_dir)
-    if labelled_only:
-        g = g.where(F.col("label").isNotNull())
-        docs = inputs.posts(spark, data_dir, inputs.TEXT).join(g, "post_id")
-    else:
-        docs = inputs.posts(spark, data_dir, inputs.TEXT).join(g, "post_id", "left")
-    flagged = inputs.flagged_tokens(spark, data_dir, keep=("label",), docs=docs)
-    return flagged.where(F.col("kept")).select("post_id", "label", "pos", "word")
-
-
 def _labelled_counts(spark: SparkSession, data_dir: str, labelled_only: bool) -> DataFrame:
     """(post_id, label, word, n) over kept words, with the post's gold sentiment label (inner join when ``labelled_only``)."""
     docs = (inputs.labelled_posts(spark, data_dir) if labelled_only
@@ -33,7 +21,7 @@ def _labelled_counts(spark: SparkSession, data_dir: str, labelled_only: bool) ->
 
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each kept word per gold sentiment class."""
-    return tok.term_counts(_labelled_tokens(spark, data_dir, True), ("label",))
+    return _labelled_counts(spark, data_dir, True).groupBy("label", "word").agg(F.sum("n").alias("n"))
 
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +29,6 @@ def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled_counts(spark, data_dir, False).select("post_id", "word", "label", "n")
 
 
-def _post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(post_id, word, n) over kept tokens; clustered on post_id, so no shuffle."""
-    return tok.term_counts(inputs.kept_tokens(spark, data_dir), ("post_id",))
-
-
 def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens and distinct kept words per current post, 0 for posts with none."""
     return inputs.flagged_counts(spark, data_dir).groupBy("post_id").agg(
@@ -94,8 +77,7 @@ def tfidf_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_within_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-post TF-IDF with N and df taken inside each gold sentiment class."""
-    counts = tok.term_counts(_labelled_tokens(spark, data_dir, True), ("post_id", "label"))
-    return tfidf(counts, ("post_id",), ("label",)).select("post_id", "label", "word", "n", "tf", "idf", "tf_idf")
+    return tfidf(_labelled_counts(spark, data_dir, True), ("post_id",), ("label",)).select("post_id", "label", "word", "n", "tf", "idf", "tf_idf")
 
 
 def distinctive_terms(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -120,7 +102,7 @@ def top_tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 def approx_distinct_words_by_class(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct kept words per gold sentiment class (bounded memory per class)."""
     return (
-        _labelled_tokens(spark, data_dir, True)
+        _labelled_counts(spark, data_dir, True)
         .groupBy("label")
         .agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
     )

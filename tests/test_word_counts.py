@@ -21,6 +21,7 @@ COUNTED_IN_THE_ROW = [
     terms.document_entropy,
     terms.document_totals,
     text.unmatched_tokens,
+    terms.distinctive_terms,
 ]
 
 
