@@ -57,11 +57,6 @@ def flagged_tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (
     return flag_stopwords(tokenize_outer(docs, id_col, "body", keep), stop(spark, data_dir))
 
 
-def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(post_id, pos, word) of current posts after stop-word removal."""
-    return flagged_tokens(spark, data_dir).where(F.col("kept")).select("post_id", "pos", "word")
-
-
 def flagged_counts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), docs: DataFrame | None = None) -> DataFrame:
     """(post_id, *keep, word, n, kept): as ``flagged_tokens``, with one row for each distinct word of a post."""
     docs = posts(spark, data_dir, TEXT) if docs is None else docs
