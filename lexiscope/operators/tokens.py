@@ -38,22 +38,46 @@ def tokenize_outer(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str,
 
 
 def count_words(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(id, *keep, word, n): how often each distinct word stands in each text; a text without tokens keeps a null row.
+    """(id, *keep, word, n): how often each distinct word stands in each text; a text without tokens keeps a null row."""
+    words = docs.select(id_col, *keep, F.sort_array(token_array(text_col)).alias("_words"))
+    return _counted(words).select(id_col, *keep, F.explode_outer("_counts").alias("_count")).select(id_col, *keep, "_count.word", "_count.n")
 
-    A text is counted inside its own row: its words are sorted, and a word's count is the distance from its
-    first place to that of the next word.  So no task holds a table of all words of all its texts.
+
+def count_kept_words(docs: DataFrame, stop: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = (),
+                     placeholder: str | None = None) -> DataFrame:
+    """(id, *keep, word, n, total): as ``count_words`` without stop words; ``total`` is the number of words the text keeps.
+
+    A text that keeps none has no row, or one of the ``placeholder`` if there is one.
+    Stop words are taken out inside the text's own row, so its total needs no grouping of the counts.
+    """
+    listed = stop.agg(F.collect_set("word").alias("_stop"))
+    words = docs.select(id_col, *keep, token_array(text_col).alias("_words")).crossJoin(F.broadcast(listed))
+    own = words.select(id_col, *keep, "_words", F.array_intersect("_words", "_stop").alias("_own"))
+    left = F.when(F.size("_own") > 0, F.filter("_words", lambda w: ~F.array_contains("_own", w))).otherwise(F.col("_words"))
+    own = own.select(id_col, *keep, F.sort_array(left).alias("_words"))
+    if placeholder is not None:
+        own = own.withColumn("_words", F.when(F.size("_words") == 0, F.array(F.lit(placeholder))).otherwise(F.col("_words")))
+    return (
+        _counted(own)
+        .select(id_col, *keep, F.size("_words").cast("long").alias("total"), F.explode_outer("_counts").alias("_count"))
+        .where(F.col("_count").isNotNull())  # a plain explode would have Spark test each list beforehand, counting it twice
+        .select(id_col, *keep, "_count.word", "_count.n", "total")
+    )
+
+
+def _counted(words: DataFrame) -> DataFrame:
+    """Adds ``_counts``, the distinct ``_words`` (sorted) of each text with their counts; null for a text without any.
+
+    A text is counted inside its own row: a word's count is the distance from its first place to that of the
+    next word.  So no task holds a table of all words of all its texts.
     """
     place = F.transform(
         F.zip_with("_words", F.concat(F.array(F.lit(None).cast("string")), "_words"), lambda w, before: F.when(~w.eqNullSafe(before), w)),
         lambda w, i: F.struct(w.alias("word"), i.alias("at")))
     ends = F.concat(F.transform(F.slice("_first", 2, F.size("_first")), lambda x: x["at"]), F.array(F.size("_words")))
     counts = F.zip_with("_first", ends, lambda x, end: F.struct(x["word"].alias("word"), (end - x["at"]).cast("long").alias("n")))
-    return (
-        docs.select(id_col, *keep, F.sort_array(token_array(text_col)).alias("_words"))
-        .withColumn("_first", F.filter(place, lambda x: x["word"].isNotNull()))
-        .select(id_col, *keep, F.explode_outer(F.when(F.size("_words") > 0, counts)).alias("_count"))
-        .select(id_col, *keep, "_count.word", "_count.n")
-    )
+    return (words.withColumn("_first", F.filter(place, lambda x: x["word"].isNotNull()))
+            .withColumn("_counts", F.when(F.size("_words") > 0, counts)))
 
 
 def flag_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:

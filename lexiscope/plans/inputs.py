@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiscope.operators.labels import current_labels, task_labels
 from lexiscope.operators.posts import CURRENT_COLUMNS, current_posts
 from lexiscope.operators.sentiment import category_lexicon, weights_lexicon, POLARITIES
-from lexiscope.operators.tokens import count_words, flag_stopwords, stop_words, tokenize_outer
+from lexiscope.operators.tokens import count_kept_words, count_words, flag_stopwords, stop_words, tokenize_outer
 from lexiscope.sources.tables import read_table
 
 
@@ -68,6 +68,12 @@ def kept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_counts(spark, data_dir).where(F.col("kept")).select("post_id", "word", "n")
 
 
+def totalled_counts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), docs: DataFrame | None = None) -> DataFrame:
+    """(post_id, *keep, word, n, total): as ``kept_counts``, with the number of words that the post keeps."""
+    docs = posts(spark, data_dir, TEXT) if docs is None else docs
+    return count_kept_words(docs, stop(spark, data_dir), "post_id", "body", keep)
+
+
 def labelled_posts(spark: SparkSession, data_dir: str, task: str = "sentiment") -> DataFrame:
     """Current posts with a non-null gold label for ``task``, with the label."""
     g = gold(spark, data_dir, task).where(F.col("label").isNotNull())

@@ -65,9 +65,13 @@ def corpus_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tfidf_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF with each current post as a document."""
-    return tfidf(inputs.kept_counts(spark, data_dir), ("post_id",)).select("post_id", "word", "n", "tf", "idf", "tf_idf")
+def tfidf_by_document(spark: SparkSession, data_dir: str, label_task: str | None = None) -> DataFrame:
+    """TF-IDF with each current post as a document; with ``label_task`` also the post's gold ``label``, null if it has none."""
+    docs, keep = inputs.posts(spark, data_dir, inputs.TEXT), ()
+    if label_task is not None:
+        docs, keep = docs.join(inputs.gold(spark, data_dir, label_task), "post_id", "left"), ("label",)
+    counts = inputs.totalled_counts(spark, data_dir, keep, docs)
+    return tfidf(counts, ("post_id",), (), "total").select("post_id", *keep, "word", "n", "tf", "idf", "tf_idf")
 
 
 def tfidf_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,8 @@ def tfidf_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_within_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-post TF-IDF with N and df taken inside each gold sentiment class."""
-    return tfidf(_labelled_counts(spark, data_dir, True), ("post_id",), ("label",)).select("post_id", "label", "word", "n", "tf", "idf", "tf_idf")
+    counts = inputs.totalled_counts(spark, data_dir, ("label",), inputs.labelled_posts(spark, data_dir))
+    return tfidf(counts, ("post_id",), ("label",), "total").select("post_id", "label", "word", "n", "tf", "idf", "tf_idf")
 
 
 def distinctive_terms(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -95,7 +100,9 @@ def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 def top_tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most distinctive words of each current post by TF-IDF."""
-    ranked = top_k(tfidf_by_document(spark, data_dir), ("post_id",), [F.col("tf_idf").desc(), F.col("word")], k)
+    # Dealt out by post first: ranked where they are read, the words would be sorted in pieces of whole files.
+    rows = tfidf_by_document(spark, data_dir).select("post_id", "word", "tf_idf").repartition("post_id")
+    ranked = top_k(rows, ("post_id",), [F.col("tf_idf").desc(), F.col("word")], k)
     return ranked.select("post_id", F.col("rank").cast("int"), "word", "tf_idf")
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from lexiscope.operators.tokens import count_words
+from lexiscope.operators.tokens import count_kept_words, count_words
 from lexiscope.plans import sentiment, terms, text
 from lexiscope.sources.tables import SCHEMAS
 from lexiscope.storage import stored
@@ -33,6 +33,24 @@ def test_count_words(spark):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("placeholder", [None, "the"])
+def test_count_kept_words(spark, placeholder):
+    texts = {1: "b a the b c b The", 2: "the of", 3: "", 4: None, 5: "of a"}
+    docs = spark.createDataFrame(list(texts.items()), "id long, body string")
+    stop = spark.createDataFrame([("the",), ("of",)], "word string")
+    kept = {k: [w for w in (t or "").lower().split() if w not in ("the", "of")] or [placeholder] * bool(placeholder) for k, t in texts.items()}
+    got = [tuple(r) for r in count_kept_words(docs, stop, "id", "body", placeholder=placeholder).collect()]
+    assert sorted(got) == sorted((k, w, n, len(words)) for k, words in kept.items() for w, n in Counter(words).items())
+
+
+@pytest.mark.parametrize("query, shuffles", [(terms.tfidf_by_document, 0), (terms.top_tfidf_terms, 1)], ids=lambda q: getattr(q, "__name__", q))
+def test_stored_counts_are_not_shuffled_for_totals(spark, scratch, query, shuffles):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    plan = query(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((post_id|word)#", plan)) == shuffles
+
+
 @pytest.mark.parametrize("query", COUNTED_IN_THE_ROW, ids=lambda q: q.__name__)
 def test_no_aggregate_by_post_and_word(spark, scratch, monkeypatch, query):
     for name, schema in SCHEMAS.items():
