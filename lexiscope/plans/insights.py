@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.labels import SENTIMENT_CLASSES, three_way, valid_label
-from lexiscope.functions.text import HANDLE_PATTERN, strip_handles, strip_urls
+from lexiscope.functions.text import HANDLE_PATTERN, strip_handles, strip_urls, token_array
 from lexiscope.models.topics import fit_topics
+from lexiscope.operators import tokens as tok
 from lexiscope.operators.sentiment import weighted_scores
 from lexiscope.operators.posts import is_well_formed
 from lexiscope.plans import inputs
@@ -134,14 +135,22 @@ def _names(body: Column) -> Column:
 
 
 def negated_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lexicon words that stand right after a negation, and the points they add the wrong way."""
-    tokens = inputs.flagged_tokens(spark, data_dir).where(F.col("word").isNotNull())
-    before = F.lag("word").over(Window.partitionBy("post_id").orderBy("pos"))
-    uses = (tokens.withColumn("negated", F.coalesce(before.rlike(NEGATOR_PATTERN), F.lit(False))).where("kept")
-            .join(inputs.weights(spark, data_dir), "word"))
-    by_post = uses.groupBy("word", "score", "post_id").agg(F.count(F.lit(1)).alias("uses"), F.count_if("negated").alias("negated"))
-    return (by_post.groupBy("word", "score")
-            .agg(F.sum("uses").alias("n_uses"), F.sum("negated").alias("n_negated"), F.count_if(F.col("negated") > 0).alias("n_posts"))
+    """Lexicon words that stand right after a negation, and the points they add the wrong way.
+
+    Each post's words are marked inside its own row, so no task sorts the words of all its posts.
+    """
+    words = inputs.posts(spark, data_dir, inputs.TEXT).select(token_array("body").alias("words"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "words")
+    uses = words.select(F.sort_array(F.zip_with("words", before, lambda word, last: F.struct(
+        word.alias("word"), (~F.coalesce(last.rlike(NEGATOR_PATTERN), F.lit(False))).alias("plain")))).alias("uses"))
+    # Sorted, a word's negated uses come first, so the first use tells whether the post has any.
+    last = F.concat(F.array(F.lit(None).cast("struct<word:string,plain:boolean>")), "uses")
+    marked = uses.select(F.explode_outer(F.zip_with("uses", last, lambda use, last: F.struct(
+        use["word"].alias("word"), (~use["plain"]).alias("negated"), (~use["word"].eqNullSafe(last["word"])).alias("first")))).alias("use"))
+    kept = tok.flag_stopwords(marked.select("use.*"), inputs.stop(spark, data_dir)).where("kept")
+    return (kept.join(inputs.weights(spark, data_dir), "word").groupBy("word", "score")
+            .agg(F.count(F.lit(1)).alias("n_uses"), F.count_if("negated").alias("n_negated"),
+                 F.count_if(F.col("negated") & F.col("first")).alias("n_posts"))
             .where("n_negated > 0").withColumn("misread", F.col("score") * F.col("n_negated")))
 
 

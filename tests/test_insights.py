@@ -45,3 +45,13 @@ def test_mentions_of_odd_names(spark, tmp_path):
     assert got == {
         ("handle", "ann"): (2, 2, 1, 0, 1, 0.5), ("hashtag", "été"): (2, 2, 1, 0, 1, 0.5),
         ("hashtag", "a_1"): (1, 1, 0, 1, 0, 0.0), ("hashtag", "good"): (1, 1, 0, 0, 1, -2.0)}
+
+
+def test_negated_words_are_marked_inside_the_post(spark, tmp_path):
+    posts = [post(1, 1, "not good. good, don't GOOD bad", 1), post(2, 1, "never the bad", 1), post(3, 1, None, 1), post(4, 1, "No bad good", 1)]
+    write(spark, tmp_path, "posts", posts, POSTS)
+    write(spark, tmp_path, "stop_list", [("the", "core"), ("not", "core")], "word string, source string")
+    write(spark, tmp_path, "word_weights", [("good", 3), ("bad", -5)], "word string, score int")
+    got = insights.negated_words(spark, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {("good", 3, 4, 2, 1, 6), ("bad", -5, 3, 1, 1, -5)}
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
