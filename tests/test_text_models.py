@@ -64,6 +64,14 @@ def test_predictions_survive_saving_and_agree_for_equal_texts(spark, small, scra
     assert pred[500] == model.usual and len(pred) == len(texts) + 1
 
 
+def test_terms_with_labels_need_no_join(small):
+    _, _, terms, labelled = small
+    joined = TextKernelModel.fit(terms, labelled, CLASSES, "id")
+    carried = TextKernelModel.fit(terms.join(labelled, "id"), labelled, CLASSES, "id")
+    want = {r[0]: r[1:] for r in joined.words.collect()}
+    assert {r[0]: pytest.approx(r[1:]) for r in carried.words.collect()} == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_post_sentiment_beats_the_usual_class(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
