@@ -72,6 +72,18 @@ def test_terms_with_labels_need_no_join(small):
     assert {r[0]: pytest.approx(r[1:]) for r in carried.words.collect()} == want
 
 
+def test_scored_posts_keep_their_columns(spark, small, scratch):
+    _, _, terms, labelled = small
+    model = TextKernelModel.fit(terms, labelled, CLASSES, "id")
+    spark.createDataFrame([("the", "core")], "word string, source string").write.parquet(f"{scratch}/stop_list.parquet")
+    idf = spark.createDataFrame([("p0", 1.0), ("q1", 0.5)], "word string, idf double")
+    docs = spark.createDataFrame([(1, "the p0 q1", 4), (2, "the", 2), (3, None, 1)], "post_id long, body string, version int")
+    got = text_models.score_posts(spark, scratch, model, idf, docs)
+    assert got.columns == ["post_id", "version", "predicted"]
+    assert {r.post_id: r.version for r in got.collect()} == {1: 4, 2: 2, 3: 1}
+    assert {r.predicted for r in got.where("post_id > 1").collect()} == {model.usual}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_post_sentiment_beats_the_usual_class(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
