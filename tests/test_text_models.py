@@ -72,6 +72,15 @@ def test_terms_with_labels_need_no_join(small):
     assert {r[0]: pytest.approx(r[1:]) for r in carried.words.collect()} == want
 
 
+def test_words_too_many_to_broadcast_give_the_same_model(small):
+    _, _, terms, labelled = small
+    usual = TextKernelModel.fit(terms, labelled, CLASSES, "id")
+    bounded = TextKernelModel.fit(terms, labelled, CLASSES, "id", common_words=15)
+    want = {r[0]: r[1:] for r in usual.words.collect()}
+    assert len(want) > 15
+    assert {r[0]: pytest.approx(r[1:]) for r in bounded.words.collect()} == want
+
+
 def test_scored_posts_keep_their_columns(spark, small, scratch):
     _, _, terms, labelled = small
     model = TextKernelModel.fit(terms, labelled, CLASSES, "id")
