@@ -14,9 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiscope.storage import stored
+
 VOCABULARY = 1000
 ANCHOR_SHARE = 0.002
 STEPS = 300
@@ -56,24 +60,42 @@ class TopicModel:
 
 def fit_topics(tokens: DataFrame, id_col: str, n_topics: int, vocabulary: int = VOCABULARY,
                anchor_share: float = ANCHOR_SHARE) -> TopicModel:
-    """Learn topics from ``tokens`` (``id_col``, word), with the ``vocabulary`` words that the most texts hold.
+    """As ``fit_text_topics``, from one row for each word of a text: ``tokens`` (``id_col``, word)."""
+    texts = tokens.where(F.col("word").isNotNull()).groupBy(id_col).agg(F.collect_set("word").alias("words"))
+    return fit_text_topics(texts, id_col, n_topics, vocabulary, anchor_share)
+
+
+def fit_text_topics(texts: DataFrame, id_col: str, n_topics: int, vocabulary: int = VOCABULARY,
+                    anchor_share: float = ANCHOR_SHARE) -> TopicModel:
+    """Learn topics from ``texts`` (``id_col``, words), with the ``vocabulary`` words that the most texts hold.
 
     Anchors stand in at least ``anchor_share`` of the texts, since rare words look like corners by chance.
     There are fewer topics than ``n_topics`` where fewer words qualify.
+    Words are compared inside each text's row, so no task holds a table of the words of all its texts.
     """
-    known = tokens.where(F.col("word").isNotNull()).select(id_col, "word")
-    texts = known.agg(F.approx_count_distinct(id_col)).first()[0]
-    counts = known.distinct().groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).collect()
+    known = stored(texts.select(id_col, F.array_distinct("words").alias("words")), "text_words")
+    n_texts = known.where(F.size("words") > 0).agg(F.approx_count_distinct(id_col)).first()[0]
+    counts = (known.select(F.explode("words").alias("word"))
+              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).collect())
     words = [r["word"] for r in counts]
-    numbers = tokens.sparkSession.createDataFrame(list(zip(words, range(len(words)))), "word string, number int")
-    sets = known.join(F.broadcast(numbers), "word").groupBy(id_col).agg(F.sort_array(F.collect_set("number")).alias("own"))
-    pairs = (sets.select("own", F.posexplode("own").alias("at", "a"))
+    sets = known.select(F.sort_array(F.array_compact(_numbered(words)("words"))).alias("own"))
+    pairs = (sets.select("own", F.posexplode_outer("own").alias("at", "a")).where(F.col("a").isNotNull())
              .select("a", F.explode(F.slice("own", F.col("at") + 2, F.size("own"))).alias("b"))
              .groupBy("a", "b").count().toPandas())
     together = np.zeros((len(words), len(words)))
     together[pairs["a"], pairs["b"]] = pairs["count"]
     together += together.T
-    return _topics(words, together, np.array([r["count"] for r in counts]) >= anchor_share * texts, n_topics)
+    return _topics(words, together, np.array([r["count"] for r in counts]) >= anchor_share * n_texts, n_topics)
+
+
+def _numbered(words: list[str]):
+    """A column function from a list of words to their places in ``words``, null for others."""
+    @F.arrow_udf("array<int>")
+    def places(texts: pa.Array) -> pa.Array:
+        at = pc.index_in(texts.flatten(), value_set=pa.array(words, texts.type.value_type))
+        return pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), at)
+
+    return places
 
 
 def _topics(words: list[str], together: np.ndarray, frequent: np.ndarray, n_topics: int) -> TopicModel:

@@ -50,11 +50,7 @@ def count_kept_words(docs: DataFrame, stop: DataFrame, id_col: str, text_col: st
     A text that keeps none has no row, or one of the ``placeholder`` if there is one.
     Stop words are taken out inside the text's own row, so its total needs no grouping of the counts.
     """
-    listed = stop.agg(F.collect_set("word").alias("_stop"))
-    words = docs.select(id_col, *keep, token_array(text_col).alias("_words")).crossJoin(F.broadcast(listed))
-    own = words.select(id_col, *keep, "_words", F.array_intersect("_words", "_stop").alias("_own"))
-    left = F.when(F.size("_own") > 0, F.filter("_words", lambda w: ~F.array_contains("_own", w))).otherwise(F.col("_words"))
-    own = own.select(id_col, *keep, F.sort_array(left).alias("_words"))
+    own = kept_words(docs, stop, id_col, text_col, keep).withColumnRenamed("words", "_words")
     if placeholder is not None:
         own = own.withColumn("_words", F.when(F.size("_words") == 0, F.array(F.lit(placeholder))).otherwise(F.col("_words")))
     return (
@@ -65,6 +61,15 @@ def count_kept_words(docs: DataFrame, stop: DataFrame, id_col: str, text_col: st
     )
 
 
+def kept_words(docs: DataFrame, stop: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, *keep, words): the sorted words of each text without stop words, each as often as it stands there."""
+    listed = stop.agg(F.collect_set("word").alias("_stop"))
+    words = docs.select(id_col, *keep, token_array(text_col).alias("_words")).crossJoin(F.broadcast(listed))
+    own = words.select(id_col, *keep, "_words", F.array_intersect("_words", "_stop").alias("_own"))
+    left = F.when(F.size("_own") > 0, F.filter("_words", lambda w: ~F.array_contains("_own", w))).otherwise(F.col("_words"))
+    return own.select(id_col, *keep, F.sort_array(left).alias("words"))
+
+
 def _counted(words: DataFrame) -> DataFrame:
     """Adds ``_counts``, the distinct ``_words`` (sorted) of each text with their counts; null for a text without any.
 

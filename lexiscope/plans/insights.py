@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions.labels import SENTIMENT_CLASSES, three_way, valid_label
 from lexiscope.functions.text import HANDLE_PATTERN, strip_handles, strip_urls, token_array
-from lexiscope.models.topics import fit_topics
+from lexiscope.models.topics import fit_text_topics
 from lexiscope.operators import tokens as tok
 from lexiscope.operators.sentiment import weighted_scores
 from lexiscope.operators.posts import is_well_formed
@@ -162,7 +162,7 @@ def topic_sentiment(spark: SparkSession, data_dir: str, n_topics: int = 8) -> Da
     """
     tokens = inputs.flagged_tokens(spark, data_dir)
     plain = inputs.posts(spark, data_dir, inputs.TEXT).withColumn("body", strip_urls(strip_handles(F.col("body"))))
-    model = fit_topics(inputs.flagged_tokens(spark, data_dir, docs=plain).where("kept"), "post_id", n_topics)
+    model = fit_text_topics(tok.kept_words(plain, inputs.stop(spark, data_dir), "post_id", "body"), "post_id", n_topics)
     known = tokens.join(inputs.weights(spark, data_dir), "word", "left").join(F.broadcast(model.word_scores(tokens)), "word", "left")
     posts = known.groupBy("post_id").agg(
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("score"))), F.lit(0)).alias("score"),

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lexiscope.models.topics import fit_topics
+from lexiscope.models.topics import fit_text_topics, fit_topics
 from lexiscope.plans import insights
 from lexiscope.sources.tables import POSTS
 from tests.test_insights import post, write
@@ -35,6 +35,14 @@ def test_planted_topics_are_found_whatever_the_layout(spark):
     assert again.words == model.words and (again.given_topic == model.given_topic).all()
 
 
+def test_topics_of_whole_texts_equal_those_of_their_words(spark):
+    """Made-up texts, with repeated words and one text without any."""
+    texts = spark.createDataFrame([*planted(), (900, "none", [])], "post_id long, planted string, words array<string>")
+    whole = fit_text_topics(texts, "post_id", 4)
+    single = fit_topics(texts.select("post_id", F.explode("words").alias("word")), "post_id", 4)
+    assert whole.words == single.words and (whole.given_topic == single.given_topic).all()
+
+
 def test_topic_sentiment_counts_every_post(spark, tmp_path):
     posts = [post(k, 1, " ".join(words) + (" good" if t == "sea" else ""), 1) for k, t, words in planted()]
     write(spark, tmp_path, "posts", [*posts, post(900, 1, None, 1), post(901, 1, "the", 1)], POSTS)
