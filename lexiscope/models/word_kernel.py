@@ -22,6 +22,11 @@ costs no more than a rare one), one pass of batched numpy solves per
 partition, and a small solve on the driver.  The model is a word table
 (vocabulary x pairs x m weights) plus the shared weights; scoring is a join
 on word and array expressions.
+
+Cross-validation needs many models of the same rows.  Where a word has one row a class at most, a pair of
+classes has two rows a word, and the word blocks shrink to their 2 x 2 kernel matrices ``K = Z Z'``.  With
+``M = (1 + cost b^2 K)^-1`` and ``U = [a Z, 1]`` the shared system is ``(sum_w U' M U + 1/cost) theta = sum_w U' M y``,
+so ``held_out_errors`` fits all models in one pass over the words and tests them in another.
 """
 
 from __future__ import annotations
@@ -40,7 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiscope.models.fourier import FourierMap
-from lexiscope.models.lssvm import dot_column, vote_column
+from lexiscope.models.lssvm import dot_column, feature_fn, vote_column, vote_fn
 from lexiscope.operators.joins import checked_broadcast
 from lexiscope.session import checkpoint_root
 
@@ -107,6 +112,13 @@ def _block_fn(m: int, k: int, a: float, b: float, cost: float):
     return blocks
 
 
+def _shared_weights(lhs: np.ndarray, rhs: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(lhs, rhs)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(lhs, rhs, rcond=None)[0]
+
+
 @dataclass
 class WordKernelModel:
     """Shared weights per pair plus a word table of per-word weights."""
@@ -161,11 +173,7 @@ class WordKernelModel:
             p_mat = v[: dim * dim].reshape(dim, dim)
             corr = v[dim * dim: 2 * dim * dim].reshape(dim, dim)
             r_g, rcorr = v[2 * dim * dim: 2 * dim * dim + dim], v[2 * dim * dim + dim:]
-            lhs, rhs = p_mat + np.diag(reg) - corr, r_g - rcorr
-            try:
-                shared[r["pair"]] = np.linalg.solve(lhs, rhs)
-            except np.linalg.LinAlgError:
-                shared[r["pair"]] = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
+            shared[r["pair"]] = _shared_weights(p_mat + np.diag(reg) - corr, r_g - rcorr)
         shared_vals = [s.copy() for s in shared]
 
         def word_weights(batches):
@@ -212,3 +220,80 @@ class WordKernelModel:
         meta = json.loads(spark.read.parquet(f"{path}/meta").first()["model"])
         return WordKernelModel(FourierMap(**meta["fmap"]), meta["classes"], [np.asarray(s) for s in meta["shared"]],
                                spark.read.parquet(f"{path}/words"), meta["cost"], tuple(meta["inputs"]))
+
+
+def held_out_errors(rows: DataFrame, fmaps: list[FourierMap], classes: list[str], costs: list[float],
+                    scales: dict[int, tuple[list[float], list[float]]],
+                    inputs: tuple[str, ...] = ("t",)) -> dict[tuple[int, float, int], int]:
+    """How many rows of a fold the model of all other folds predicts wrongly, per (feature map, cost, fold).
+
+    ``rows`` has one row at most for each word and class, with its ``fold``.  ``scales`` holds for each fold the
+    means and deviations that scale the inputs of its model.
+    """
+    k, pairs = len(classes), list(combinations(range(len(classes)), 2))
+    maps = [(feature_fn(f), f.n_features + 1, math.exp(-2 * f.gamma)) for f in fmaps]
+    voter, columns = vote_fn(k), ["fold", *inputs]
+    checkpoint_root(rows.sparkSession)
+    words = rows.groupBy("word").agg(*[
+        F.max(F.when(F.col("label") == c, F.col(x).cast("double"))).alias(f"{x}_{i}") for i, c in enumerate(classes) for x in columns
+    ]).drop("word").checkpoint()
+
+    def features_of(pdf, tested_only):
+        """Per fold and feature map: ``[z, 1]`` by class and word, which rows are held out, and which are fitted."""
+        table = np.stack([pdf[[f"{x}_{i}" for x in columns]].to_numpy(dtype=float) for i in range(k)])
+        for fold, (means, deviations) in scales.items():
+            own = table[:, (table[:, :, 0] == fold).any(axis=0)] if tested_only else table
+            out = own[:, :, 0] == fold
+            x = (np.nan_to_num(own[:, :, 1:]) - np.array(means)) / np.array(deviations)
+            for g, (features, dim, _) in enumerate(maps):
+                yield g, fold, features(x.reshape(-1, len(inputs))).reshape(k, -1, dim), out, ~out & ~np.isnan(own[:, :, 0])
+
+    def pair_of(fitted, i, j, near, cost):
+        """A pair's rows ``U`` and the entries of ``M`` for each word."""
+        zi, zj, c = fitted[i][:, :-1], fitted[j][:, :-1], cost * (1 - near)
+        ii, jj, ij = 1 + c * (zi * zi).sum(1), 1 + c * (zj * zj).sum(1), c * (zi * zj).sum(1)
+        det = ii * jj - ij * ij
+        shrink = np.append(np.full(zi.shape[1], near ** 0.5), 1.0)
+        return fitted[i] * shrink, fitted[j] * shrink, (jj / det)[:, None], (ii / det)[:, None], (-ij / det)[:, None]
+
+    def add_up(batches):
+        sums = {}
+        for pdf in batches:
+            for g, fold, z, _, kept in features_of(pdf, False):
+                fitted = z * kept[:, :, None]
+                for cost in costs:
+                    for p, (i, j) in enumerate(pairs):
+                        ui, uj, mi, mj, mij = pair_of(fitted, i, j, maps[g][2], cost)
+                        si, sj = mi * ui + mij * uj, mij * ui + mj * uj
+                        part = np.append((ui.T @ si + uj.T @ sj).ravel(), (sj - si).sum(0))
+                        sums[g, cost, fold, p] = sums.get((g, cost, fold, p), 0.0) + part
+        yield pd.DataFrame([(*key, v) for key, v in sums.items()], columns=["g", "cost", "fold", "pair", "v"])
+
+    summed = words.mapInPandas(add_up, "g int, cost double, fold int, pair int, v array<double>").groupBy(
+        "g", "cost", "fold", "pair").agg(Summarizer.sum(array_to_vector("v")).alias("v")).collect()
+    shared = {}
+    for r in summed:
+        dim, v = maps[r["g"]][1], r["v"].toArray()
+        ridge = np.diag(np.append(np.full(dim - 1, 1.0 / r["cost"]), 0.0))
+        shared[r["g"], r["cost"], r["fold"], r["pair"]] = _shared_weights(v[:-dim].reshape(dim, dim) + ridge, v[-dim:])
+
+    def test(batches):
+        wrong = {}
+        for pdf in batches:
+            for g, fold, z, out, kept in features_of(pdf, True):
+                fitted, near = z * kept[:, :, None], maps[g][2]
+                for cost in costs:
+                    margins = np.zeros((*out.shape, len(pairs)))
+                    for p, (i, j) in enumerate(pairs):
+                        theta = shared[g, cost, fold, p]
+                        ui, uj, mi, mj, mij = pair_of(fitted, i, j, near, cost)
+                        ei, ej = (-1 - ui @ theta)[:, None], (1 - uj @ theta)[:, None]
+                        own = (mi * ei + mij * ej) * fitted[i] + (mij * ei + mj * ej) * fitted[j]
+                        weights = np.append(theta[:-1] * near ** 0.5, theta[-1])
+                        margins[:, :, p] = z @ weights + cost * (1 - near) * (z[:, :, :-1] * own[:, :-1]).sum(2)
+                    missed = sum(int((voter(margins[c])[out[c]] != c).sum()) for c in range(k))
+                    wrong[g, cost, fold] = wrong.get((g, cost, fold), 0) + missed
+        yield pd.DataFrame([(*key, n) for key, n in wrong.items()], columns=["g", "cost", "fold", "wrong"])
+
+    tested = words.mapInPandas(test, "g int, cost double, fold int, wrong long")
+    return {(r[0], r[1], r[2]): r[3] for r in tested.groupBy("g", "cost", "fold").agg(F.sum("wrong")).collect()}

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import statistics
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.functions.hashing import md5_bucket
 from lexiscope.models.fourier import FourierMap
-from lexiscope.models.word_kernel import WordKernelModel
+from lexiscope.models.word_kernel import WordKernelModel, held_out_errors
 from lexiscope.operators import evaluation as ev
 from lexiscope.plans import terms
 from lexiscope.plans.models import model_dir
@@ -19,7 +19,6 @@ from lexiscope.session import checkpoint_root
 NUMBERS = ("n", "tf", "idf", "tf_idf")
 GAMMAS = (1.0, 2.0, 3.0)
 FOURIER = 8
-FITS_AT_ONCE = 4
 
 
 def _rows(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
@@ -35,21 +34,31 @@ def _moments(rows: DataFrame) -> dict[int, list[float]]:
     return {r[0]: [float(x) for x in r[1:]] for r in rows.groupBy("fold").agg(F.count(F.lit(1)), *sums).collect()}
 
 
-def _scaled(moments: dict[int, list[float]], without: int | None = None) -> list[Column]:
-    """The numbers at mean 0 and deviation 1 over the rows of all folds but one; 0 where they are constant there."""
+def _scales(moments: dict[int, list[float]], without: int | None = None) -> tuple[list[float], list[float]]:
+    """Means and deviations of the numbers over the rows of all folds but one; a constant's deviation is infinite."""
     n, *sums = [sum(x) for x in zip(*(m for fold, m in moments.items() if fold != without))]
-    out = []
-    for c, total, squares in zip(NUMBERS, sums[::2], sums[1::2]):
+    means, deviations = [], []
+    for total, squares in zip(sums[::2], sums[1::2]):
         mean = total / n
         spread = (squares - n * mean * mean) / (n - 1) if n > 1 else 0.0
         constant = spread <= 1e-12 * (squares / n)  # rounding leaves a little of a constant's spread
-        out.append((F.lit(0.0) if constant else (F.col(c) - mean) / spread ** 0.5).alias(c))
-    return out
+        means.append(mean)
+        deviations.append(math.inf if constant else spread ** 0.5)
+    return means, deviations
+
+
+def _scaled(moments: dict[int, list[float]], without: int | None = None) -> list[Column]:
+    """The numbers at mean 0 and deviation 1 over the rows of all folds but one; 0 where they are constant there."""
+    scales = zip(NUMBERS, *_scales(moments, without))
+    return [(F.lit(0.0) if math.isinf(d) else (F.col(c) - mean) / d).alias(c) for c, mean, d in scales]
+
+
+def _feature_map(gamma: float) -> FourierMap:
+    return FourierMap(gamma=gamma, n_features=FOURIER, n_inputs=len(NUMBERS), seed=11)
 
 
 def _fit(rows: DataFrame, classes: list[str], gamma: float, cost: float) -> WordKernelModel:
-    fmap = FourierMap(gamma=gamma, n_features=FOURIER, n_inputs=len(NUMBERS), seed=11)
-    return WordKernelModel.fit(rows, fmap, classes, cost, NUMBERS)
+    return WordKernelModel.fit(rows, _feature_map(gamma), classes, cost, NUMBERS)
 
 
 def class_term_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: float = 1.0) -> DataFrame:
@@ -79,28 +88,19 @@ def tuned_term_classifier(spark: SparkSession, data_dir: str, gammas: tuple[floa
                           costs: tuple[float, ...] = (1.0,)) -> DataFrame:
     """Cross-validated errors of the class-level term model per cost and gamma; the best pair is refitted and saved.
 
-    Each fold is predicted by a model, scaling included, that never saw it.  Fits are independent jobs, of
-    which a few run at once.
+    Each fold is predicted by a model, scaling included, that never saw it.  The models of all folds and pairs
+    are fitted and tested together, in two passes over the words.
     """
     rows = _rows(spark, data_dir)
     moments = _moments(rows)
     classes = sorted(r[0] for r in rows.select("label").distinct().collect())
-
-    def error(point: tuple[float, float, int]) -> float:
-        cost, gamma, fold = point
-        scaled = rows.select("label", "word", "fold", *_scaled(moments, without=fold))
-        model = _fit(scaled.where(F.col("fold") != fold), classes, gamma, cost)
-        wrong = model.predict(scaled.where(F.col("fold") == fold)).where("NOT predicted <=> label").count()
-        return wrong / moments[fold][0]
-
     folds = sorted(moments) if len(moments) > 1 else []
-    points = [(c, g, f) for c in costs for g in gammas for f in folds]
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        errors = dict(zip(points, pool.map(error, points)))
+    wrong = held_out_errors(rows, [_feature_map(g) for g in gammas], classes, [float(c) for c in costs],
+                            {f: _scales(moments, without=f) for f in folds}, NUMBERS) if folds else {}
     table = []
     for cost in costs:
-        for gamma in gammas:
-            own = [errors[cost, gamma, f] for f in folds]
+        for g, gamma in enumerate(gammas):
+            own = [wrong[g, cost, f] / moments[f][0] for f in folds]
             table.append((cost, gamma, statistics.fmean(own) if own else None, statistics.stdev(own) if len(own) > 1 else None))
     best = min(table, key=lambda r: (r[2] if r[2] is not None else 0.0, r[0], r[1]))
     if classes:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.models.fourier import FourierMap
 from lexiscope.models.lssvm import KernelModel, class_moments, cross_validate, feature_fn, vote
-from lexiscope.models.word_kernel import WordKernelModel
+from lexiscope.models.word_kernel import WordKernelModel, held_out_errors
 from lexiscope.plans import models
 
 CLASSES = ["a", "b", "c"]
@@ -148,6 +148,22 @@ def test_word_kernel_matches_dense_solution(spark):
             assert np.allclose(table[w][f"w{p}"], theta[m + wi * m: m + (wi + 1) * m], atol=1e-7)
 
 
+def test_word_models_of_all_folds_match_single_fits(spark):
+    draw = np.random.default_rng(3)
+    rows = [(f"w{w}", c, int(draw.integers(4)), float(draw.normal(i)), float(draw.normal(3 * (w % 2), 2.0)))
+            for w in range(90) for i, c in enumerate(CLASSES) if draw.random() < 0.7]
+    df = spark.createDataFrame(rows, "word string, label string, fold int, x double, y double").repartition(3).cache()
+    maps, costs = [FourierMap(gamma=g, n_features=4, n_inputs=2, seed=11) for g in (0.3, 1.0)], [1.0, 5.0]
+    scales = {f: ([0.1 * f, 1.0], [1.0 + f, math.inf if f == 2 else 2.0]) for f in range(4)}
+    errors = held_out_errors(df, maps, CLASSES, costs, scales, ("x", "y"))
+    assert len(errors) == 16
+    for g, cost, fold in [(0, 1.0, 0), (1, 5.0, 1), (0, 5.0, 2), (1, 1.0, 3)]:
+        scaled = df.select("word", "label", "fold", *[((F.col(c) - m) / d).alias(c) for c, m, d in zip(("x", "y"), *scales[fold])])
+        model = WordKernelModel.fit(scaled.where(F.col("fold") != fold), maps[g], CLASSES, cost, ("x", "y"))
+        wrong = model.predict(scaled.where(F.col("fold") == fold)).where("predicted <> label").count()
+        assert errors[g, cost, fold] == wrong
+
+
 def test_joint_grid_equals_one_map_at_a_time(spark):
     from lexiscope.models.lssvm import cross_validate_grid
 

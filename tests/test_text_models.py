@@ -130,6 +130,13 @@ def test_class_term_models(spark, data_root):
     assert table.error.between(0, 1).all() and (table.dispersion >= 0).all()
 
 
+def test_tuning_terms_fits_one_model_by_itself(spark, data_root, monkeypatch):
+    fits, fit = [], term_models.WordKernelModel.fit
+    monkeypatch.setattr(term_models.WordKernelModel, "fit", staticmethod(lambda *args: fits.append(args) or fit(*args)))
+    assert term_models.tuned_term_classifier(spark, os.path.join(data_root, "sf0.001")).count() == 3
+    assert len(fits) == 1
+
+
 def test_folds_are_scaled_without_their_own_rows(spark):
     draw = np.random.default_rng(5)
     rows = [(int(k % 3), *map(float, draw.uniform(0, 9, 3)), 7.7) for k in range(60)]
