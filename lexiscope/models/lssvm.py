@@ -36,6 +36,8 @@ from pyspark.sql import types as T
 
 from lexiscope.models.fourier import FourierMap
 
+BLOCK_ROWS = 1_000
+
 
 def feature_fn(fmap: FourierMap):
     """A function from an ``(n, d)`` input block to rows of ``[z(x), 1]``.
@@ -53,6 +55,17 @@ def feature_fn(fmap: FourierMap):
     return features
 
 
+def block_fn(rows: int = BLOCK_ROWS):
+    """A function that cuts data frames into blocks of at most ``rows`` rows, so that few features are in memory at once."""
+
+    def blocks(frames):
+        for pdf in frames:
+            for at in range(0, len(pdf), rows):
+                yield pdf.iloc[at:at + rows]
+
+    return blocks
+
+
 def fourier_matrix(fmap: FourierMap, x: np.ndarray) -> np.ndarray:
     """Rows of ``[z(x), 1]`` for an ``(n, d)`` input block."""
     return feature_fn(fmap)(x)
@@ -75,13 +88,11 @@ def class_moments(
     )
     rows = df.select(*key_cols, *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(input_cols)])
     x_cols = [f"_x{i}" for i in range(len(input_cols))]
-    features = feature_fn(fmap)
+    features, blocks = feature_fn(fmap), block_fn()
 
     def partial(batches):
         acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in blocks(batches):
             z = features(pdf[x_cols].to_numpy(dtype=float))
             for key, idx in pdf.groupby(key_cols, dropna=False, sort=False).indices.items():
                 key = key if isinstance(key, tuple) else (key,)
@@ -248,7 +259,7 @@ def cross_validate_grid(
     without another pass.
     """
     n_maps = len(fmaps)
-    features = [feature_fn(f) for f in fmaps]
+    features, blocks = [feature_fn(f) for f in fmaps], block_fn()
     dims = [f.n_features + 1 for f in fmaps]
     x_cols = [f"_x{i}" for i in range(len(inputs))]
     rows = df.select(
@@ -259,9 +270,7 @@ def cross_validate_grid(
 
     def grams_of(batches):
         acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in blocks(batches):
             x = pdf[x_cols].to_numpy(dtype=float)
             groups = pdf.groupby(["_fold", "_label"], sort=False).indices
             for g in range(n_maps):
@@ -270,10 +279,8 @@ def cross_validate_grid(
                     key = (g, int(f), lab)
                     part = z[idx].T @ z[idx]
                     acc[key] = acc[key] + part if key in acc else part
-        if acc:
-            keys = list(acc)
-            yield pd.DataFrame({"g": [k[0] for k in keys], "fold": [k[1] for k in keys],
-                                "label": [k[2] for k in keys], "gram": [acc[k].ravel() for k in keys]})
+        for (g, f, lab), gram in acc.items():  # one at a time, or all would be copied at once
+            yield pd.DataFrame({"g": [g], "fold": [f], "label": [lab], "gram": [gram.ravel()]})
 
     partial = rows.mapInPandas(grams_of, "g int, fold int, label string, gram array<double>")
     summed = partial.groupBy("g", "fold", "label").agg(Summarizer.sum(array_to_vector("gram")).alias("gram")).collect()
@@ -294,13 +301,11 @@ def cross_validate_grid(
     costs = [float(c) for c in costs]
 
     def evaluate(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        counts = {}
+        for pdf in blocks(batches):
             x = pdf[x_cols].to_numpy(dtype=float)
             y = pdf["_label"].map(index).to_numpy()
             groups = pdf.groupby("_fold", sort=False).indices
-            out = []
             for g in range(n_maps):
                 z = features[g](x)
                 for f, idx in groups.items():
@@ -309,9 +314,9 @@ def cross_validate_grid(
                         if w is None:
                             continue
                         pred = voter(z[idx] @ w)
-                        out.append((g, cost, int(f), int((pred != y[idx]).sum()), int(len(idx))))
-            if out:
-                yield pd.DataFrame(out, columns=["g", "cost", "fold", "wrong", "n"])
+                        wrong, n = counts.get((g, cost, int(f)), (0, 0))
+                        counts[g, cost, int(f)] = wrong + int((pred != y[idx]).sum()), n + len(idx)
+        yield pd.DataFrame([(*key, *both) for key, both in counts.items()], columns=["g", "cost", "fold", "wrong", "n"])
 
     scored = rows.mapInPandas(evaluate, "g int, cost double, fold int, wrong long, n long")
     counts = scored.groupBy("g", "cost", "fold").agg(F.sum("wrong").alias("wrong"), F.sum("n").alias("n")).collect()

@@ -76,6 +76,28 @@ def test_cross_validation_matches_refits(spark):
             assert errors[(cost, f)] == (wrong, int((folds == f).sum()))
 
 
+def test_features_are_made_for_few_rows_at_a_time(spark, monkeypatch):
+    from lexiscope.models import lssvm
+
+    make, most = lssvm.feature_fn, lssvm.BLOCK_ROWS
+
+    def checked(fmap):
+        features = make(fmap)
+
+        def small(x):
+            assert len(x) <= most
+            return features(x)
+
+        return small
+
+    monkeypatch.setattr(lssvm, "feature_fn", checked)
+    rows, fmap = frame(spark, blobs(2 * most + 100)).coalesce(1), FourierMap(gamma=0.3, n_features=4, n_inputs=2)
+    errors, totals = cross_validate(rows, fmap, ["x", "y"], CLASSES, [1.0])
+    assert sum(n for _, n in errors.values()) == 2 * most + 100
+    grams = class_moments(rows, fmap, ["x", "y"], ["label"])
+    assert all(np.allclose(grams[c,], totals[c]) for c in CLASSES)
+
+
 def test_fourier_features_approach_the_kernel():
     fmap = FourierMap(gamma=0.4, n_features=4000, n_inputs=3, seed=9)
     rng = np.random.default_rng(1)
